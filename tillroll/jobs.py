@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, reports
+from tillroll.operators import analytics, cleaning, reports
 from tillroll.sources import tables
 
 
@@ -25,7 +25,7 @@ def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(name):
-    report = reports.ALL_REPORTS[name]
+    report = reports.ALL_REPORTS.get(name) or analytics.ANALYTICS[name]
 
     def job(spark: SparkSession, root: str) -> DataFrame:
         return report(cleaned_history(spark, root))
@@ -55,3 +55,23 @@ transfer_analysis = _report("transfer_analysis")
 items_per_supplier = _report("items_per_supplier")
 top_supplier_item_types = _report("top_supplier_item_types")
 summary_kpis = _report("summary_kpis")
+item_lifecycle = _report("item_lifecycle")
+item_month_gaps = _report("item_month_gaps")
+item_abc_class = _report("item_abc_class")
+top_items_per_type = _report("top_items_per_type")
+supplier_channel_mix = _report("supplier_channel_mix")
+supplier_concentration_by_year = _report("supplier_concentration_by_year")
+net_retail_by_supplier = _report("net_retail_by_supplier")
+supplier_scorecard = _report("supplier_scorecard")
+warehouse_only_items = _report("warehouse_only_items")
+supplier_month_over_month = _report("supplier_month_over_month")
+year_over_year_by_month = _report("year_over_year_by_month")
+rolling_three_month_sales = _report("rolling_three_month_sales")
+item_type_monthly_share = _report("item_type_monthly_share")
+seasonality_index_by_type = _report("seasonality_index_by_type")
+monthly_kpi_dashboard = _report("monthly_kpi_dashboard")
+sales_rollup_year_type = _report("sales_rollup_year_type")
+cumulative_sales_by_supplier = _report("cumulative_sales_by_supplier")
+supplier_yearly_growth = _report("supplier_yearly_growth")
+supplier_rank_movement = _report("supplier_rank_movement")
+new_and_discontinued_items = _report("new_and_discontinued_items")
