@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, cleaning, reports
-from tillroll.sources import tables
+from tillroll.operators import analytics, cleaning, profiling, reports
+from tillroll.plans import pipeline, workspace
+from tillroll.sources import csv_files, drop_files, tables
 
 
 def cleaned_history(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +76,115 @@ cumulative_sales_by_supplier = _report("cumulative_sales_by_supplier")
 supplier_yearly_growth = _report("supplier_yearly_growth")
 supplier_rank_movement = _report("supplier_rank_movement")
 new_and_discontinued_items = _report("new_and_discontinued_items")
+
+
+# Profiling of the landed table.
+def profile_raw_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each column's type and NULL count, with the row count, from one scan."""
+    return profiling.profile(tables.sales_history(spark, root))
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """A few landed rows for a first look."""
+    return profiling.preview(tables.sales_history(spark, root), n)
+
+
+def schema_report(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.schema_report(tables.sales_history(spark, root))
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.row_count(tables.sales_history(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.null_counts(tables.sales_history(spark, root))
+
+
+# Single cleaning steps over the landed table, each after the steps before it.
+def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.normalize_columns(tables.sales_history(spark, root))
+
+
+def cast_measures(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.cast_columns(normalize_columns(spark, root))
+
+
+def drop_missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.drop_missing_keys(cast_measures(spark, root))
+
+
+def fill_missing_measures(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.fill_missing_measures(drop_missing_keys(spark, root))
+
+
+def total_sales(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.with_total_sales(fill_missing_measures(spark, root))
+
+
+def year_month_label(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.with_year_month(total_sales(spark, root))
+
+
+def net_retail_sales(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.with_net_retail_sales(year_month_label(spark, root))
+
+
+# Drop files.
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return tables.sales_feed_lines(spark, root)
+
+
+def parse_drop_files(spark: SparkSession, root: str) -> DataFrame:
+    """Drop-file lines to typed raw sales rows."""
+    return drop_files.parse_drop_files(_lines(spark, root))
+
+
+def drop_file_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each received file's header against the nine required columns."""
+    return drop_files.schema_check(_lines(spark, root), tables.feed_files(spark, root))
+
+
+def drop_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines that loading rejects, with the reason."""
+    return drop_files.quarantine(_lines(spark, root))
+
+
+def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Declared against read, loaded and quarantined line counts per file."""
+    return drop_files.reconciliation(_lines(spark, root), tables.feed_files(spark, root))
+
+
+# Exports and the whole job.
+def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sixteen exported reports of the landed history; return the manifest."""
+    out = workspace.job_folder(spark, "report_bundle_export", fresh=False)
+    return pipeline.export_bundle(cleaned_history(spark, root), f"{out}/reports", f"{out}/work")
+
+
+def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Drop files to profile, quarantine and the sixteen exported reports; return the manifest."""
+    out = workspace.job_folder(spark, "sales_report_run", fresh=False)
+    return pipeline.run_pipeline(spark, _lines(spark, root), f"{out}/reports", f"{out}/work")
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows written as headed CSV with the drop-file header spelling, read back as text."""
+    out = workspace.job_folder(spark, "csv_scan")
+    raw = tables.sales_history(spark, root)
+    raw.toDF(*[n.upper().replace("_", " ") for n in raw.columns]).write.option("header", "true").csv(out)
+    return csv_files.read_sales_csv(spark, out)
+
+
+def cached_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of the cleaned table, taken while it is cached."""
+    with pipeline.materialize(cleaned_history(spark, root)) as (_, rows):
+        return spark.createDataFrame([(rows,)], "ROW_COUNT long")
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly report exported as one headed CSV file and read back with its schema."""
+    out = workspace.job_folder(spark, "csv_export")
+    report = reports.yearly_sales(cleaned_history(spark, root))
+    path = csv_files.write_report(report, out, "Yearly_Sales")
+    return spark.read.schema(report.schema).option("header", "true").csv(path)
