@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, cleaning, profiling, reports
+from tillroll.operators import analytics, cleaning, profiling, quality, reports
 from tillroll.plans import pipeline, workspace
 from tillroll.sources import csv_files, drop_files, tables
 
@@ -188,3 +188,24 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
     report = reports.yearly_sales(cleaned_history(spark, root))
     path = csv_files.write_report(report, out, "Yearly_Sales")
     return spark.read.schema(report.schema).option("header", "true").csv(path)
+
+
+# Quality views over the landed history.
+def _quality(name):
+    view = quality.QUALITY[name]
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return view(tables.sales_history(spark, root))
+
+    job.__name__ = name
+    job.__doc__ = view.__doc__
+    return job
+
+
+history_current_view = _quality("history_current_view")
+item_code_conflicts = _quality("item_code_conflicts")
+supplier_name_variants = _quality("supplier_name_variants")
+exact_duplicate_rows = _quality("exact_duplicate_rows")
+restated_keys = _quality("restated_keys")
+measure_anomaly_counts = _quality("measure_anomaly_counts")
+late_arrivals_by_month = _quality("late_arrivals_by_month")
