@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analytics, cleaning, profiling, quality, reports
-from tillroll.plans import pipeline, workspace
+from tillroll.plans import feed, pipeline, workspace
+from tillroll.streaming import jobs as streams
+from tillroll.streaming.core import table_stream
 from tillroll.sources import csv_files, drop_files, tables
 
 
@@ -209,3 +211,53 @@ exact_duplicate_rows = _quality("exact_duplicate_rows")
 restated_keys = _quality("restated_keys")
 measure_anomaly_counts = _quality("measure_anomaly_counts")
 late_arrivals_by_month = _quality("late_arrivals_by_month")
+
+
+# Drop-file loading, merging and auditing.
+def _loaded(spark: SparkSession, root: str) -> DataFrame:
+    target = workspace.job_folder(spark, "feed_incremental_load")
+    return feed.incremental_load(_lines(spark, root), tables.feed_files(spark, root), target)
+
+
+def feed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Received drop files appended once each to a loaded-sales table, resends skipped."""
+    return _loaded(spark, root)
+
+
+def sales_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The landed history merged with loaded drop rows, latest version per sales key."""
+    target = workspace.job_folder(spark, "sales_upsert_merge")
+    feed.upsert_merge(feed.history_versions(tables.sales_history(spark, root)), target)
+    return feed.upsert_merge(feed.drop_versions(_loaded(spark, root)), target)
+
+
+def drop_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Drop rows restating past months against the history's current figures."""
+    current = quality.history_current_view(tables.sales_history(spark, root))
+    return feed.corrections_audit(current, _loaded(spark, root))
+
+
+# Streams.
+def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Month totals closing 60 days after month end, late rows routed aside."""
+    work = workspace.job_folder(spark, "stream_monthly_totals")
+    return streams.monthly_totals_with_late_rows(streams.stream_history(spark, root), work)
+
+
+def stream_supplier_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running sales per stored supplier name as landed rows stream in."""
+    work = workspace.job_folder(spark, "stream_supplier_running_totals")
+    return streams.supplier_running_totals(streams.stream_history(spark, root), work)
+
+
+def stream_daily_load_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed, rows usable and sales landed per UTC day."""
+    work = workspace.job_folder(spark, "stream_daily_load_volume")
+    return streams.daily_load_volume(streams.stream_history(spark, root), work)
+
+
+def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Drop files loaded exactly once as their arrival records stream in."""
+    work = workspace.job_folder(spark, "stream_drop_file_ingest")
+    arrivals = table_stream(spark, root, tables.FEED_FILES)
+    return streams.drop_file_ingest(arrivals, _lines(spark, root), work)
