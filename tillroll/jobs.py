@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, cleaning, profiling, quality, reports
+from tillroll.operators import analytics, approx, cleaning, models, profiling, quality, reports
 from tillroll.plans import feed, pipeline, workspace
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.core import table_stream
@@ -28,7 +28,7 @@ def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(name):
-    report = reports.ALL_REPORTS.get(name) or analytics.ANALYTICS[name]
+    report = {**reports.ALL_REPORTS, **analytics.ANALYTICS, **approx.APPROX, **models.MODELS}[name]
 
     def job(spark: SparkSession, root: str) -> DataFrame:
         return report(cleaned_history(spark, root))
@@ -261,3 +261,22 @@ def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = workspace.job_folder(spark, "stream_drop_file_ingest")
     arrivals = table_stream(spark, root, tables.FEED_FILES)
     return streams.drop_file_ingest(arrivals, _lines(spark, root), work)
+
+
+# Approximate, learned and graph views.
+approx_distinct_items_by_month = _report("approx_distinct_items_by_month")
+approx_sales_quantiles_by_type = _report("approx_sales_quantiles_by_type")
+approx_top_items = _report("approx_top_items")
+sales_anomaly_flags = _report("sales_anomaly_flags")
+item_type_sales_forecast = _report("item_type_sales_forecast")
+supplier_segmentation = _report("supplier_segmentation")
+
+
+def item_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Item codes grouped by shared normalised descriptions, chains included."""
+    return models.item_identity_groups(tables.sales_history(spark, root))
+
+
+def item_type_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Item types predicted from description words for rows lacking them, with a holdout check."""
+    return models.item_type_imputation(tables.sales_history(spark, root))
