@@ -115,3 +115,6 @@ FROM (
   WHERE year IS NOT NULL AND month IS NOT NULL AND item_code IS NOT NULL
 ) AS typed
 """
+
+# DuckDB statement counting the cleaned rows.
+CLEAN_ROW_COUNT_SQL = f"SELECT count(*) AS ROW_COUNT FROM ({CLEAN_SALES_ROWS_SQL}) AS clean"

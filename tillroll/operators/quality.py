@@ -226,7 +226,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY year, month, sk, ik) AS VERSIONS,
              row_number() OVER (PARTITION BY year, month, sk, ik ORDER BY loaded_at DESC,
                  {_fill('retail_sales')} + {_fill('warehouse_sales')} DESC, {_fill('retail_sales')} DESC,
                  {_fill('retail_transfers')} DESC, {_fill('warehouse_sales')} DESC,
-                 item_description DESC NULLS FIRST, item_type DESC NULLS FIRST, supplier DESC NULLS FIRST,
+                 item_description DESC NULLS LAST, item_type DESC NULLS LAST, supplier DESC NULLS LAST,
                  item_code DESC, source_file DESC) AS rn
       FROM (SELECT DISTINCT * FROM ({_KEYED_SQL}) AS k) AS d) AS r
 WHERE rn = 1"""
