@@ -43,8 +43,15 @@ def cast_columns(df: DataFrame) -> DataFrame:
 
 
 def drop_missing_keys(df: DataFrame, keys=S.KEY_COLUMNS) -> DataFrame:
-    """Keep rows where ITEM_CODE, YEAR and MONTH are all present."""
-    return df.dropna(subset=list(keys))
+    """Keep rows where ITEM_CODE, YEAR and MONTH are all present.
+
+    Written as ``IS NOT NULL`` tests (not ``dropna``) so the filter is pushed
+    into the parquet scan.
+    """
+    condition = F.lit(True)
+    for key in keys:
+        condition = condition & F.col(key).isNotNull()
+    return df.filter(condition)
 
 
 def fill_missing_measures(df: DataFrame, measures=S.MEASURE_COLUMNS) -> DataFrame:
