@@ -2,19 +2,24 @@
 
 Measures are doubles holding amounts with two decimals. Summing doubles loses
 cents on long inputs and makes results depend on summation order, so every
-sum here runs on ``DECIMAL(18,2)`` values (exact, and order independent), and
-is rounded half away from zero only at the end. Means are computed from the
+sum here accumulates whole cents as 64-bit integers (exact, order
+independent, overflow-checked under ANSI mode, and as cheap as a double sum)
+and turns the total into a two-decimal ``DECIMAL`` once per group. Rounding
+half away from zero happens only at the end. Means are computed from the
 exact cent total and the row count with integer arithmetic, so a mean that
 lands exactly on half a cent always rounds away from zero.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money values: at most 16 integer digits, two decimals; sums widen to DECIMAL(28,2).
+# Two-decimal money values as DECIMAL; totals widen to 38 digits.
 MONEY = "decimal(18,2)"
+CENT = Decimal("0.01")
 
 
 def zero_if_missing(c: Column) -> Column:
@@ -22,14 +27,24 @@ def zero_if_missing(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
+def cents(c: Column) -> Column:
+    """A NaN-free two-decimal double as whole cents (64-bit integer)."""
+    return F.rint(c * 100.0).cast("long")
+
+
+def from_cents(total: Column) -> Column:
+    """Whole cents back to an exact two-decimal DECIMAL."""
+    return total.cast("decimal(35,0)") * F.lit(CENT)
+
+
 def money(c: Column) -> Column:
     """A NaN-free double measure as an exact two-decimal value."""
-    return c.cast(MONEY)
+    return from_cents(cents(c))
 
 
 def money_sum(c: Column) -> Column:
     """Exact decimal sum of a double measure (NULL over no rows)."""
-    return F.sum(money(c))
+    return from_cents(F.sum(cents(c)))
 
 
 def rounded(c: Column, places: int = 2) -> Column:
@@ -45,13 +60,13 @@ def sum2(c: Column) -> Column:
 def exact_mean(c: Column) -> Column:
     """Mean of a measure rounded half away from zero to two places.
 
-    The mean is ``cents / n``; rounding uses ``(2|cents| + n) div 2n`` so no
-    intermediate decimal scale can move a value across a half-cent boundary.
+    The mean is ``cents / n``; rounding uses ``(2|cents| + n) div 2n`` in
+    integers, so no intermediate scale can move a value across a half cent.
     """
-    cents = (money_sum(c) * 100).cast("decimal(38,0)")
+    total = F.sum(cents(c))
     n = F.count(c)
-    whole = F.call_function("div", F.abs(cents) * 2 + n, n * 2)
-    signed = F.when(cents < 0, -whole).otherwise(whole)
+    whole = F.call_function("div", F.abs(total) * 2 + n, n * 2)
+    signed = F.when(total < 0, -whole).otherwise(whole)
     return F.when(n > 0, signed.cast("double") / 100.0)
 
 

@@ -169,8 +169,7 @@ def supplier_scorecard(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Records"),
         F.min(S.YEAR).alias("First_Year"),
         F.max(S.YEAR).alias("Last_Year"),
-        F.round(F.sum(F.when(c(S.YEAR) == latest_year, c(S.TOTAL_SALES).cast("decimal(18,2)"))), 2)
-        .alias("_latest"),
+        money_sum(F.when(c(S.YEAR) == latest_year, c(S.TOTAL_SALES))).alias("_latest"),
     )
     profile = profile.withColumn("Market_Share_Percent", _pct100(c("Total_Sales"), grand))
     ranked = rank_desc(profile, "Total_Sales", "Sales_Rank")

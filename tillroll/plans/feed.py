@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.money import zero_if_missing
+from tillroll.functions.money import money, zero_if_missing
 from tillroll.functions.text import trimmed, trimmed_upper
 from tillroll.sources import drop_files
 
@@ -258,15 +258,14 @@ def corrections_audit(current: DataFrame, loaded: DataFrame) -> DataFrame:
     drops = latest_versions(
         drop_versions(loaded.filter((c(S.YEAR) < 2025)))
     ).select(*MERGE_KEY, S.RETAIL_SALES, S.WAREHOUSE_SALES, "ORIGIN")
-    money = "decimal(18,2)"
     hist = current.select(
         *MERGE_KEY,
-        (c(S.RETAIL_SALES).cast(money) + c(S.WAREHOUSE_SALES).cast(money)).alias("_h"),
+        (money(c(S.RETAIL_SALES)) + money(c(S.WAREHOUSE_SALES))).alias("_h"),
     )
     both = drops.join(hist, [drops[k].eqNullSafe(hist[k]) for k in MERGE_KEY]).select(
         *[drops[k] for k in MERGE_KEY],
         hist["_h"],
-        (drops[S.RETAIL_SALES].cast(money) + drops[S.WAREHOUSE_SALES].cast(money)).alias("_d"),
+        (money(drops[S.RETAIL_SALES]) + money(drops[S.WAREHOUSE_SALES])).alias("_d"),
         drops["ORIGIN"].alias("Drop_File"),
     )
     return both.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.money import money, rounded
+from tillroll.functions.money import money_sum, rounded, zero_if_missing
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.quality import DAY_MICROS, delay_micros, month_end
 from tillroll.plans import feed
@@ -43,7 +43,7 @@ def monthly_totals_with_late_rows(stream: DataFrame, work: str, lateness_days: i
     cleaned = clean_sales(stream).filter(c(S.MONTH).between(1, 12))
     delay = delay_micros(c("LOADED_AT"), c(S.YEAR), c(S.MONTH))
     tagged = cleaned.withColumn("_late", delay >= lateness_days * DAY_MICROS)
-    partial_schema = "YEAR int, MONTH int, rows long, sales decimal(28,2), max_loaded timestamp"
+    partial_schema = "YEAR int, MONTH int, rows long, sales decimal(38,2), max_loaded timestamp"
 
     def closes_before(year, month, instant):
         return F.unix_micros(month_end(year, month)) + lateness_days * DAY_MICROS <= F.unix_micros(F.lit(instant))
@@ -57,7 +57,7 @@ def monthly_totals_with_late_rows(stream: DataFrame, work: str, lateness_days: i
                 .groupBy(S.YEAR, S.MONTH)
                 .agg(
                     F.count(F.lit(1)).alias("rows"),
-                    F.sum(money(c(S.TOTAL_SALES))).alias("sales"),
+                    money_sum(c(S.TOTAL_SALES)).alias("sales"),
                     F.max("LOADED_AT").alias("max_loaded"),
                 )
             )
@@ -88,7 +88,7 @@ def final_month_totals(spark: SparkSession, work: str, partial_schema: str) -> D
     on_time = parts.groupBy(S.YEAR, S.MONTH).agg(F.sum("rows").alias("_on_rows"), F.sum("sales").alias("_on"))
     late_schema = "YEAR int, MONTH int, TOTAL_SALES double"
     late = read_batches(spark, f"{work}/late", late_schema).groupBy(S.YEAR, S.MONTH).agg(
-        F.count(F.lit(1)).alias("_late_rows"), F.sum(money(c(S.TOTAL_SALES))).alias("_late")
+        F.count(F.lit(1)).alias("_late_rows"), money_sum(c(S.TOTAL_SALES)).alias("_late")
     )
     zero = F.lit(0).cast("long")
     return on_time.join(late, [S.YEAR, S.MONTH], "full").select(
@@ -108,7 +108,7 @@ def supplier_running_totals(stream: DataFrame, work: str) -> DataFrame:
         clean_sales(stream)
         .groupBy(S.SUPPLIER)
         .agg(
-            F.sum(money(c(S.TOTAL_SALES))).alias("_sales"),
+            money_sum(c(S.TOTAL_SALES)).alias("_sales"),
             F.count(F.lit(1)).alias("Rows"),
             F.max("LOADED_AT").alias("Last_Loaded_At"),
         )
@@ -134,14 +134,11 @@ def daily_load_volume(stream: DataFrame, work: str) -> DataFrame:
     spark = stream.sparkSession
     keys = [F.col(k).isNotNull() for k in ("year", "month", "item_code")]
     usable = keys[0] & keys[1] & keys[2]
-    total = money(
-        F.when(F.isnan("retail_sales") | c("retail_sales").isNull(), 0.0).otherwise(c("retail_sales"))
-        + F.when(F.isnan("warehouse_sales") | c("warehouse_sales").isNull(), 0.0).otherwise(c("warehouse_sales"))
-    )
+    total = zero_if_missing(c("retail_sales")) + zero_if_missing(c("warehouse_sales"))
     per_file = stream.groupBy(F.window("loaded_at", "1 day").alias("w"), "source_file").agg(
         F.count(F.lit(1)).alias("landed"),
         F.count_if(usable).alias("clean"),
-        F.sum(F.when(usable, total)).alias("sales"),
+        money_sum(F.when(usable, total)).alias("sales"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
