@@ -161,7 +161,7 @@ def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the sixteen exported reports of the landed history; return the manifest."""
     out = workspace.job_folder(spark, "report_bundle_export", fresh=False)
-    return pipeline.export_bundle(cleaned_history(spark, root), f"{out}/reports", f"{out}/work")
+    return pipeline.export_bundle(cleaned_history(spark, root), f"{out}/reports")
 
 
 def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
@@ -233,8 +233,7 @@ def sales_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
     """Drop rows restating past months against the history's current figures."""
-    current = quality.history_current_view(tables.sales_history(spark, root))
-    return feed.corrections_audit(current, _loaded(spark, root))
+    return feed.audit_history(tables.sales_history(spark, root), _loaded(spark, root))
 
 
 # Streams.

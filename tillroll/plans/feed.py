@@ -200,9 +200,15 @@ _VERSION_FIELDS = (
 )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, clustered: bool = False) -> DataFrame:
     """One row per merge key: the latest stamp, drops over history, later file, larger line,
-    then greater total, retail sales and transfers."""
+    then greater total, retail sales and transfers.
+
+    ``clustered=True`` range-partitions the versions on the merge key before
+    grouping, so each task covers a contiguous band of months (few files per
+    task when the result is written partitioned by month) while a month with
+    many keys is still split across tasks.
+    """
     order = F.struct(
         c("VERSION_AT").alias("_o_at"),
         c("_KIND").alias("_o_kind"),
@@ -213,6 +219,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         c(S.RETAIL_TRANSFERS).alias("_t"),
         *[c(f) for f in _VERSION_FIELDS],
     )
+    if clustered:
+        parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        versions = versions.repartitionByRange(parts, *[c(k).asc_nulls_first() for k in MERGE_KEY])
     best = versions.groupBy(*MERGE_KEY).agg(F.max(order).alias("_v"))
     return best.select(*MERGE_KEY, *[c(f"_v.{f}").alias(f) for f in _VERSION_FIELDS])
 
@@ -235,10 +244,10 @@ def upsert_merge(incoming: DataFrame, target: str) -> DataFrame:
     path = f"{target}/table"
     if _exists(spark, path):
         current = spark.read.parquet(path).join(months, [S.YEAR, S.MONTH], "left_semi")
-        versions = current.unionByName(incoming)
+        # The merge reads the table it overwrites, so its result is checkpointed first.
+        merged = latest_versions(current.unionByName(incoming), clustered=True).checkpoint()
     else:
-        versions = incoming
-    merged = latest_versions(versions).checkpoint()
+        merged = latest_versions(incoming, clustered=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -275,3 +284,26 @@ def corrections_audit(current: DataFrame, loaded: DataFrame) -> DataFrame:
         (c("_d") - c("_h")).cast("double").alias("Difference"),
         "Drop_File",
     )
+
+
+def audit_history(history: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``corrections_audit`` computing the history's current view only for restated keys.
+
+    The current version of a key depends on that key's rows alone, so the
+    history is first cut down (semi-join) to keys that loaded drop rows
+    restate; the rest of the history is never deduplicated or grouped.
+    """
+    from tillroll.operators.quality import history_current_view
+
+    restated = drop_versions(loaded.filter(c(S.YEAR) < 2025)).select(
+        c(S.YEAR).alias("_y"), c(S.MONTH).alias("_m"), c(S.SUPPLIER).alias("_s"), c(S.ITEM_CODE).alias("_i")
+    ).distinct()
+    keyed = history.filter(c("year").isNotNull() & c("month").isNotNull() & c("item_code").isNotNull())
+    cond = (
+        (keyed["year"] == restated["_y"])
+        & (keyed["month"] == restated["_m"])
+        & trimmed_upper(keyed["supplier"]).eqNullSafe(restated["_s"])
+        & (trimmed(keyed["item_code"]) == restated["_i"])
+    )
+    relevant = keyed.join(restated, cond, "left_semi")
+    return corrections_audit(history_current_view(relevant), loaded)

@@ -1,14 +1,16 @@
 """The whole reporting job: read, profile, clean, report and export.
 
-Intermediate tables are written, not cached: the cleaned fact table is
+Intermediate tables are written, not cached: parsed drop-file lines are
 written once as parquet under the job's work folder and every report reads
-it back, so a lost executor costs a re-read of one table instead of a
-re-parse of the raw input, and nothing is held in executor memory between
-reports. Exports overwrite their folders, so a rerun leaves the same output.
+them back (only the columns it needs), so a lost executor costs a re-read of
+one table instead of a re-parse of the raw text, and nothing is held in
+executor memory between reports. Landed parquet input needs no such copy.
+Exports overwrite their folders, so a rerun leaves the same output.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -41,25 +43,34 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_reports(sales: DataFrame, root: str, reports=None) -> DataFrame:
+def write_reports(sales: DataFrame, root: str, reports=None, parallelism: int = 4) -> DataFrame:
     """Write each exported report of ``sales`` to ``root/<name>`` and return a manifest.
 
-    The manifest has one row per report: REPORT_NAME and ROW_COUNT, the data
-    rows found when the written folder is read back.
+    Reports are submitted as concurrent Spark jobs (each report's last stage
+    is small, so running several at once keeps the cluster busy). The
+    manifest has one row per report, in export order: REPORT_NAME and
+    ROW_COUNT, the data rows found when the written folder is read back.
     """
     spark = sales.sparkSession
-    rows = []
-    for name, report in (reports or EXPORTED_REPORTS).items():
+    chosen = reports or EXPORTED_REPORTS
+
+    def export(item):
+        name, report = item
         path = write_report(report(sales), root, name)
-        written = spark.read.option("header", "true").csv(path).count()
-        rows.append((name, written))
+        return name, spark.read.option("header", "true").csv(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(export, chosen.items()))
     return spark.createDataFrame(rows, "REPORT_NAME string, ROW_COUNT long")
 
 
-def export_bundle(sales: DataFrame, root: str, work: str) -> DataFrame:
-    """Clean facts written once under ``work``, then the sixteen reports under ``root``."""
-    facts = write_table(cleaning.facts(sales), f"{work}/facts")
-    return write_reports(facts, root)
+def export_bundle(sales: DataFrame, root: str) -> DataFrame:
+    """The sixteen exported reports of cleaned ``sales`` under ``root``.
+
+    Each report reads only the columns it needs from the source, so no
+    full copy of the fact table is written first.
+    """
+    return write_reports(cleaning.facts(sales), root)
 
 
 def run_pipeline(spark: SparkSession, lines: DataFrame, root: str, work: str) -> DataFrame:
@@ -76,4 +87,4 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, root: str, work: str) ->
     write_report(profiling.profile(raw), root, "_profile")
     rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_quarantine")
     sales = cleaning.clean_sales(raw.drop("FILE_NAME", "LINE_NO"))
-    return export_bundle(sales, root, work)
+    return export_bundle(sales, root)
