@@ -13,6 +13,7 @@ from tillroll.streaming import jobs as streams
 
 JOBS = {
     "clean_sales_rows": jobs.clean_sales_rows,
+    "clean_sales": jobs.clean_sales,
     "overall_metrics": jobs.overall_metrics,
     "sales_distribution": jobs.sales_distribution,
     "yearly_sales": jobs.yearly_sales,
@@ -71,7 +72,6 @@ JOBS = {
     "drop_file_reconciliation": jobs.drop_file_reconciliation,
     "report_bundle_export": jobs.report_bundle_export,
     "sales_report_run": jobs.sales_report_run,
-    "csv_scan": jobs.csv_scan,
     "cached_sales": jobs.cached_sales,
     "csv_export": jobs.csv_export,
     "history_current_view": jobs.history_current_view,
@@ -100,6 +100,7 @@ JOBS = {
 
 ORACLES = {
     "clean_sales_rows": cleaning.CLEAN_SALES_ROWS_SQL,
+    "clean_sales": cleaning.CLEAN_SALES_ROWS_SQL,
     "overall_metrics": reports.OVERALL_METRICS_SQL,
     "sales_distribution": reports.SALES_DISTRIBUTION_SQL,
     "yearly_sales": reports.YEARLY_SALES_SQL,

@@ -24,9 +24,13 @@ def cleaned_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned fact table over the landed sales history."""
     return cleaned_history(spark, root)
 
 
+clean_sales = clean_sales_rows
+
+
 def _report(name):
     report = {**reports.ALL_REPORTS, **analytics.ANALYTICS, **approx.APPROX, **models.MODELS}[name]
 
@@ -170,14 +174,6 @@ def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.run_pipeline(spark, _lines(spark, root), f"{out}/reports", f"{out}/work")
 
 
-def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows written as headed CSV with the drop-file header spelling, read back as text."""
-    out = workspace.job_folder(spark, "csv_scan")
-    raw = tables.sales_history(spark, root)
-    raw.toDF(*[n.upper().replace("_", " ") for n in raw.columns]).write.option("header", "true").csv(out)
-    return csv_files.read_sales_csv(spark, out)
-
-
 def cached_sales(spark: SparkSession, root: str) -> DataFrame:
     """Row count of the cleaned table, taken while it is cached."""
     with pipeline.materialize(cleaned_history(spark, root)) as (_, rows):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, profiling
 from tillroll.operators.reports import EXPORTED_REPORTS
 from tillroll.sources import drop_files
-from tillroll.sources.csv_files import write_report
+from tillroll.sources.csv_files import read_sales_csv, write_report
 
 
 @contextmanager
@@ -88,3 +88,17 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, root: str, work: str) ->
     rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_quarantine")
     sales = cleaning.clean_sales(raw.drop("FILE_NAME", "LINE_NO"))
     return export_bundle(sales, root)
+
+
+def run_csv_pipeline(spark: SparkSession, source: str, root: str, work: str) -> DataFrame:
+    """Headed sales CSV files to exported reports.
+
+    Reads ``source`` with the sales CSV reader (text columns, cast by name
+    during cleaning) and writes the parsed rows once as parquet under
+    ``work``, so the profile and every report read columns instead of
+    re-parsing text. Writes the raw profile to ``root/_profile`` and the
+    sixteen exported reports under ``root``; returns the report manifest.
+    """
+    raw = write_table(read_sales_csv(spark, source), f"{work}/raw")
+    write_report(profiling.profile(raw), root, "_profile")
+    return export_bundle(cleaning.clean_sales(raw), root)

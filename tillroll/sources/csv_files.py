@@ -10,6 +10,10 @@ from tillroll.sources.drop_files import CSV_OPTIONS
 READ_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", **CSV_OPTIONS, "nanValue": ""}
 
 
+# Writer settings: a header line, and values written as they are (Spark trims by default).
+WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_sales_csv(spark: SparkSession, path: str, infer_schema: bool = False, **options) -> DataFrame:
     """Read headed sales CSV files.
 
@@ -31,5 +35,5 @@ def write_report(df: DataFrame, root: str, name: str, single_file: bool = True)
     """
     path = f"{root.rstrip('/')}/{name}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return path
