@@ -117,7 +117,7 @@ FROM (
          CASE WHEN retail_sales IS NULL OR isnan(retail_sales) THEN 0.0 ELSE retail_sales END AS RETAIL_SALES,
          CASE WHEN retail_transfers IS NULL OR isnan(retail_transfers) THEN 0.0 ELSE retail_transfers END AS RETAIL_TRANSFERS,
          CASE WHEN warehouse_sales IS NULL OR isnan(warehouse_sales) THEN 0.0 ELSE warehouse_sales END AS WAREHOUSE_SALES,
-         loaded_at AS LOADED_AT, source_file AS SOURCE_FILE
+         timezone('UTC', loaded_at) AS LOADED_AT, source_file AS SOURCE_FILE
   FROM sales_history
   WHERE year IS NOT NULL AND month IS NOT NULL AND item_code IS NOT NULL
 ) AS typed

@@ -221,7 +221,7 @@ def _nkey(x: str) -> str:
 HISTORY_CURRENT_VIEW_SQL = f"""
 SELECT year AS YEAR, month AS MONTH, sk AS SUPPLIER, ik AS ITEM_CODE, item_description AS ITEM_DESCRIPTION,
        item_type AS ITEM_TYPE, {_fill('retail_sales')} AS RETAIL_SALES, {_fill('retail_transfers')} AS RETAIL_TRANSFERS,
-       {_fill('warehouse_sales')} AS WAREHOUSE_SALES, loaded_at AS LOADED_AT, VERSIONS
+       {_fill('warehouse_sales')} AS WAREHOUSE_SALES, timezone('UTC', loaded_at) AS LOADED_AT, VERSIONS
 FROM (SELECT *, count(*) OVER (PARTITION BY year, month, sk, ik) AS VERSIONS,
              row_number() OVER (PARTITION BY year, month, sk, ik ORDER BY loaded_at DESC,
                  {_fill('retail_sales')} + {_fill('warehouse_sales')} DESC, {_fill('retail_sales')} DESC,
@@ -248,14 +248,14 @@ FROM sales_history WHERE supplier IS NOT NULL GROUP BY NAME_KEY"""
 
 EXACT_DUPLICATE_ROWS_SQL = """
 SELECT year, month, supplier, item_code, item_description, item_type, retail_sales, retail_transfers,
-       warehouse_sales, loaded_at, source_file, count(*) AS Copies
+       warehouse_sales, timezone('UTC', loaded_at) AS loaded_at, source_file, count(*) AS Copies
 FROM sales_history
 GROUP BY ALL HAVING count(*) > 1"""
 
 RESTATED_KEYS_SQL = f"""
 SELECT year, month, sk AS supplier_key, ik AS item_code_key,
        count(DISTINCT ({_fill('retail_sales')}, {_fill('retail_transfers')}, {_fill('warehouse_sales')})) AS Versions,
-       min(loaded_at) AS First_Loaded_At, max(loaded_at) AS Last_Loaded_At,
+       timezone('UTC', min(loaded_at)) AS First_Loaded_At, timezone('UTC', max(loaded_at)) AS Last_Loaded_At,
        min({_fill('retail_sales')} + {_fill('warehouse_sales')}) AS Min_Total,
        max({_fill('retail_sales')} + {_fill('warehouse_sales')}) AS Max_Total
 FROM ({_KEYED_SQL}) AS k GROUP BY year, month, sk, ik HAVING Versions >= 2"""
