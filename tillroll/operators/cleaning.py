@@ -78,7 +78,7 @@ def with_net_retail_sales(df: DataFrame) -> DataFrame:
 
 def order_clean_columns(df: DataFrame) -> DataFrame:
     """The nine sales columns, the three derived ones, then any extra input columns."""
-    extras = [c for c in df.columns if c not in S.CLEAN_COLUMNS]
+    extras = [F.col(f"`{c}`") for c in df.columns if c not in S.CLEAN_COLUMNS]
     return df.select(*S.CLEAN_COLUMNS, *extras)
 
 

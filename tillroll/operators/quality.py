@@ -73,11 +73,17 @@ def history_current_view(history: DataFrame) -> DataFrame:
 def item_code_conflicts(history: DataFrame) -> DataFrame:
     """Item codes with several descriptions, types or suppliers, raw and normalised."""
     fields = {"Descriptions": "item_description", "Types": "item_type", "Suppliers": "supplier"}
-    return (
+    # Collapse rows to distinct text combinations first: the normalising regexes
+    # and the distinct counts then run on combinations, not on every row.
+    combos = (
         history.filter(c("item_code").isNotNull())
-        .groupBy("item_code")
+        .groupBy("item_code", *fields.values())
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        combos.groupBy("item_code")
         .agg(
-            F.count(F.lit(1)).alias("Rows"),
+            F.sum("_rows").alias("Rows"),
             *[F.count_distinct(col).alias(name) for name, col in fields.items()],
             *[F.count_distinct(name_key(c(col))).alias(f"{name}_Normalized") for name, col in fields.items()],
         )
