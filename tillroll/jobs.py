@@ -24,11 +24,14 @@ def cleaned_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned fact table over the landed sales history."""
-    return cleaned_history(spark, root)
+    """Clean the landed history and write the fact table; returns the written table."""
+    out = workspace.job_folder(spark, "clean_sales_rows")
+    return pipeline.write_table(cleaned_history(spark, root), f"{out}/facts")
 
 
-clean_sales = clean_sales_rows
+def clean_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning transform over the landed history, not written."""
+    return cleaned_history(spark, root)
 
 
 def _report(name):
