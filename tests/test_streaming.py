@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -58,3 +59,39 @@ def test_daily_volume_counts_every_row(spark, root):
     result = streams.daily_load_volume(streams.stream_history(spark, root), work)
     total = result.agg(F.sum("Landed_Rows")).first()[0]
     assert total == tables.sales_history(spark, root).count()
+
+
+def _split_history(spark, root, parts=4):
+    """The landed history rewritten as several files in landing order (a multi-batch stream)."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    history = tables.sales_history(spark, root)
+    ranked = history.withColumn("_bucket", F.ntile(parts).over(Window.orderBy("loaded_at"))).cache()
+    for bucket in range(1, parts + 1):
+        part = ranked.filter(F.col("_bucket") == bucket).drop("_bucket").coalesce(1)
+        part.write.mode("append").parquet(f"{folder}/sales_history.parquet")
+    ranked.unpersist()
+    return folder
+
+
+def test_monthly_totals_over_several_batches(spark, root):
+    folder = _split_history(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-")
+    stream = table_stream(spark, folder, tables.SALES_HISTORY, max_files_per_trigger=1)
+    result = rows_of(streams.monthly_totals_with_late_rows(stream, work).collect())
+    single = rows_of(streams.monthly_totals_with_late_rows(streams.stream_history(spark, root), tempfile.mkdtemp()).collect())
+    assert result == single
+    assert spark.read.parquet(f"{work}/snapshot").select("batch_id").distinct().count() == 4
+    closed = spark.read.parquet(f"{work}/closed")
+    assert closed.count() == closed.select("YEAR", "MONTH").distinct().count() > 0
+    again = streams.monthly_totals_with_late_rows(
+        table_stream(spark, folder, tables.SALES_HISTORY, max_files_per_trigger=1), work
+    )
+    assert rows_of(again.collect()) == result
+
+
+def test_supplier_totals_over_several_batches(spark, root):
+    folder = _split_history(spark, root)
+    stream = table_stream(spark, folder, tables.SALES_HISTORY, max_files_per_trigger=1)
+    streamed = rows_of(streams.supplier_running_totals(stream, tempfile.mkdtemp(prefix="stream-")).collect())
+    single = rows_of(streams.supplier_running_totals(streams.stream_history(spark, root), tempfile.mkdtemp()).collect())
+    assert streamed == single

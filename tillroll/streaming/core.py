@@ -47,6 +47,14 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
 
 
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The output of one earlier micro-batch (empty when there is none)."""
+    path = f"{folder}/{BATCH}={batch_id}"
+    if batch_id >= 0 and _is_dir(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All micro-batch outputs under ``folder`` with their ``batch_id`` (empty when none)."""
     if _is_dir(spark, folder):

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.money import money_sum, rounded, zero_if_missing
+from tillroll.functions.money import from_cents, money_sum, rounded, zero_if_missing
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.quality import DAY_MICROS, delay_micros, month_end
 from tillroll.plans import feed
 from tillroll.sources import tables
 from tillroll.streaming.core import (
+    BATCH,
     latest_per_key,
+    read_batch,
     read_batches,
     run_to_completion,
     table_stream,
@@ -30,77 +32,92 @@ c = F.col
 LATENESS_DAYS = 60
 
 
+_SNAPSHOT_SCHEMA = (
+    "YEAR int, MONTH int, on_rows long, on_cents long, late_rows long, late_cents long, "
+    "closed boolean, watermark timestamp"
+)
+
+
 def monthly_totals_with_late_rows(stream: DataFrame, work: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Month totals that close ``lateness_days`` after each month ends.
 
-    Per micro-batch: rows landed ``lateness_days`` or more after their month
-    ended go to the late-data table ``late/``; the on-time rows add partial
-    month totals to ``partials/``; months whose closing time the stream has
-    passed (by landing time) are emitted once to ``closed/``. The returned
-    final result combines on-time partials and late rows per month.
+    Per micro-batch ``b``: rows landed ``lateness_days`` or more after their
+    month ended go to the late-data table ``late/``; the batch's per-month
+    counts and cent sums are added to the previous batch's snapshot (one row
+    per month) giving ``snapshot/batch_id=b``; months whose closing time the
+    stream has passed (by landing time) are emitted once to ``closed/``.
+    Each batch reads only the previous snapshot, and a replayed batch
+    rebuilds the same snapshot. The returned final result is the last
+    snapshot.
     """
     spark = stream.sparkSession
     cleaned = clean_sales(stream).filter(c(S.MONTH).between(1, 12))
     delay = delay_micros(c("LOADED_AT"), c(S.YEAR), c(S.MONTH))
     tagged = cleaned.withColumn("_late", delay >= lateness_days * DAY_MICROS)
-    partial_schema = "YEAR int, MONTH int, rows long, sales decimal(38,2), max_loaded timestamp"
 
-    def closes_before(year, month, instant):
-        return F.unix_micros(month_end(year, month)) + lateness_days * DAY_MICROS <= F.unix_micros(F.lit(instant))
+    def closes_by(instant):
+        limit = F.unix_micros(month_end(c(S.YEAR), c(S.MONTH))) + lateness_days * DAY_MICROS
+        return limit <= F.unix_micros(instant)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             write_batch(batch.filter(c("_late")).drop("_late"), f"{work}/late", batch_id)
-            partials = (
-                batch.filter(~c("_late"))
-                .groupBy(S.YEAR, S.MONTH)
-                .agg(
-                    F.count(F.lit(1)).alias("rows"),
-                    money_sum(c(S.TOTAL_SALES)).alias("sales"),
-                    F.max("LOADED_AT").alias("max_loaded"),
-                )
-            )
-            seen = batch.agg(F.max("LOADED_AT")).first()[0]
-            write_batch(partials.union(
-                spark.createDataFrame([(None, None, 0, None, seen)], partial_schema)
-            ), f"{work}/partials", batch_id)
-            all_parts = read_batches(spark, f"{work}/partials", partial_schema)
-            watermark = all_parts.agg(F.max("max_loaded")).first()[0]
-            emitted = read_batches(spark, f"{work}/closed", "YEAR int, MONTH int")
-            months = all_parts.filter(c(S.YEAR).isNotNull()).groupBy(S.YEAR, S.MONTH).agg(
-                F.sum("rows").alias("On_Time_Rows"), rounded(F.sum("sales")).alias("On_Time_Sales")
+            cents = F.rint(c(S.TOTAL_SALES) * 100.0).cast("long")
+            added = batch.groupBy(S.YEAR, S.MONTH).agg(
+                F.count_if(~c("_late")).alias("on_rows"),
+                F.coalesce(F.sum(F.when(~c("_late"), cents)), F.lit(0)).alias("on_cents"),
+                F.count_if(c("_late")).alias("late_rows"),
+                F.coalesce(F.sum(F.when(c("_late"), cents)), F.lit(0)).alias("late_cents"),
+                F.lit(False).alias("closed"),
+                F.max("LOADED_AT").alias("watermark"),
             )
-            newly = months.filter(closes_before(c(S.YEAR), c(S.MONTH), watermark)).join(
-                emitted.select(S.YEAR, S.MONTH), [S.YEAR, S.MONTH], "left_anti"
+            previous = read_batch(spark, f"{work}/snapshot", batch_id - 1, _SNAPSHOT_SCHEMA)
+            merged = previous.unionByName(added).groupBy(S.YEAR, S.MONTH).agg(
+                F.sum("on_rows").alias("on_rows"),
+                F.sum("on_cents").alias("on_cents"),
+                F.sum("late_rows").alias("late_rows"),
+                F.sum("late_cents").alias("late_cents"),
+                F.max("closed").alias("was_closed"),
             )
-            write_batch(newly, f"{work}/closed", batch_id)
+            watermark = previous.unionByName(added).agg(F.max("watermark")).first()[0]
+            now_closed = closes_by(F.lit(watermark)) if watermark is not None else F.lit(False)
+            snapshot = merged.select(
+                S.YEAR, S.MONTH, "on_rows", "on_cents", "late_rows", "late_cents",
+                (c("was_closed") | now_closed).alias("closed"), F.lit(watermark).cast("timestamp").alias("watermark"),
+                c("was_closed"),
+            ).persist()
+            try:
+                write_batch(snapshot.drop("was_closed"), f"{work}/snapshot", batch_id)
+                newly = snapshot.filter(c("closed") & ~c("was_closed"))
+                write_batch(_month_rows(newly), f"{work}/closed", batch_id)
+            finally:
+                snapshot.unpersist()
         finally:
             batch.unpersist()
 
     run_to_completion(tagged, handle, f"{work}/checkpoint")
-    return final_month_totals(spark, work, partial_schema)
+    return final_month_totals(spark, work)
 
 
-def final_month_totals(spark: SparkSession, work: str, partial_schema: str) -> DataFrame:
-    """Per month: on-time and late row counts and rounded exact sales."""
-    parts = read_batches(spark, f"{work}/partials", partial_schema).filter(c(S.YEAR).isNotNull())
-    on_time = parts.groupBy(S.YEAR, S.MONTH).agg(F.sum("rows").alias("_on_rows"), F.sum("sales").alias("_on"))
-    late_schema = "YEAR int, MONTH int, TOTAL_SALES double"
-    late = read_batches(spark, f"{work}/late", late_schema).groupBy(S.YEAR, S.MONTH).agg(
-        F.count(F.lit(1)).alias("_late_rows"), money_sum(c(S.TOTAL_SALES)).alias("_late")
-    )
-    zero = F.lit(0).cast("long")
-    return on_time.join(late, [S.YEAR, S.MONTH], "full").select(
+def _month_rows(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(
         S.YEAR,
         S.MONTH,
-        F.coalesce(c("_on_rows"), zero).alias("On_Time_Rows"),
-        F.coalesce(rounded(c("_on")), F.lit(0.0)).alias("On_Time_Sales"),
-        F.coalesce(c("_late_rows"), zero).alias("Late_Rows"),
-        F.coalesce(rounded(c("_late")), F.lit(0.0)).alias("Late_Sales"),
+        c("on_rows").alias("On_Time_Rows"),
+        rounded(from_cents(c("on_cents"))).alias("On_Time_Sales"),
+        c("late_rows").alias("Late_Rows"),
+        rounded(from_cents(c("late_cents"))).alias("Late_Sales"),
     )
 
 
+def final_month_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Per month: on-time and late row counts and rounded exact sales, from the last snapshot."""
+    snapshots = read_batches(spark, f"{work}/snapshot", _SNAPSHOT_SCHEMA)
+    last = snapshots.agg(F.max(BATCH)).first()[0]
+    return _month_rows(snapshots.filter(c(BATCH) == last))
+
+
 def supplier_running_totals(stream: DataFrame, work: str) -> DataFrame:
     """Running totals per stored supplier, kept in Spark's state store across restarts."""
     spark = stream.sparkSession
