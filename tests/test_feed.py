@@ -68,6 +68,7 @@ def test_one_run_equals_several_runs(spark, data_root):
 
 def test_upsert_merge_latest_version_and_rerun(spark, made_up):
     lines, files = made_up
+    # Made-up landed history rows for the merge.
     history = spark.createDataFrame(
         [
             (2025, 1, " ACME", "A1 ", "Kettle", "HOME", 1.0, 0.0, 1.0, dt.datetime(2025, 2, 1), "h1.csv"),
@@ -94,6 +95,7 @@ def test_upsert_merge_latest_version_and_rerun(spark, made_up):
 
 def test_corrections_audit(spark, made_up):
     lines, files = made_up
+    # A made-up landed row restated by a.csv.
     history = spark.createDataFrame(
         [(2024, 12, "birch ", "B1", "Tea", "FOOD", 1.25, 0.0, 1.0, dt.datetime(2025, 1, 10), "h.csv")],
         "year int, month int, supplier string, item_code string, item_description string, item_type string, "

@@ -95,3 +95,20 @@ def test_supplier_totals_over_several_batches(spark, root):
     streamed = rows_of(streams.supplier_running_totals(stream, tempfile.mkdtemp(prefix="stream-")).collect())
     single = rows_of(streams.supplier_running_totals(streams.stream_history(spark, root), tempfile.mkdtemp()).collect())
     assert streamed == single
+
+
+def test_drop_file_ingest_over_several_batches(spark, root):
+    lines = tables.sales_feed_lines(spark, root)
+    files = tables.feed_files(spark, root).orderBy("received_at").collect()
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    schema = tables.feed_files(spark, root).schema
+    for start in range(0, len(files), 2):
+        chunk = spark.createDataFrame(files[start:start + 2], schema)
+        chunk.coalesce(1).write.mode("append").parquet(f"{folder}/feed_files.parquet")
+    work = tempfile.mkdtemp(prefix="stream-")
+    arrivals = table_stream(spark, folder, tables.FEED_FILES, max_files_per_trigger=1)
+    streamed = rows_of(streams.drop_file_ingest(arrivals, lines, work).collect())
+    batch = feed.incremental_load(lines, tables.feed_files(spark, root), tempfile.mkdtemp(prefix="load-"))
+    assert streamed == rows_of(batch.collect())
+    manifest = spark.read.parquet(f"{work}/loaded/manifest")
+    assert manifest.count() == len(files) == manifest.select("file_name").distinct().count()
