@@ -99,43 +99,53 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Name, type and nullability of each landed column."""
     return profiling.schema_report(tables.sales_history(spark, root))
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of landed rows, repeats included."""
     return profiling.row_count(tables.sales_history(spark, root))
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count of each landed column, from one scan."""
     return profiling.null_counts(tables.sales_history(spark, root))
 
 
 # Single cleaning steps over the landed table, each after the steps before it.
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Landed columns renamed to stripped, underscored, upper-case names."""
     return cleaning.normalize_columns(tables.sales_history(spark, root))
 
 
 def cast_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Renamed rows with keys, measures and text cast by name."""
     return cleaning.cast_columns(normalize_columns(spark, root))
 
 
 def drop_missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Cast rows that have YEAR, MONTH and ITEM_CODE."""
     return cleaning.drop_missing_keys(cast_measures(spark, root))
 
 
 def fill_missing_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed rows with NULL or NaN measures set to 0."""
     return cleaning.fill_missing_measures(drop_missing_keys(spark, root))
 
 
 def total_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Filled rows with TOTAL_SALES = retail + warehouse."""
     return cleaning.with_total_sales(fill_missing_measures(spark, root))
 
 
 def year_month_label(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with the unpadded YEAR_MONTH label."""
     return cleaning.with_year_month(total_sales(spark, root))
 
 
 def net_retail_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with NET_RETAIL_SALES = retail - transfers."""
     return cleaning.with_net_retail_sales(year_month_label(spark, root))
 
 
