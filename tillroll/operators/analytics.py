@@ -25,8 +25,21 @@ from tillroll.operators.ordering import prefix_sums, rank_desc
 c = F.col
 
 
-def _ym(year: Column, month: Column) -> Column:
-    return F.struct(year.alias("y"), month.alias("m"))
+_MONTH_SPAN = 1 << 32
+_MONTH_OFFSET = 1 << 31
+
+
+def _ym_code(year: Column, month: Column) -> Column:
+    """(year, month) as one long ordered like the pair; min/max stay hash aggregates."""
+    return year.cast("long") * _MONTH_SPAN + (month.cast("long") + _MONTH_OFFSET)
+
+
+def _ym_year(code: Column) -> Column:
+    return F.floor(code / _MONTH_SPAN).cast("int")
+
+
+def _ym_month(code: Column) -> Column:
+    return (code - F.floor(code / _MONTH_SPAN) * _MONTH_SPAN - _MONTH_OFFSET).cast("int")
 
 
 def _valid_months(sales: DataFrame) -> DataFrame:
@@ -48,19 +61,19 @@ def _pct100(numerator: Column, denominator: Column, places: int = 2) -> Column:
 
 def item_lifecycle(sales: DataFrame) -> DataFrame:
     """Per item code: first and last month, months active, suppliers, total sales."""
-    ym = _ym(c(S.YEAR), c(S.MONTH))
+    ym = _ym_code(c(S.YEAR), c(S.MONTH))
     return sales.groupBy(S.ITEM_CODE).agg(
         F.min(ym).alias("_first"),
         F.max(ym).alias("_last"),
-        F.count_distinct(S.YEAR, S.MONTH).alias("Months_Active"),
+        F.count_distinct(ym).alias("Months_Active"),
         F.count_distinct(S.SUPPLIER).alias("Suppliers"),
         sum2(c(S.TOTAL_SALES)).alias("Total_Sales"),
     ).select(
         S.ITEM_CODE,
-        c("_first.y").alias("First_Year"),
-        c("_first.m").alias("First_Month"),
-        c("_last.y").alias("Last_Year"),
-        c("_last.m").alias("Last_Month"),
+        _ym_year(c("_first")).alias("First_Year"),
+        _ym_month(c("_first")).alias("First_Month"),
+        _ym_year(c("_last")).alias("Last_Year"),
+        _ym_month(c("_last")).alias("Last_Month"),
         "Months_Active",
         "Suppliers",
         "Total_Sales",
@@ -75,7 +88,7 @@ def item_month_gaps(sales: DataFrame) -> DataFrame:
         .groupBy(S.ITEM_CODE)
         .agg(
             (F.max(idx) - F.min(idx) + 1).cast("long").alias("Span_Months"),
-            F.count_distinct(S.YEAR, S.MONTH).alias("Active_Months"),
+            F.count_distinct(_ym_code(c(S.YEAR), c(S.MONTH))).alias("Active_Months"),
         )
         .withColumn("Missing_Months", c("Span_Months") - c("Active_Months"))
     )
@@ -362,12 +375,12 @@ def supplier_rank_movement(sales: DataFrame) -> DataFrame:
 
 def new_and_discontinued_items(sales: DataFrame) -> DataFrame:
     """Per month: items active, items seen for the first time and for the last time."""
-    ym = _ym(c(S.YEAR), c(S.MONTH))
+    ym = _ym_code(c(S.YEAR), c(S.MONTH))
     spans = sales.groupBy(S.ITEM_CODE).agg(F.min(ym).alias("_first"), F.max(ym).alias("_last"))
-    firsts = spans.groupBy(c("_first.y").alias(S.YEAR), c("_first.m").alias(S.MONTH)).agg(
+    firsts = spans.groupBy(_ym_year(c("_first")).alias(S.YEAR), _ym_month(c("_first")).alias(S.MONTH)).agg(
         F.count(F.lit(1)).alias("New_Items")
     )
-    lasts = spans.groupBy(c("_last.y").alias(S.YEAR), c("_last.m").alias(S.MONTH)).agg(
+    lasts = spans.groupBy(_ym_year(c("_last")).alias(S.YEAR), _ym_month(c("_last")).alias(S.MONTH)).agg(
         F.count(F.lit(1)).alias("Last_Seen_Items")
     )
     active = sales.groupBy(S.YEAR, S.MONTH).agg(F.count_distinct(S.ITEM_CODE).alias("Active_Items"))
