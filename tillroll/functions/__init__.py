@@ -1,6 +1,8 @@
 """Column expressions shared by the operators: exact money arithmetic and text keys."""
 
 from tillroll.functions.money import (
+    cents,
+    from_cents,
     exact_mean,
     growth_percent,
     money,
@@ -13,6 +15,8 @@ from tillroll.functions.money import (
 from tillroll.functions.text import name_key, normalize_header
 
 __all__ = [
+    "cents",
+    "from_cents",
     "exact_mean",
     "growth_percent",
     "money",

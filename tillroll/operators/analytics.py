@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.money import exact_mean, growth_percent, money_sum, rounded, sum2
+from tillroll.functions.money import growth_percent, money_sum, rounded, sum2
 from tillroll.operators.ordering import prefix_sums, rank_desc
 
 c = F.col

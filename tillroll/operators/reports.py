@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.money import exact_mean, money, money_sum, percent, rounded, sum2
+from tillroll.functions.money import exact_mean, money_sum, percent, rounded, sum2
 from tillroll.operators.cleaning import CLEAN_SALES_ROWS_SQL
 
 c = F.col
