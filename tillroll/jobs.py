@@ -34,60 +34,209 @@ def clean_sales(spark: SparkSession, root: str) -> DataFrame:
     return cleaned_history(spark, root)
 
 
-def _report(name):
-    report = {**reports.ALL_REPORTS, **analytics.ANALYTICS, **approx.APPROX, **models.MODELS}[name]
-
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return report(cleaned_history(spark, root))
-
-    job.__name__ = name
-    job.__doc__ = report.__doc__
-    return job
-
-
-overall_metrics = _report("overall_metrics")
-sales_distribution = _report("sales_distribution")
-yearly_sales = _report("yearly_sales")
-monthly_sales = _report("monthly_sales")
-year_month_sales = _report("year_month_sales")
-top_suppliers = _report("top_suppliers")
-supplier_market_share = _report("supplier_market_share")
-top_items = _report("top_items")
-item_type_sales = _report("item_type_sales")
-bottom_items = _report("bottom_items")
-top_items_per_year = _report("top_items_per_year")
-top_suppliers_per_year = _report("top_suppliers_per_year")
-month_over_month_growth = _report("month_over_month_growth")
-cumulative_sales = _report("cumulative_sales")
-channel_comparison = _report("channel_comparison")
-channel_by_item_type = _report("channel_by_item_type")
-transfer_analysis = _report("transfer_analysis")
-items_per_supplier = _report("items_per_supplier")
-top_supplier_item_types = _report("top_supplier_item_types")
-summary_kpis = _report("summary_kpis")
-item_lifecycle = _report("item_lifecycle")
-item_month_gaps = _report("item_month_gaps")
-item_abc_class = _report("item_abc_class")
-top_items_per_type = _report("top_items_per_type")
-supplier_channel_mix = _report("supplier_channel_mix")
-supplier_concentration_by_year = _report("supplier_concentration_by_year")
-net_retail_by_supplier = _report("net_retail_by_supplier")
-supplier_scorecard = _report("supplier_scorecard")
-warehouse_only_items = _report("warehouse_only_items")
-supplier_month_over_month = _report("supplier_month_over_month")
-year_over_year_by_month = _report("year_over_year_by_month")
-rolling_three_month_sales = _report("rolling_three_month_sales")
-item_type_monthly_share = _report("item_type_monthly_share")
-seasonality_index_by_type = _report("seasonality_index_by_type")
-monthly_kpi_dashboard = _report("monthly_kpi_dashboard")
-sales_rollup_year_type = _report("sales_rollup_year_type")
-cumulative_sales_by_supplier = _report("cumulative_sales_by_supplier")
-supplier_yearly_growth = _report("supplier_yearly_growth")
-supplier_rank_movement = _report("supplier_rank_movement")
-new_and_discontinued_items = _report("new_and_discontinued_items")
+def overall_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One row: channel sums, transfers, distinct items, suppliers and types, row count."""
+    return reports.overall_metrics(cleaned_history(spark, root))
+
+
+def sales_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """One row: mean, largest and smallest retail and warehouse sales per row."""
+    return reports.sales_distribution(cleaned_history(spark, root))
+
+
+def yearly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: channel and total sums, distinct items, rows; year ascending."""
+    return reports.yearly_sales(cleaned_history(spark, root))
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month, pooled across years; month ascending."""
+    return reports.monthly_sales(cleaned_history(spark, root))
+
+
+def year_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and month with the unpadded label; chronological."""
+    return reports.year_month_sales(cleaned_history(spark, root))
+
+
+def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The k suppliers with the highest rounded total sales."""
+    return reports.top_suppliers(cleaned_history(spark, root))
+
+
+def supplier_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded supplier total over the unrounded grand total, in percent; top k by share."""
+    return reports.supplier_market_share(cleaned_history(spark, root))
+
+
+def top_items(spark: SparkSession, root: str) -> DataFrame:
+    """The k best-selling items, an item being code, description, type and supplier."""
+    return reports.top_items(cleaned_history(spark, root))
+
+
+def item_type_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per item type: sums, distinct items and distinct suppliers; total descending."""
+    return reports.item_type_sales(cleaned_history(spark, root))
+
+
+def bottom_items(spark: SparkSession, root: str) -> DataFrame:
+    """The k worst-selling items, zero and negative totals included."""
+    return reports.bottom_items(cleaned_history(spark, root))
+
+
+def top_items_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Within each year the fact rows with the k highest totals, ties kept."""
+    return reports.top_items_per_year(cleaned_history(spark, root))
+
+
+def top_suppliers_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's k leading suppliers by rounded total, ties kept."""
+    return reports.top_suppliers_per_year(cleaned_history(spark, root))
+
+
+def month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly total, previous present month's total and percentage change."""
+    return reports.month_over_month_growth(cleaned_history(spark, root))
+
+
+def cumulative_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date running total of rounded monthly sales, restarting each year."""
+    return reports.cumulative_sales(cleaned_history(spark, root))
+
+
+def channel_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """One row: retail, warehouse and transfer sums and the retail percentage."""
+    return reports.channel_comparison(cleaned_history(spark, root))
+
+
+def channel_by_item_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per item type: retail and warehouse sums and the retail percentage."""
+    return reports.channel_by_item_type(cleaned_history(spark, root))
+
+
+def transfer_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with transfers above 0, per item type: sum, rows and mean per row."""
+    return reports.transfer_analysis(cleaned_history(spark, root))
+
+
+def items_per_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Every supplier's distinct items and types and total sales; no limit."""
+    return reports.items_per_supplier(cleaned_history(spark, root))
+
+
+def top_supplier_item_types(spark: SparkSession, root: str) -> DataFrame:
+    """The k (supplier, item type) pairs with the highest totals; the mean is per row."""
+    return reports.top_supplier_item_types(cleaned_history(spark, root))
+
+
+def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Overall sales, distinct items and distinct suppliers in one aggregate."""
+    return reports.summary_kpis(cleaned_history(spark, root))
+
+
+def item_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per item code: first and last month, months active, suppliers, total sales."""
+    return analytics.item_lifecycle(cleaned_history(spark, root))
+
+
+def item_month_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per item code: calendar months spanned, months active and months missing."""
+    return analytics.item_month_gaps(cleaned_history(spark, root))
+
+
+def item_abc_class(spark: SparkSession, root: str) -> DataFrame:
+    """Pareto classes: A up to 80% cumulative share, B up to 95%, C beyond."""
+    return analytics.item_abc_class(cleaned_history(spark, root))
+
+
+def top_items_per_type(spark: SparkSession, root: str) -> DataFrame:
+    """The k best-selling item codes of each item type, ties kept."""
+    return analytics.top_items_per_type(cleaned_history(spark, root))
+
+
+def supplier_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: channel sums, retail share of sales and transfers over retail."""
+    return analytics.supplier_channel_mix(cleaned_history(spark, root))
+
+
+def supplier_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: supplier count, Herfindahl index and the top supplier's share."""
+    return analytics.supplier_concentration_by_year(cleaned_history(spark, root))
+
+
+def net_retail_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and year: retail sales, transfers and net retail sales."""
+    return analytics.net_retail_by_supplier(cleaned_history(spark, root))
+
+
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per supplier: totals, breadth, share, rank, years, latest-year sales."""
+    return analytics.supplier_scorecard(cleaned_history(spark, root))
+
+
+def warehouse_only_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item codes with no retail sales on any row and a positive warehouse total."""
+    return analytics.warehouse_only_items(cleaned_history(spark, root))
+
+
+def supplier_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and month present: sales, its previous present month's sales, change."""
+    return analytics.supplier_month_over_month(cleaned_history(spark, root))
+
+
+def year_over_year_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's sales against the same month of the previous year."""
+    return analytics.year_over_year_by_month(cleaned_history(spark, root))
+
+
+def rolling_three_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per item type and month: the month's sales and the trailing three calendar months."""
+    return analytics.rolling_three_month_sales(cleaned_history(spark, root))
+
+
+def item_type_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each item type's share of every month's total sales."""
+    return analytics.item_type_monthly_share(cleaned_history(spark, root))
+
+
+def seasonality_index_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per item type and calendar month: mean monthly sales and its ratio to the type's mean month."""
+    return analytics.seasonality_index_by_type(cleaned_history(spark, root))
+
+
+def monthly_kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per month: channel totals, activity counts, year to date, MoM and YoY growth."""
+    return analytics.monthly_kpi_dashboard(cleaned_history(spark, root))
+
+
+def sales_rollup_year_type(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales and rows by (year, type), by year and overall, in one result."""
+    return analytics.sales_rollup_year_type(cleaned_history(spark, root))
+
+
+def cumulative_sales_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and month present: the month's sales and the supplier's year to date."""
+    return analytics.cumulative_sales_by_supplier(cleaned_history(spark, root))
+
+
+def supplier_yearly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and year: sales, the previous year's sales and the growth."""
+    return analytics.supplier_yearly_growth(cleaned_history(spark, root))
+
+
+def supplier_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and supplier: sales rank within the year and the move since the year before."""
+    return analytics.supplier_rank_movement(cleaned_history(spark, root))
+
+
+def new_and_discontinued_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: items active, items seen for the first time and for the last time."""
+    return analytics.new_and_discontinued_items(cleaned_history(spark, root))
 
 
 # Profiling of the landed table.
+
+
 def profile_raw_sales(spark: SparkSession, root: str) -> DataFrame:
     """Each column's type and NULL count, with the row count, from one scan."""
     return profiling.profile(tables.sales_history(spark, root))
@@ -114,6 +263,8 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Single cleaning steps over the landed table, each after the steps before it.
+
+
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
     """Landed columns renamed to stripped, underscored, upper-case names."""
     return cleaning.normalize_columns(tables.sales_history(spark, root))
@@ -150,6 +301,8 @@ def net_retail_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Drop files.
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.sales_feed_lines(spark, root)
 
@@ -175,6 +328,8 @@ def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Exports and the whole job.
+
+
 def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the sixteen exported reports of the landed history; return the manifest."""
     out = workspace.job_folder(spark, "report_bundle_export", fresh=False)
@@ -202,27 +357,46 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Quality views over the landed history.
-def _quality(name):
-    view = quality.QUALITY[name]
 
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return view(tables.sales_history(spark, root))
 
-    job.__name__ = name
-    job.__doc__ = view.__doc__
-    return job
+def history_current_view(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sales key holding its latest landed version."""
+    return quality.history_current_view(tables.sales_history(spark, root))
+
+
+def item_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Item codes with several descriptions, types or suppliers, raw and normalised."""
+    return quality.item_code_conflicts(tables.sales_history(spark, root))
+
+
+def supplier_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Stored supplier spellings grouped by their case- and space-insensitive key."""
+    return quality.supplier_name_variants(tables.sales_history(spark, root))
+
 
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows equal in every column (NULL = NULL, NaN = NaN) occurring more than once."""
+    return quality.exact_duplicate_rows(tables.sales_history(spark, root))
 
-history_current_view = _quality("history_current_view")
-item_code_conflicts = _quality("item_code_conflicts")
-supplier_name_variants = _quality("supplier_name_variants")
-exact_duplicate_rows = _quality("exact_duplicate_rows")
-restated_keys = _quality("restated_keys")
-measure_anomaly_counts = _quality("measure_anomaly_counts")
-late_arrivals_by_month = _quality("late_arrivals_by_month")
+
+def restated_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Sales keys landed with at least two different measure triples."""
+    return quality.restated_keys(tables.sales_history(spark, root))
+
+
+def measure_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure and year: rows, NULLs, NaNs, negatives and zeros (one scan, then unpivot)."""
+    return quality.measure_anomaly_counts(tables.sales_history(spark, root))
+
+
+def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales month: rows, rows landed at least ``lateness_days`` after month end, worst delay."""
+    return quality.late_arrivals_by_month(tables.sales_history(spark, root))
 
 
 # Drop-file loading, merging and auditing.
+
+
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
     target = workspace.job_folder(spark, "feed_incremental_load")
     return feed.incremental_load(_lines(spark, root), tables.feed_files(spark, root), target)
@@ -246,6 +420,8 @@ def drop_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streams.
+
+
 def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Month totals closing 60 days after month end, late rows routed aside."""
     work = workspace.job_folder(spark, "stream_monthly_totals")
@@ -272,12 +448,36 @@ def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Approximate, learned and graph views.
-approx_distinct_items_by_month = _report("approx_distinct_items_by_month")
-approx_sales_quantiles_by_type = _report("approx_sales_quantiles_by_type")
-approx_top_items = _report("approx_top_items")
-sales_anomaly_flags = _report("sales_anomaly_flags")
-item_type_sales_forecast = _report("item_type_sales_forecast")
-supplier_segmentation = _report("supplier_segmentation")
+
+
+def approx_distinct_items_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct item codes per (year, month); relative standard error ``rsd``."""
+    return approx.approx_distinct_items_by_month(cleaned_history(spark, root))
+
+
+def approx_sales_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and 95th percentile of per-row total sales per item type."""
+    return approx.approx_sales_quantiles_by_type(cleaned_history(spark, root))
+
+
+def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
+    """The k item codes with the largest total sales and their totals."""
+    return approx.approx_top_items(cleaned_history(spark, root))
+
+
+def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Item-months whose sales are far from the item's median month (|robust z| > threshold)."""
+    return models.sales_anomaly_flags(cleaned_history(spark, root))
+
+
+def item_type_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Six-month forecast per item type plus a six-month backtest with actual values."""
+    return models.item_type_sales_forecast(cleaned_history(spark, root))
+
+
+def supplier_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster suppliers by channel mix, size, item-type mix and trend (k-means on scaled features)."""
+    return models.supplier_segmentation(cleaned_history(spark, root))
 
 
 def item_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
