@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import approx, models, reports
+from tillroll.operators import analytics, approx, models, reports
 from tillroll.sources import tables
 
 HISTORY_SCHEMA = (
@@ -125,3 +125,24 @@ def test_segments_cover_every_supplier(sales01):
     assert segments.count() == suppliers
     assert segments.select("SUPPLIER").distinct().count() == suppliers
     assert {r[0] for r in segments.select("SEGMENT").distinct().collect()} <= set(range(models.SEGMENTS))
+
+
+def test_supplier_item_migration_matches_python(spark, data_root):
+    sales = jobs.cleaned_history(spark, f"{data_root}/odd")
+    got = sorted(tuple(r) for r in analytics.supplier_item_migration(sales).collect())
+    spans = {}
+    for r in sales.filter("SUPPLIER IS NOT NULL").select("ITEM_CODE", "SUPPLIER", "YEAR", "MONTH", "TOTAL_SALES").collect():
+        key = (r[0], " ".join(r[1].split()).upper())
+        first, last, cents = spans.get(key, ((r[2], r[3]), (r[2], r[3]), 0))
+        spans[key] = (min(first, (r[2], r[3])), max(last, (r[2], r[3])), cents + round(r[4] * 100))
+    by_item = {}
+    for (item, supplier), (first, last, cents) in spans.items():
+        by_item.setdefault(item, []).append((first, supplier, last, cents))
+    expected = []
+    for item, rows in by_item.items():
+        rows.sort()
+        for before, after in zip(rows, rows[1:]):
+            if before[2] < after[0]:
+                expected.append((item, before[1], after[1], after[0][0], after[0][1], before[3] / 100, after[3] / 100))
+    assert got == sorted(expected)
+    assert len(got) > 0

@@ -234,6 +234,11 @@ def new_and_discontinued_items(spark: SparkSession, root: str) -> DataFrame:
     return analytics.new_and_discontinued_items(cleaned_history(spark, root))
 
 
+def supplier_item_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Items that moved from one supplier to another, with the month of the move."""
+    return analytics.supplier_item_migration(cleaned_history(spark, root))
+
+
 # Profiling of the landed table.
 
 

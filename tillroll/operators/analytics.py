@@ -395,6 +395,42 @@ def new_and_discontinued_items(sales: DataFrame) -> DataFrame:
     )
 
 
+def supplier_item_migration(sales: DataFrame) -> DataFrame:
+    """Items that moved from one supplier to another, with the month of the move.
+
+    Supplier names are compared by their case- and space-insensitive key. Per
+    item and supplier the active span is its first to last month; a move is a
+    pair of consecutive spans (by first month) where the earlier supplier's
+    last month precedes the later supplier's first month. Sales before and
+    after are the item's exact totals with the two suppliers.
+    """
+    from tillroll.functions.text import name_key
+
+    ym = _ym_code(c(S.YEAR), c(S.MONTH))
+    spans = (
+        sales.filter(c(S.SUPPLIER).isNotNull())
+        .withColumn("_supplier", name_key(c(S.SUPPLIER)))
+        .groupBy(S.ITEM_CODE, "_supplier")
+        .agg(F.min(ym).alias("_first"), F.max(ym).alias("_last"), money_sum(c(S.TOTAL_SALES)).alias("_sales"))
+    )
+    by_start = Window.partitionBy(S.ITEM_CODE).orderBy("_first", "_supplier")
+    moves = (
+        spans.withColumn("_prev_supplier", F.lag("_supplier").over(by_start))
+        .withColumn("_prev_last", F.lag("_last").over(by_start))
+        .withColumn("_prev_sales", F.lag("_sales").over(by_start))
+        .filter(c("_prev_last") < c("_first"))
+    )
+    return moves.select(
+        S.ITEM_CODE,
+        c("_prev_supplier").alias("FROM_SUPPLIER"),
+        c("_supplier").alias("TO_SUPPLIER"),
+        _ym_year(c("_first")).alias("MOVE_YEAR"),
+        _ym_month(c("_first")).alias("MOVE_MONTH"),
+        rounded(c("_prev_sales")).alias("Sales_Before"),
+        rounded(c("_sales")).alias("Sales_After"),
+    )
+
+
 ANALYTICS = {
     "item_lifecycle": item_lifecycle,
     "item_month_gaps": item_month_gaps,
@@ -416,6 +452,7 @@ ANALYTICS = {
     "supplier_yearly_growth": supplier_yearly_growth,
     "supplier_rank_movement": supplier_rank_movement,
     "new_and_discontinued_items": new_and_discontinued_items,
+    "supplier_item_migration": supplier_item_migration,
 }
 
 
