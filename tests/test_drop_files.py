@@ -139,3 +139,15 @@ def test_header_variants_and_bad_headers(spark):
     recon = {r["FILE_NAME"]: r for r in drop_files.reconciliation(lines, files).collect()}
     assert (recon["a.csv"]["DATA_LINES"], recon["a.csv"]["LOADED"], recon["a.csv"]["QUARANTINED"]) == (3, 2, 1)
     assert recon["a.csv"]["MATCHES"] is True
+
+
+def test_quarantine_trend_adds_up(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/sales_feed_lines.parquet")
+    files = spark.read.parquet(f"{data_root}/odd/feed_files.parquet")
+    trend = drop_files.quarantine_trend(lines, files).collect()
+    recon = {r["FILE_NAME"]: r for r in drop_files.reconciliation(lines, files).collect()}
+    per_file = {}
+    for r in trend:
+        per_file[r["FILE_NAME"]] = per_file.get(r["FILE_NAME"], 0) + r["REJECTED"]
+        assert r["DATA_LINES"] == recon[r["FILE_NAME"]]["DATA_LINES"]
+    assert per_file == {name: r["QUARANTINED"] for name, r in recon.items()}

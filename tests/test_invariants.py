@@ -59,3 +59,33 @@ def test_abc_classes_are_ordered(spark, data_root):
     rows = analytics.item_abc_class(jobs.cleaned_history(spark, f"{data_root}/sf0.001")).orderBy("Cum_Share_Percent").collect()
     classes = [r["Class"] for r in rows]
     assert classes == sorted(classes)
+
+
+def test_restatement_impact_matches_python(history):
+    def fill(v):
+        return 0.0 if v is None or v != v else v
+
+    versions = {}
+    for r in history.distinct().collect():
+        if r["year"] is None or r["month"] is None or r["item_code"] is None:
+            continue
+        supplier = r["supplier"].strip().upper() if r["supplier"] is not None else None
+        key = (r["year"], r["month"], supplier, r["item_code"].strip())
+        triple = tuple(fill(r[m]) for m in ("retail_sales", "retail_transfers", "warehouse_sales"))
+        versions.setdefault(key, []).append((r["loaded_at"], triple[0] + triple[2], triple))
+    expected = {}
+    for (year, month, _, _), vs in versions.items():
+        first = min((at, total, v) for at, total, v in vs)
+        current = max((at, total, v[0], v[1], v) for at, total, v in vs)
+        keys, restated, first_cents, current_cents = expected.get((year, month), (0, 0, 0, 0))
+        expected[(year, month)] = (
+            keys + 1, restated + (first[2] != current[4]),
+            first_cents + round(first[1] * 100), current_cents + round(current[1] * 100),
+        )
+    got = {(r[0], r[1]): r for r in quality.restatement_impact_by_month(history).collect()}
+    assert got.keys() == expected.keys()
+    for key, (keys, restated, first_cents, current_cents) in expected.items():
+        row = got[key]
+        assert (row["Keys"], row["Restated_Keys"]) == (keys, restated)
+        assert round(row["First_Total"] * 100) == first_cents and round(row["Current_Total"] * 100) == current_cents
+    assert sum(r["Restated_Keys"] for r in got.values()) > 0

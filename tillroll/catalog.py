@@ -71,6 +71,7 @@ JOBS = {
     "drop_file_schema_check": jobs.drop_file_schema_check,
     "drop_file_quarantine": jobs.drop_file_quarantine,
     "drop_file_reconciliation": jobs.drop_file_reconciliation,
+    "quarantine_trend_by_file": jobs.quarantine_trend_by_file,
     "report_bundle_export": jobs.report_bundle_export,
     "sales_report_run": jobs.sales_report_run,
     "cached_sales": jobs.cached_sales,
@@ -82,6 +83,7 @@ JOBS = {
     "restated_keys": jobs.restated_keys,
     "measure_anomaly_counts": jobs.measure_anomaly_counts,
     "late_arrivals_by_month": jobs.late_arrivals_by_month,
+    "restatement_impact_by_month": jobs.restatement_impact_by_month,
     "feed_incremental_load": jobs.feed_incremental_load,
     "sales_upsert_merge": jobs.sales_upsert_merge,
     "drop_corrections_audit": jobs.drop_corrections_audit,

@@ -332,6 +332,11 @@ def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return drop_files.reconciliation(_lines(spark, root), tables.feed_files(spark, root))
 
 
+def quarantine_trend_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per received file and reason, with their share of the file."""
+    return drop_files.quarantine_trend(_lines(spark, root), tables.feed_files(spark, root))
+
+
 # Exports and the whole job.
 
 
@@ -399,6 +404,11 @@ def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals_by_month(tables.sales_history(spark, root))
 
 
+def restatement_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales month: totals as first landed against the current totals after restatements."""
+    return quality.restatement_impact_by_month(tables.sales_history(spark, root))
+
+
 # Drop-file loading, merging and auditing.
 
 

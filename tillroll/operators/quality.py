@@ -200,6 +200,39 @@ def late_arrivals_by_month(history: DataFrame, lateness_days: int = 45) -> DataF
     )
 
 
+def restatement_impact_by_month(history: DataFrame) -> DataFrame:
+    """Per sales month: totals as first landed against the current totals after restatements.
+
+    Per sales key the first version is the earliest landed row (smallest total
+    on ties) and the current one follows ``history_current_view``. Totals are
+    retail + warehouse with NULL or NaN as 0, summed exactly per month.
+    """
+    from tillroll.functions.money import money_sum, rounded
+
+    filled = {m: zero_if_missing(c(m)) for m in MEASURES}
+    total = filled["retail_sales"] + filled["warehouse_sales"]
+    rows = _keyed(history).dropDuplicates(history.columns).withColumn("_total", total)
+    triple = F.struct(*[filled[m].alias(m) for m in MEASURES])
+    per_key = rows.groupBy("year", "month", "_supplier_key", "_item_key").agg(
+        F.min(F.struct(c("loaded_at"), c("_total"), triple.alias("v"))).alias("_first"),
+        F.max(F.struct(
+            c("loaded_at"), c("_total"), filled["retail_sales"].alias("r"), filled["retail_transfers"].alias("t"),
+            triple.alias("v"),
+        )).alias("_current"),
+    )
+    return per_key.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("Keys"),
+        F.count_if(c("_first.v") != c("_current.v")).alias("Restated_Keys"),
+        money_sum(c("_first._total")).alias("_first_total"),
+        money_sum(c("_current._total")).alias("_current_total"),
+    ).select(
+        "year", "month", "Keys", "Restated_Keys",
+        rounded(c("_first_total")).alias("First_Total"),
+        rounded(c("_current_total")).alias("Current_Total"),
+        rounded(c("_current_total") - c("_first_total")).alias("Change"),
+    )
+
+
 QUALITY = {
     "history_current_view": history_current_view,
     "item_code_conflicts": item_code_conflicts,
@@ -208,6 +241,7 @@ QUALITY = {
     "restated_keys": restated_keys,
     "measure_anomaly_counts": measure_anomaly_counts,
     "late_arrivals_by_month": late_arrivals_by_month,
+    "restatement_impact_by_month": restatement_impact_by_month,
 }
 
 

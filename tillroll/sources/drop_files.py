@@ -188,3 +188,29 @@ def reconciliation(lines: DataFrame, files: DataFrame, width: int | None = None)
             (c("declared_rows") == F.coalesce(c("DATA_LINES"), zero)).alias("MATCHES"),
         )
     )
+
+
+def quarantine_trend(lines: DataFrame, files: DataFrame, width: int | None = None) -> DataFrame:
+    """Per received file and rejection reason: rejected lines and their share of the file's data lines.
+
+    Files come with their arrival time so feed quality can be followed over
+    time; a file without rejected lines gives one row with REASON NULL and 0.
+    """
+    rejected = quarantine(lines, width).groupBy(c("FILE_NAME").alias("file_name"), "REASON").agg(
+        F.count(F.lit(1)).alias("REJECTED")
+    )
+    data_lines = (
+        lines.filter((c("line_no") > 1) & (c("line") != ""))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("DATA_LINES"))
+    )
+    per_file = files.select("file_name", "received_at").join(data_lines, "file_name", "left")
+    zero = F.lit(0).cast("long")
+    return per_file.join(rejected, "file_name", "left").select(
+        c("file_name").alias("FILE_NAME"),
+        c("received_at").alias("RECEIVED_AT"),
+        "REASON",
+        F.coalesce(c("DATA_LINES"), zero).alias("DATA_LINES"),
+        F.coalesce(c("REJECTED"), zero).alias("REJECTED"),
+        F.round(F.try_divide(F.coalesce(c("REJECTED"), zero) * 100.0, c("DATA_LINES")), 2).alias("Rejected_Percent"),
+    )
