@@ -30,3 +30,9 @@ def test_rank_desc_global_and_grouped(spark):
     assert got == {s: 1 + sum(1 for _, _, w in rows if w > v) for _, s, v in rows}
     got = {r["s"]: r["r"] for r in rank_desc(df, "v", "r", by=("g",)).collect()}
     assert got == {s: 1 + sum(1 for h, _, w in rows if h == g and w > v) for g, s, v in rows}
+
+
+def test_rank_desc_keeps_null_values(spark):
+    df = spark.createDataFrame([("a", 3.0), ("b", None), ("c", 1.0), ("d", 3.0)], "s string, v double")
+    got = {r["s"]: r["r"] for r in rank_desc(df, "v", "r").collect()}
+    assert got == {"a": 1, "d": 1, "c": 3, "b": 4}

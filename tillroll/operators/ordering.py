@@ -69,5 +69,5 @@ def rank_desc(df: DataFrame, value: str, out: str, by: tuple[str, ...] = ()) ->
     ranks = counted.select(
         *keys, "_val", (F.col("_before") - F.col("_start") + 1).cast("int").alias(out)
     )
-    cond = [df[b].eqNullSafe(ranks[k]) for k, b in zip(keys, by)] + [df[value] == ranks["_val"]]
+    cond = [df[b].eqNullSafe(ranks[k]) for k, b in zip(keys, by)] + [df[value].eqNullSafe(ranks["_val"])]
     return df.join(ranks, cond).drop(*keys, "_val")
