@@ -53,5 +53,8 @@ def test_cleaning_filters_reach_the_scan(sales):
     assert "IsNotNull(item_code)" in plan and "PushedFilters" in plan
 
 
-def test_month_tables_are_broadcast(sales):
-    assert "BroadcastHashJoin" in plan_of(analytics.item_type_monthly_share(sales))
+def test_month_tables_are_broadcast_at_run_time(sales):
+    df = analytics.item_type_monthly_share(sales)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final

@@ -8,8 +8,10 @@ month dashboard and a year/type roll-up. Every function takes the output of
 Scale notes: each view aggregates the fact table first (partial aggregation
 before the shuffle) and runs windows over the aggregated rows only. Windows
 are partitioned by a supplier, type or item, whose aggregated row count is
-bounded by the month span. Month and year tables (bounded by the calendar
-span) are joined by broadcast. Orders over all items or all suppliers use
+bounded by the month span. Joins against month or year tables carry no
+broadcast hint: adaptive execution measures them at run time and broadcasts
+them when small (they are bounded by the calendar span), falling back to a
+sort-merge join otherwise. Orders over all items or all suppliers use
 ``tillroll.operators.ordering``.
 """
 
@@ -145,7 +147,7 @@ def supplier_concentration_by_year(sales: DataFrame) -> DataFrame:
     per_year = sales.groupBy(S.YEAR).agg(_exact_total().cast("double").alias("_t"))
     share = F.try_divide(c("_s") * 100.0, c("_t"))
     return (
-        per_supplier.join(F.broadcast(per_year), S.YEAR)
+        per_supplier.join(per_year, S.YEAR)
         .groupBy(S.YEAR)
         .agg(
             F.count(F.lit(1)).alias("Suppliers"),
@@ -264,7 +266,7 @@ def item_type_monthly_share(sales: DataFrame) -> DataFrame:
     per_type = _monthly(sales, S.ITEM_TYPE).withColumn("Type_Sales", c("_m").cast("double")).drop("_m")
     per_month = _monthly(sales).withColumn("Month_Sales", c("_m").cast("double")).drop("_m")
     return (
-        per_type.join(F.broadcast(per_month), [S.YEAR, S.MONTH])
+        per_type.join(per_month, [S.YEAR, S.MONTH])
         .withColumn("Share_Percent", _pct100(c("Type_Sales"), c("Month_Sales")))
         .select(S.YEAR, S.MONTH, S.ITEM_TYPE, "Type_Sales", "Month_Sales", "Share_Percent")
     )
