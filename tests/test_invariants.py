@@ -89,3 +89,19 @@ def test_restatement_impact_matches_python(history):
         assert (row["Keys"], row["Restated_Keys"]) == (keys, restated)
         assert round(row["First_Total"] * 100) == first_cents and round(row["Current_Total"] * 100) == current_cents
     assert sum(r["Restated_Keys"] for r in got.values()) > 0
+
+
+def test_late_arrival_by_supplier_matches_python(history):
+    import datetime as dt
+
+    expected = {}
+    for r in history.collect():
+        if r["year"] is None or r["month"] is None or not 1 <= r["month"] <= 12 or r["supplier"] is None:
+            continue
+        end = dt.datetime(r["year"] + (r["month"] == 12), r["month"] % 12 + 1, 1)
+        late = (r["loaded_at"] - end) >= dt.timedelta(days=45)
+        key = (" ".join(r["supplier"].split()).upper(), r["year"], r["month"])
+        rows, late_rows = expected.get(key, (0, 0))
+        expected[key] = (rows + 1, late_rows + late)
+    got = {(r[0], r[1], r[2]): (r["Rows"], r["Late_Rows"]) for r in quality.late_arrival_by_supplier(history).collect()}
+    assert got == expected

@@ -84,6 +84,7 @@ JOBS = {
     "measure_anomaly_counts": jobs.measure_anomaly_counts,
     "late_arrivals_by_month": jobs.late_arrivals_by_month,
     "restatement_impact_by_month": jobs.restatement_impact_by_month,
+    "late_arrival_by_supplier": jobs.late_arrival_by_supplier,
     "feed_incremental_load": jobs.feed_incremental_load,
     "sales_upsert_merge": jobs.sales_upsert_merge,
     "drop_corrections_audit": jobs.drop_corrections_audit,

@@ -409,6 +409,11 @@ def restatement_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.restatement_impact_by_month(tables.sales_history(spark, root))
 
 
+def late_arrival_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier key and sales month: rows and rows landed late."""
+    return quality.late_arrival_by_supplier(tables.sales_history(spark, root))
+
+
 # Drop-file loading, merging and auditing.
 
 

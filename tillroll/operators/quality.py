@@ -233,6 +233,25 @@ def restatement_impact_by_month(history: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_by_supplier(history: DataFrame, lateness_days: int = 45) -> DataFrame:
+    """Per supplier (case- and space-insensitive key) and sales month: rows and rows landed late.
+
+    Same lateness rule as ``late_arrivals_by_month``; ranks data senders by
+    how often their rows arrive late.
+    """
+    delay = delay_micros(c("loaded_at"), c("year"), c("month"))
+    return (
+        history.filter(c("year").isNotNull() & c("month").between(1, 12) & c("supplier").isNotNull())
+        .withColumn("SUPPLIER_KEY", name_key(c("supplier")))
+        .groupBy("SUPPLIER_KEY", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            F.count_if(delay >= lateness_days * DAY_MICROS).alias("Late_Rows"),
+        )
+        .withColumn("Late_Percent", F.round(c("Late_Rows") * 100.0 / c("Rows"), 2))
+    )
+
+
 QUALITY = {
     "history_current_view": history_current_view,
     "item_code_conflicts": item_code_conflicts,
@@ -242,6 +261,7 @@ QUALITY = {
     "measure_anomaly_counts": measure_anomaly_counts,
     "late_arrivals_by_month": late_arrivals_by_month,
     "restatement_impact_by_month": restatement_impact_by_month,
+    "late_arrival_by_supplier": late_arrival_by_supplier,
 }
 
 
