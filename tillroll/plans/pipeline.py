@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, profiling
 from tillroll.operators.reports import EXPORTED_REPORTS
 from tillroll.sources import drop_files
-from tillroll.sources.csv_files import read_sales_csv, write_report
+from tillroll.sources.csv_files import read_sales_csv, write_counted_report, write_report
 
 
 @contextmanager
@@ -49,15 +49,14 @@ def write_reports(sales: DataFrame, root: str, reports=None, parallelism: int =
     Reports are submitted as concurrent Spark jobs (each report's last stage
     is small, so running several at once keeps the cluster busy). The
     manifest has one row per report, in export order: REPORT_NAME and
-    ROW_COUNT, the data rows found when the written folder is read back.
+    ROW_COUNT, the data rows written, counted during the write.
     """
     spark = sales.sparkSession
     chosen = reports or EXPORTED_REPORTS
 
     def export(item):
         name, report = item
-        path = write_report(report(sales), root, name)
-        return name, spark.read.option("header", "true").csv(path).count()
+        return name, write_counted_report(report(sales), root, name)[1]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(export, chosen.items()))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.drop_files import CSV_OPTIONS
 
@@ -33,7 +34,18 @@ def write_report(df: DataFrame, root: str, name: str, single_file: bool = True)
     final stage runs as one task, keeping any sort order); pass
     ``single_file=False`` for a large frame to keep the write parallel.
     """
+    return write_counted_report(df, root, name, single_file)[0]
+
+
+def write_counted_report(df: DataFrame, root: str, name: str, single_file: bool = True) -> tuple[str, int]:
+    """``write_report`` that also returns the number of data rows written.
+
+    The rows are counted while they are written (``DataFrame.observe``), so
+    the report is computed once and the written files are not read back.
+    """
     path = f"{root.rstrip('/')}/{name}"
-    out = df.coalesce(1) if single_file else df
+    observation = Observation(f"rows written to {name}")
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    out = counted.coalesce(1) if single_file else counted
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return path
+    return path, int(observation.get["rows"])
