@@ -112,3 +112,11 @@ def test_drop_file_ingest_over_several_batches(spark, root):
     assert streamed == rows_of(batch.collect())
     manifest = spark.read.parquet(f"{work}/loaded/manifest")
     assert manifest.count() == len(files) == manifest.select("file_name").distinct().count()
+
+
+def test_daily_volume_over_several_batches(spark, root):
+    folder = _split_history(spark, root)
+    stream = table_stream(spark, folder, tables.SALES_HISTORY, max_files_per_trigger=1)
+    streamed = rows_of(streams.daily_load_volume(stream, tempfile.mkdtemp(prefix="stream-")).collect())
+    single = rows_of(streams.daily_load_volume(streams.stream_history(spark, root), tempfile.mkdtemp()).collect())
+    assert streamed == single
