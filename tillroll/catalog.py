@@ -40,6 +40,7 @@ JOBS = {
     "top_items_per_type": jobs.top_items_per_type,
     "supplier_channel_mix": jobs.supplier_channel_mix,
     "supplier_concentration_by_year": jobs.supplier_concentration_by_year,
+    "supplier_concentration_by_type": jobs.supplier_concentration_by_type,
     "net_retail_by_supplier": jobs.net_retail_by_supplier,
     "supplier_scorecard": jobs.supplier_scorecard,
     "warehouse_only_items": jobs.warehouse_only_items,
@@ -131,6 +132,7 @@ ORACLES = {
     "top_items_per_type": analytics.TOP_ITEMS_PER_TYPE_SQL,
     "supplier_channel_mix": analytics.SUPPLIER_CHANNEL_MIX_SQL,
     "supplier_concentration_by_year": analytics.SUPPLIER_CONCENTRATION_BY_YEAR_SQL,
+    "supplier_concentration_by_type": analytics.SUPPLIER_CONCENTRATION_BY_TYPE_SQL,
     "net_retail_by_supplier": analytics.NET_RETAIL_BY_SUPPLIER_SQL,
     "supplier_scorecard": analytics.SUPPLIER_SCORECARD_SQL,
     "warehouse_only_items": analytics.WAREHOUSE_ONLY_ITEMS_SQL,

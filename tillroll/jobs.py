@@ -164,6 +164,11 @@ def supplier_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
     return analytics.supplier_concentration_by_year(cleaned_history(spark, root))
 
 
+def supplier_concentration_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per item type and year: how much the type's sales depend on few suppliers."""
+    return analytics.supplier_concentration_by_type(cleaned_history(spark, root))
+
+
 def net_retail_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier and year: retail sales, transfers and net retail sales."""
     return analytics.net_retail_by_supplier(cleaned_history(spark, root))

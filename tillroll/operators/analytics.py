@@ -141,29 +141,41 @@ def supplier_channel_mix(sales: DataFrame) -> DataFrame:
     )
 
 
-def supplier_concentration_by_year(sales: DataFrame) -> DataFrame:
-    """Per year: supplier count, Herfindahl index and the top supplier's share."""
-    per_supplier = sales.groupBy(S.YEAR, S.SUPPLIER).agg(_exact_total().cast("double").alias("_s"))
-    per_year = sales.groupBy(S.YEAR).agg(_exact_total().cast("double").alias("_t"))
+def _supplier_concentration(sales: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: supplier count, Herfindahl index and the top supplier's share.
+
+    Each SUPPLIER value, NULL included, is one supplier with its exact total s;
+    T is the exact total of the group. HHI = sum of (100 * s / T)^2.
+    """
+    per_supplier = sales.groupBy(*keys, S.SUPPLIER).agg(_exact_total().cast("double").alias("_s"))
+    per_group = sales.groupBy(*keys).agg(_exact_total().cast("double").alias("_t"))
     share = F.try_divide(c("_s") * 100.0, c("_t"))
-    return (
-        per_supplier.join(per_year, S.YEAR)
-        .groupBy(S.YEAR)
-        .agg(
-            F.count(F.lit(1)).alias("Suppliers"),
-            F.sum(share * share).alias("_hhi"),
-            F.max("_s").alias("_top"),
-            F.first("_t").alias("_t"),
-        )
-        .select(
-            S.YEAR,
-            "Suppliers",
-            F.when(c("_t") != 0, F.round(c("_hhi"), 2)).alias("HHI"),
-            _pct100(c("_top"), c("_t")).alias("Top_Share_Percent"),
-        )
+    joined = per_supplier.join(per_group, [per_supplier[k].eqNullSafe(per_group[k]) for k in keys]).select(
+        *[per_supplier[k] for k in keys], "_s", "_t"
+    )
+    return joined.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("Suppliers"),
+        F.sum(share * share).alias("_hhi"),
+        F.max("_s").alias("_top"),
+        F.first("_t").alias("_t"),
+    ).select(
+        *keys,
+        "Suppliers",
+        F.when(c("_t") != 0, F.round(c("_hhi"), 2)).alias("HHI"),
+        _pct100(c("_top"), c("_t")).alias("Top_Share_Percent"),
     )
 
 
+def supplier_concentration_by_year(sales: DataFrame) -> DataFrame:
+    """Per year: supplier count, Herfindahl index and the top supplier's share."""
+    return _supplier_concentration(sales, S.YEAR)
+
+
+def supplier_concentration_by_type(sales: DataFrame) -> DataFrame:
+    """Per item type and year: how much the type's sales depend on few suppliers."""
+    return _supplier_concentration(sales, S.ITEM_TYPE, S.YEAR)
+
+
 def net_retail_by_supplier(sales: DataFrame) -> DataFrame:
     """Per supplier and year: retail sales, transfers and net retail sales."""
     return sales.groupBy(S.SUPPLIER, S.YEAR).agg(
@@ -440,6 +452,7 @@ ANALYTICS = {
     "top_items_per_type": top_items_per_type,
     "supplier_channel_mix": supplier_channel_mix,
     "supplier_concentration_by_year": supplier_concentration_by_year,
+    "supplier_concentration_by_type": supplier_concentration_by_type,
     "net_retail_by_supplier": net_retail_by_supplier,
     "supplier_scorecard": supplier_scorecard,
     "warehouse_only_items": warehouse_only_items,
@@ -531,6 +544,15 @@ FROM (SELECT YEAR, SUPPLIER, CAST({_exact('TOTAL_SALES')} AS DOUBLE) AS s,
       FROM clean GROUP BY YEAR, SUPPLIER) AS a
 GROUP BY YEAR""")
 
+SUPPLIER_CONCENTRATION_BY_TYPE_SQL = _sql(f"""
+SELECT ITEM_TYPE, YEAR, count(*) AS Suppliers,
+       CASE WHEN any_value(t) <> 0 THEN round(sum((100 * s / t) * (100 * s / t)), 2) + 0.0 END AS HHI,
+       {_p100('max(s)', 'any_value(t)')} AS Top_Share_Percent
+FROM (SELECT ITEM_TYPE, YEAR, SUPPLIER, CAST({_exact('TOTAL_SALES')} AS DOUBLE) AS s,
+             CAST(sum({_exact('TOTAL_SALES')}) OVER (PARTITION BY ITEM_TYPE, YEAR) AS DOUBLE) AS t
+      FROM clean GROUP BY ITEM_TYPE, YEAR, SUPPLIER) AS a
+GROUP BY ITEM_TYPE, YEAR""")
+
 NET_RETAIL_BY_SUPPLIER_SQL = _sql(f"""
 SELECT SUPPLIER, YEAR, {_s2('RETAIL_SALES')} AS Retail_Sales, {_s2('RETAIL_TRANSFERS')} AS Retail_Transfers,
        {_s2('NET_RETAIL_SALES')} AS Net_Retail_Sales
