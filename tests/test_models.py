@@ -146,3 +146,27 @@ def test_supplier_item_migration_matches_python(spark, data_root):
                 expected.append((item, before[1], after[1], after[0][0], after[0][1], before[3] / 100, after[3] / 100))
     assert got == sorted(expected)
     assert len(got) > 0
+
+
+def test_supplier_churn_matches_python(spark, data_root):
+    sales = jobs.cleaned_history(spark, f"{data_root}/odd")
+    cents = {}
+    for r in sales.filter("SUPPLIER IS NOT NULL").select("SUPPLIER", "YEAR", "TOTAL_SALES").collect():
+        key = (" ".join(r[0].split()).upper(), r[1])
+        cents[key] = cents.get(key, 0) + round(r[2] * 100)
+    years = sorted({y for _, y in cents})
+    by_supplier = {}
+    for (s, y) in cents:
+        by_supplier.setdefault(s, set()).add(y)
+    expected = []
+    for y in years:
+        active = [s for s, ys in by_supplier.items() if y in ys]
+        new = [s for s in active if min(by_supplier[s]) == y]
+        lost = [s for s, ys in by_supplier.items() if (y - 1) in ys and y not in ys]
+        expected.append((
+            y, len(active), len(new), len(lost),
+            sum(cents[(s, y)] for s in new) / 100, sum(cents[(s, y - 1)] for s in lost) / 100,
+        ))
+    got = sorted(tuple(r) for r in analytics.supplier_churn_by_year(sales).collect())
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    assert all(abs(g[4] - e[4]) < 0.005 and abs(g[5] - e[5]) < 0.005 for g, e in zip(got, expected))

@@ -56,6 +56,7 @@ JOBS = {
     "supplier_rank_movement": jobs.supplier_rank_movement,
     "new_and_discontinued_items": jobs.new_and_discontinued_items,
     "supplier_item_migration": jobs.supplier_item_migration,
+    "supplier_churn_by_year": jobs.supplier_churn_by_year,
     "profile_raw_sales": jobs.profile_raw_sales,
     "preview_rows": jobs.preview_rows,
     "schema_report": jobs.schema_report,

@@ -244,6 +244,11 @@ def supplier_item_migration(spark: SparkSession, root: str) -> DataFrame:
     return analytics.supplier_item_migration(cleaned_history(spark, root))
 
 
+def supplier_churn_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: active, new and lost suppliers, with the sales they bring or take away."""
+    return analytics.supplier_churn_by_year(cleaned_history(spark, root))
+
+
 # Profiling of the landed table.
 
 

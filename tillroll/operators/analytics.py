@@ -445,6 +445,45 @@ def supplier_item_migration(sales: DataFrame) -> DataFrame:
     )
 
 
+def supplier_churn_by_year(sales: DataFrame) -> DataFrame:
+    """Per year: active, new and lost suppliers, with the sales they bring or take away.
+
+    Suppliers are compared by their case- and space-insensitive key (NULL
+    excluded). New: first active in the year (its sales that year). Lost:
+    active the year before but not in the year (its sales the year before).
+    """
+    from tillroll.functions.text import name_key
+
+    yearly = (
+        sales.filter(c(S.SUPPLIER).isNotNull())
+        .groupBy(name_key(c(S.SUPPLIER)).alias("_key"), S.YEAR)
+        .agg(money_sum(c(S.TOTAL_SALES)).alias("_sales"))
+    )
+    firsts = yearly.groupBy("_key").agg(F.min(S.YEAR).alias("_first"))
+    active = yearly.join(firsts, "_key").groupBy(S.YEAR).agg(
+        F.count(F.lit(1)).alias("Active_Suppliers"),
+        F.count_if(c(S.YEAR) == c("_first")).alias("New_Suppliers"),
+        F.sum(F.when(c(S.YEAR) == c("_first"), c("_sales"))).alias("_new_sales"),
+    )
+    following = yearly.select("_key", (c(S.YEAR) - 1).alias(S.YEAR))
+    lost = (
+        yearly.join(following, ["_key", S.YEAR], "left_anti")
+        .select((c(S.YEAR) + 1).alias(S.YEAR), "_sales")
+        .join(yearly.select(S.YEAR).distinct(), S.YEAR)
+        .groupBy(S.YEAR)
+        .agg(F.count(F.lit(1)).alias("Lost_Suppliers"), F.sum("_sales").alias("_lost_sales"))
+    )
+    zero = F.lit(0).cast("long")
+    return active.join(lost, S.YEAR, "left").select(
+        S.YEAR,
+        "Active_Suppliers",
+        "New_Suppliers",
+        F.coalesce(c("Lost_Suppliers"), zero).alias("Lost_Suppliers"),
+        F.coalesce(rounded(c("_new_sales")), F.lit(0.0)).alias("New_Supplier_Sales"),
+        F.coalesce(rounded(c("_lost_sales")), F.lit(0.0)).alias("Lost_Supplier_Sales"),
+    )
+
+
 ANALYTICS = {
     "item_lifecycle": item_lifecycle,
     "item_month_gaps": item_month_gaps,
@@ -468,6 +507,7 @@ ANALYTICS = {
     "supplier_rank_movement": supplier_rank_movement,
     "new_and_discontinued_items": new_and_discontinued_items,
     "supplier_item_migration": supplier_item_migration,
+    "supplier_churn_by_year": supplier_churn_by_year,
 }
 
 
