@@ -18,6 +18,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 #: Remembered pieces per Python worker, and the longest piece worth remembering.
 _CACHE_PIECES, _CACHE_LENGTH = 400_000, 64
+#: Texts whose distinct words are gathered at a time.
+_TEXTS = 2000
+#: A space with white space on both sides, or at the end after white space, doesn't start a piece.
+_INNER_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\pZ] ([\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -91,23 +96,60 @@ class Codec:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self.characters = dict(enumerate(byte_characters()))
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         spelled = [piece.encode().decode("latin-1").translate(self.characters) for piece in pieces]
         encoded = self.pieces.encode(spelled, num_threads=1)
         return {piece: np.array(ids, "<u4").tobytes() for piece, ids in zip(pieces, encoded)}
 
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a whole text; pieces met for the first time are encoded together."""
-        pieces = self.split(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts; pieces met for the first time are encoded together."""
+        split = list(map(self.split, texts))
         if len(self.known) > _CACHE_PIECES:
             self.known.clear()
-        new = set(pieces).difference(self.known)
-        if not new:
-            return b"".join(map(self.known.__getitem__, pieces))
-        learned = self._learn(list(new))
+        learned = self._learn(list(set().union(*split).difference(self.known)))
         self.known.update((piece, ids) for piece, ids in learned.items() if len(piece) <= _CACHE_LENGTH)
-        return b"".join([self.known.get(piece) or learned[piece] for piece in pieces])
+        return [b"".join([self.known.get(piece) or learned[piece] for piece in pieces]) for pieces in split]
+
+    def encode_column(self, texts: pa.Array) -> list[bytes | None]:
+        """Packed ids of many texts; every distinct word is encoded once. NULL stays NULL.
+
+        A space belongs to the piece it precedes, so a text can be cut before its
+        single spaces. Texts with spaces inside longer white space are encoded as a whole.
+        """
+        words = pc.split_pattern(texts, " ")
+        distinct = words.flatten().dictionary_encode()
+        coded = self._words(distinct.dictionary.to_pylist())
+        flat = np.frombuffer(b"".join(coded), "<u4")
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        starts = np.cumsum(sizes) - sizes
+        picks = distinct.indices.to_numpy()
+        ends = np.cumsum(words.value_lengths().fill_null(0).to_numpy())
+        begins = np.r_[0, ends[:-1]]
+        apart = pc.match_substring_regex(texts, _INNER_SPACE).fill_null(False).to_numpy(zero_copy_only=False)
+        whole = iter(self.encode(texts.filter(pa.array(apart)).to_pylist()))
+        cut = texts.is_valid().to_numpy(zero_copy_only=False) & ~apart
+        first = iter(self.encode(distinct.dictionary.take(pa.array(picks[begins[cut]])).to_pylist()))
+        out: list[bytes | None] = []
+        for begin, end, in_words, as_one in zip(begins, ends, cut, apart):
+            if not in_words:
+                out.append(next(whole) if as_one else None)
+                continue
+            own = picks[begin + 1:end]
+            lengths = sizes[own]
+            shifts = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
+            out.append(next(first) + flat[shifts + np.arange(len(shifts))].tobytes())
+        return out
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words, each with the space before it."""
+        if len(self.words) > _CACHE_PIECES:
+            self.words.clear()
+        new = [word for word in words if word not in self.words]
+        learned = dict(zip(new, self.encode([" " + word for word in new])))
+        self.words.update((word, ids) for word, ids in learned.items() if len(word) <= _CACHE_LENGTH)
+        return [self.words.get(word) or learned[word] for word in words]
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -142,7 +184,8 @@ def encode_column(text: Column, shared: _Shared) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(shared)
-        return pa.array([None if t is None else codec.encode(t) for t in texts.to_pylist()], pa.binary())
+        parts = (texts.slice(start, _TEXTS) for start in range(0, len(texts), _TEXTS))
+        return pa.array([ids for part in parts for ids in codec.encode_column(part)], pa.binary())
 
     return encode(text)
 
