@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import math
+import tempfile
 
 import pytest
 
 from tests.conftest import rows_of
+from tillroll.plans import feed
 from tillroll.sources import drop_files
 
 REQUIRED = ["YEAR", "MONTH", "SUPPLIER", "ITEM_CODE", "ITEM_DESCRIPTION", "ITEM_TYPE",
@@ -151,3 +154,30 @@ def test_quarantine_trend_adds_up(spark, data_root):
         per_file[r["FILE_NAME"]] = per_file.get(r["FILE_NAME"], 0) + r["REJECTED"]
         assert r["DATA_LINES"] == recon[r["FILE_NAME"]]["DATA_LINES"]
     assert per_file == {name: r["QUARANTINED"] for name, r in recon.items()}
+
+
+def test_a_bad_header_rejects_its_own_file_only(spark):
+    # Made-up lines: one file lacks a column, the other has a suffixed number and a line of blanks.
+    header = "YEAR,MONTH,SUPPLIER,ITEM CODE,ITEM DESCRIPTION,ITEM TYPE,RETAIL SALES,RETAIL TRANSFERS,WAREHOUSE SALES"
+    rows = [("bad.csv", 1, header.replace("MONTH,", "")), ("bad.csv", 2, "2025,Acme,A1,Kettle,HOME,1,0,0"),
+            ("0012", 1, header), ("0012", 2, "2025,1,Acme,A1,Kettle,HOME,12d,0,0"),
+            ("0012", 3, "   "), ("0012", 4, "2025,1,Acme,A2,Cup,HOME,12,0,NaN")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    now = dt.datetime(2025, 3, 1)
+    files = spark.createDataFrame([("bad.csv", now, 1), ("0012", now, 3)], "file_name string, received_at timestamp, declared_rows long")
+    target = tempfile.mkdtemp(prefix="load-")
+    loaded = feed.incremental_load(lines, files, target).collect()
+    assert [(r.FILE_NAME, r.LINE_NO, r.RETAIL_SALES) for r in loaded] == [("0012", 4, 12.0)]
+    rejected = spark.read.schema("LINE_NO long, REASON string, FILE_NAME string").parquet(f"{target}/quarantine").collect()
+    assert sorted((r.FILE_NAME, r.LINE_NO, r.REASON) for r in rejected) == [("0012", 2, "bad_number"), ("bad.csv", 2, "bad_header")]
+
+
+def test_a_copy_arriving_late_with_an_earlier_stamp_is_the_resend(spark):
+    header = "YEAR,MONTH,SUPPLIER,ITEM CODE,ITEM DESCRIPTION,ITEM TYPE,RETAIL SALES,RETAIL TRANSFERS,WAREHOUSE SALES"
+    rows = [(name, n, line) for name in ("a.csv", "b.csv") for n, line in ((1, header), (2, "2025,1,Acme,A1,Kettle,HOME,1,0,0"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    files = spark.createDataFrame([("a.csv", dt.datetime(2025, 3, 2), 1), ("b.csv", dt.datetime(2025, 3, 1), 1)],
+                                  "file_name string, received_at timestamp, declared_rows long")
+    target = tempfile.mkdtemp(prefix="load-")
+    feed.incremental_load(lines, files.filter("file_name = 'a.csv'"), target)
+    assert [r.FILE_NAME for r in feed.incremental_load(lines, files, target).collect()] == ["a.csv"]

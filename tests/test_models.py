@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.functions.text import name_key
 from tillroll.operators import analytics, approx, models, reports
 from tillroll.sources import tables
 
@@ -121,7 +122,7 @@ def test_approx_top_items_close_to_exact(sales01):
 
 def test_segments_cover_every_supplier(sales01):
     segments = models.supplier_segmentation(sales01)
-    suppliers = sales01.select("SUPPLIER").distinct().count()
+    suppliers = sales01.select(name_key(F.col("SUPPLIER"))).distinct().count()
     assert segments.count() == suppliers
     assert segments.select("SUPPLIER").distinct().count() == suppliers
     assert {r[0] for r in segments.select("SEGMENT").distinct().collect()} <= set(range(models.SEGMENTS))

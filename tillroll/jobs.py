@@ -25,7 +25,7 @@ def cleaned_history(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean the landed history and write the fact table; returns the written table."""
-    out = workspace.job_folder(spark, "clean_sales_rows")
+    out = workspace.state_folder(spark, "clean_sales_rows", root)
     return pipeline.write_table(cleaned_history(spark, root), f"{out}/facts")
 
 
@@ -333,8 +333,9 @@ def drop_file_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines that loading rejects, with the reason."""
-    return drop_files.quarantine(_lines(spark, root))
+    """Data lines that loading rejects, with the reason, written to a table of their own."""
+    out = workspace.state_folder(spark, "drop_file_quarantine", root)
+    return pipeline.write_table(drop_files.quarantine(_lines(spark, root)), f"{out}/lines")
 
 
 def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -352,13 +353,13 @@ def quarantine_trend_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the sixteen exported reports of the landed history; return the manifest."""
-    out = workspace.job_folder(spark, "report_bundle_export", fresh=False)
+    out = workspace.state_folder(spark, "report_bundle_export", root)
     return pipeline.export_bundle(cleaned_history(spark, root), f"{out}/reports")
 
 
 def sales_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Drop files to profile, quarantine and the sixteen exported reports; return the manifest."""
-    out = workspace.job_folder(spark, "sales_report_run", fresh=False)
+    out = workspace.state_folder(spark, "sales_report_run", root)
     return pipeline.run_pipeline(spark, _lines(spark, root), f"{out}/reports", f"{out}/work")
 
 
@@ -428,7 +429,7 @@ def late_arrival_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
-    target = workspace.job_folder(spark, "feed_incremental_load")
+    target = workspace.state_folder(spark, "feed_incremental_load", root)
     return feed.incremental_load(_lines(spark, root), tables.feed_files(spark, root), target)
 
 
@@ -439,8 +440,9 @@ def feed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """The landed history merged with loaded drop rows, latest version per sales key."""
-    target = workspace.job_folder(spark, "sales_upsert_merge")
-    feed.upsert_merge(feed.history_versions(tables.sales_history(spark, root)), target)
+    target = workspace.state_folder(spark, "sales_upsert_merge", root)
+    landed = feed.not_yet_merged(tables.sales_history(spark, root), target)
+    feed.upsert_merge(feed.history_versions(landed), target)
     return feed.upsert_merge(feed.drop_versions(_loaded(spark, root)), target)
 
 
@@ -454,25 +456,25 @@ def drop_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Month totals closing 60 days after month end, late rows routed aside."""
-    work = workspace.job_folder(spark, "stream_monthly_totals")
+    work = workspace.state_folder(spark, "stream_monthly_totals", root)
     return streams.monthly_totals_with_late_rows(streams.stream_history(spark, root), work)
 
 
 def stream_supplier_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running sales per stored supplier name as landed rows stream in."""
-    work = workspace.job_folder(spark, "stream_supplier_running_totals")
+    work = workspace.state_folder(spark, "stream_supplier_running_totals", root)
     return streams.supplier_running_totals(streams.stream_history(spark, root), work)
 
 
 def stream_daily_load_volume(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed, rows usable and sales landed per UTC day."""
-    work = workspace.job_folder(spark, "stream_daily_load_volume")
+    work = workspace.state_folder(spark, "stream_daily_load_volume", root)
     return streams.daily_load_volume(streams.stream_history(spark, root), work)
 
 
 def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Drop files loaded exactly once as their arrival records stream in."""
-    work = workspace.job_folder(spark, "stream_drop_file_ingest")
+    work = workspace.state_folder(spark, "stream_drop_file_ingest", root)
     arrivals = table_stream(spark, root, tables.FEED_FILES)
     return streams.drop_file_ingest(arrivals, _lines(spark, root), work)
 

@@ -484,33 +484,6 @@ def supplier_churn_by_year(sales: DataFrame) -> DataFrame:
     )
 
 
-ANALYTICS = {
-    "item_lifecycle": item_lifecycle,
-    "item_month_gaps": item_month_gaps,
-    "item_abc_class": item_abc_class,
-    "top_items_per_type": top_items_per_type,
-    "supplier_channel_mix": supplier_channel_mix,
-    "supplier_concentration_by_year": supplier_concentration_by_year,
-    "supplier_concentration_by_type": supplier_concentration_by_type,
-    "net_retail_by_supplier": net_retail_by_supplier,
-    "supplier_scorecard": supplier_scorecard,
-    "warehouse_only_items": warehouse_only_items,
-    "supplier_month_over_month": supplier_month_over_month,
-    "year_over_year_by_month": year_over_year_by_month,
-    "rolling_three_month_sales": rolling_three_month_sales,
-    "item_type_monthly_share": item_type_monthly_share,
-    "seasonality_index_by_type": seasonality_index_by_type,
-    "monthly_kpi_dashboard": monthly_kpi_dashboard,
-    "sales_rollup_year_type": sales_rollup_year_type,
-    "cumulative_sales_by_supplier": cumulative_sales_by_supplier,
-    "supplier_yearly_growth": supplier_yearly_growth,
-    "supplier_rank_movement": supplier_rank_movement,
-    "new_and_discontinued_items": new_and_discontinued_items,
-    "supplier_item_migration": supplier_item_migration,
-    "supplier_churn_by_year": supplier_churn_by_year,
-}
-
-
 # DuckDB statements over the view ``sales_history`` stating each view's result (test oracles).
 def _s2(x: str) -> str:
     return f"CAST(round(sum(CAST({x} AS DECIMAL(18,2))), 2) AS DOUBLE)"

@@ -46,10 +46,3 @@ def approx_top_items(sales: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(c("Approx_Total").desc(), c(S.ITEM_CODE).asc())
         .limit(k)
     )
-
-
-APPROX = {
-    "approx_distinct_items_by_month": approx_distinct_items_by_month,
-    "approx_sales_quantiles_by_type": approx_sales_quantiles_by_type,
-    "approx_top_items": approx_top_items,
-}

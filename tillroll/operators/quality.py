@@ -252,19 +252,6 @@ def late_arrival_by_supplier(history: DataFrame, lateness_days: int = 45) -> Dat
     )
 
 
-QUALITY = {
-    "history_current_view": history_current_view,
-    "item_code_conflicts": item_code_conflicts,
-    "supplier_name_variants": supplier_name_variants,
-    "exact_duplicate_rows": exact_duplicate_rows,
-    "restated_keys": restated_keys,
-    "measure_anomaly_counts": measure_anomaly_counts,
-    "late_arrivals_by_month": late_arrivals_by_month,
-    "restatement_impact_by_month": restatement_impact_by_month,
-    "late_arrival_by_supplier": late_arrival_by_supplier,
-}
-
-
 # DuckDB statements over the view ``sales_history`` (test oracles).
 _KEYED_SQL = """SELECT *, upper(trim(supplier, ' \t\n\r\f' || chr(11))) AS sk, trim(item_code, ' \t\n\r\f' || chr(11)) AS ik
 FROM sales_history WHERE year IS NOT NULL AND month IS NOT NULL AND item_code IS NOT NULL"""

@@ -330,6 +330,14 @@ EXPORTED_REPORTS = {
     "Top_Supplier_Item_Combinations": top_supplier_item_types,
 }
 
+#: Reports that the whole run computes but does not export as CSV.
+INTERNAL_REPORTS = {
+    "Sales_Distribution": sales_distribution,
+    "Supplier_Market_Share": supplier_market_share,
+    "Top_Suppliers_Per_Year": top_suppliers_per_year,
+    "Summary_KPIs": summary_kpis,
+}
+
 ALL_REPORTS = {
     "overall_metrics": overall_metrics,
     "sales_distribution": sales_distribution,

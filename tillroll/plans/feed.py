@@ -58,7 +58,7 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def _take_order() -> Window:
-    return Window.partitionBy("n_lines", "fp_a", "fp_b").orderBy("received_at", "file_name")
+    return Window.partitionBy("n_lines", "fp_a", "fp_b").orderBy("_new", "received_at", "file_name")
 
 
 def mark_resends(lines: DataFrame, files: DataFrame, taken: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
         "WAREHOUSE_SALES double, FILE_NAME string"
     )
     path = f"{target}/data"
-    data = spark.read.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    data = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
     return data.select(*LOADED_COLUMNS)
 
 
@@ -229,6 +229,20 @@ def latest_versions(versions: DataFrame, clustered: bool = False) -> DataFrame:
     return latest
 
 
+def not_yet_merged(history: DataFrame, target: str) -> DataFrame:
+    """History rows that the merged table at ``target`` may still lack.
+
+    Rows land in the order of ``loaded_at``, so only those from the latest merged
+    landing time on are new; merging one again changes nothing.
+    """
+    path = f"{target}/table"
+    if not _exists(history.sparkSession, path):
+        return history
+    merged = history.sparkSession.read.parquet(path).filter(c("_KIND") == _HISTORY)
+    latest = merged.agg(F.max("VERSION_AT")).first()[0]
+    return history if latest is None else history.filter(c("loaded_at") >= F.lit(latest))
+
+
 MERGED_COLUMNS = MERGE_KEY + (
     S.ITEM_DESCRIPTION, S.ITEM_TYPE, *S.MEASURE_COLUMNS, "VERSION_AT", "ORIGIN",
 )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, profiling
-from tillroll.operators.reports import EXPORTED_REPORTS
+from tillroll.operators.reports import EXPORTED_REPORTS, INTERNAL_REPORTS
 from tillroll.sources import drop_files
 from tillroll.sources.csv_files import read_sales_csv, write_counted_report, write_report
 
@@ -72,6 +72,18 @@ def export_bundle(sales: DataFrame, root: str) -> DataFrame:
     return write_reports(cleaning.facts(sales), root)
 
 
+def report_run(cleaned: DataFrame, root: str) -> DataFrame:
+    """Write the fact table once, then all twenty reports from it; return the manifest of the exports.
+
+    ``root/_facts`` holds the fact table and ``root/_internal/<name>`` the four reports
+    that are not exported, both as parquet.
+    """
+    facts = write_table(cleaning.facts(cleaned), f"{root.rstrip('/')}/_facts")
+    for name, report in INTERNAL_REPORTS.items():
+        write_table(report(facts), f"{root.rstrip('/')}/_internal/{name}")
+    return write_reports(facts, root)
+
+
 def run_pipeline(spark: SparkSession, lines: DataFrame, root: str, work: str) -> DataFrame:
     """Drop-file lines to exported reports.
 
@@ -85,8 +97,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, root: str, work: str) ->
     rejected = classified.filter(F.col("REASON").isNotNull()).select("FILE_NAME", "LINE_NO", "REASON", "LINE")
     write_report(profiling.profile(raw), root, "_profile")
     rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_quarantine")
-    sales = cleaning.clean_sales(raw.drop("FILE_NAME", "LINE_NO"))
-    return export_bundle(sales, root)
+    return report_run(cleaning.clean_sales(raw.drop("FILE_NAME", "LINE_NO")), root)
 
 
 def run_csv_pipeline(spark: SparkSession, source: str, root: str, work: str) -> DataFrame:
@@ -100,4 +111,4 @@ def run_csv_pipeline(spark: SparkSession, source: str, root: str, work: str) ->
     """
     raw = write_table(read_sales_csv(spark, source), f"{work}/raw")
     write_report(profiling.profile(raw), root, "_profile")
-    return export_bundle(cleaning.clean_sales(raw), root)
+    return report_run(cleaning.clean_sales(raw), root)

@@ -7,6 +7,7 @@ setting gets a fresh temporary folder, so tests and notebooks work unchanged.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,11 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, fresh: bool = True) -> str:
-    """A folder for one job's tables under the shared checkpoint folder.
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a job, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/tillroll/{job}/run-{uuid.uuid4().hex}"
 
-    ``fresh=True`` gives a new folder per call (a new run); ``False`` reuses the
-    job's stable folder so a rerun resumes from what an earlier run wrote.
+
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job keeps its tables over ``source`` between sessions.
+
+    It lies directly under the folder that ``spark.checkpoint.dir`` names: Spark
+    adds a folder per application to that setting, which a later session could not
+    find again. Jobs over different inputs never share a folder.
     """
-    base = f"{checkpoint_root(spark)}/tillroll/{job}"
-    return f"{base}/run-{uuid.uuid4().hex}" if fresh else base
+    own = checkpoint_root(spark)
+    setting = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{(setting or own).rstrip('/')}/tillroll/{job}/{key}"

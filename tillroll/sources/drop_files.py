@@ -90,11 +90,21 @@ def headers(lines: DataFrame, width: int) -> DataFrame:
     )
     valid = (F.size("missing") == 0) & (F.size("duplicated") == 0)
     positions = {
-        name: F.array_position(c("names"), F.lit(name)).cast("int") for name in S.REQUIRED_COLUMNS
+        name: F.nullif(F.array_position(c("names"), F.lit(name)), F.lit(0)).cast("int") for name in S.REQUIRED_COLUMNS
     }
     return checks.withColumn("valid", valid).withColumns({f"_pos_{k}": v for k, v in positions.items()})
 
 
+def _is_data() -> Column:
+    """Lines after the header that hold more than blanks."""
+    return (c("line_no") > 1) & (F.btrim(c("line"), F.lit(" \t\r")) != "")
+
+
+def _number(text: Column) -> Column:
+    """A measure; Java's type suffixes (``12d``) don't make a number."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text.try_cast("double"))
+
+
 def _number_ok(text: Column, typed: Column) -> Column:
     return text.isNull() | typed.isNotNull()
 
@@ -103,13 +113,13 @@ def classified_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Every non-blank data line with its typed fields and a rejection reason (or NULL)."""
     width = width or header_width(lines)
     head = headers(lines, width).select("file_name", "valid", *[f"_pos_{n}" for n in S.REQUIRED_COLUMNS])
-    data = lines.filter((c("line_no") > 1) & (c("line") != "")).select(
+    data = lines.filter(_is_data()).select(
         "file_name", "line_no", "line", _fields(c("line"), width).alias("_f")
     )
     bound = data.join(head, "file_name")
     text = {n: F.element_at(c("_f"), c(f"_pos_{n}")) for n in S.REQUIRED_COLUMNS}
     typed = {n: text[n].try_cast("int") for n in S.INTEGER_COLUMNS}
-    typed.update({n: text[n].try_cast("double") for n in S.MEASURE_COLUMNS})
+    typed.update({n: _number(text[n]) for n in S.MEASURE_COLUMNS})
     numbers_ok = F.lit(True)
     for n in S.INTEGER_COLUMNS + S.MEASURE_COLUMNS:
         numbers_ok = numbers_ok & _number_ok(text[n], typed[n])
@@ -165,7 +175,7 @@ def schema_check(lines: DataFrame, files: DataFrame, width: int | None = None) -
 def reconciliation(lines: DataFrame, files: DataFrame, width: int | None = None) -> DataFrame:
     """Per received file: declared rows against data lines read, loaded and quarantined."""
     data_lines = (
-        lines.filter((c("line_no") > 1) & (c("line") != ""))
+        lines.filter(_is_data())
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("DATA_LINES"))
     )
@@ -200,7 +210,7 @@ def quarantine_trend(lines: DataFrame, files: DataFrame, width: int | None = Non
         F.count(F.lit(1)).alias("REJECTED")
     )
     data_lines = (
-        lines.filter((c("line_no") > 1) & (c("line") != ""))
+        lines.filter(_is_data())
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("DATA_LINES"))
     )
