@@ -30,9 +30,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 #: Remembered pieces per Python worker, and the longest piece worth remembering.
-_CACHE_PIECES, _CACHE_LENGTH = 400_000, 64
+_CACHE_PIECES, _CACHE_LENGTH = 200_000, 64
 #: Texts whose distinct words are gathered at a time.
-_TEXTS = 2000
+_TEXTS = 500
 #: A space with white space on both sides, or at the end after white space, doesn't start a piece.
 _INNER_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\pZ] ([\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
 
