@@ -178,14 +178,21 @@ class _Shared:
         return self.broadcast.value
 
 
+def _encoded(texts: pa.Array, codec: Codec) -> pa.Array:
+    parts = (texts.slice(start, _TEXTS) for start in range(0, len(texts), _TEXTS))
+    return pa.array([ids for part in parts for ids in codec.encode_column(part)], pa.binary())
+
+
+def _decoded(packed: pa.Array, codec: Codec) -> pa.Array:
+    return pa.array([None if ids is None else codec.decode(ids) for ids in packed.to_pylist()], pa.binary())
+
+
 def encode_column(text: Column, shared: _Shared) -> Column:
     """Packed token ids of a text column; a NULL text gives NULL."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared)
-        parts = (texts.slice(start, _TEXTS) for start in range(0, len(texts), _TEXTS))
-        return pa.array([ids for part in parts for ids in codec.encode_column(part)], pa.binary())
+        return _encoded(texts, _codec(shared))
 
     return encode(text)
 
@@ -195,12 +202,25 @@ def decode_column(packed: Column, shared: _Shared) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(shared)
-        return pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.binary())
+        return _decoded(ids, _codec(shared))
 
     return decode(packed)
 
 
+def round_trip_column(text: Column, shared: _Shared) -> Column:
+    """``token_ids`` of a text column and the bytes ``decoded`` from them, as one struct.
+
+    Spark would encode twice if one function returned the ids and a second one decoded them.
+    """
+
+    @F.arrow_udf("struct<token_ids binary, decoded binary>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, _codec(shared))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, _codec(shared))], names=["token_ids", "decoded"])
+
+    return round_trip(text)
+
+
 def vocabulary(spark: SparkSession, folder: str | None = None) -> _Shared:
     """The rank vocabulary in ``folder`` (default: the folder TOKENIZER_DIR names), ready for executors."""
     return _Shared(spark, read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)))
@@ -233,9 +253,9 @@ def token_digests(docs: DataFrame, tokens: _Shared) -> DataFrame:
     Returns doc_id, n_tokens, ids_sha256 (packed ids) and decoded_sha256 (bytes
     rebuilt from the ids; equal to the text's own SHA-256).
     """
-    coded = decode_documents(encode_documents(docs.select("doc_id", "text"), tokens), tokens)
-    return coded.select(
-        "doc_id", "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    both = round_trip_column(F.coalesce("text", F.lit("")), tokens)
+    return docs.select("doc_id", both.alias("_both")).select(
+        "doc_id", (F.octet_length("_both.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("_both.token_ids", 256).alias("ids_sha256"),
+        F.sha2("_both.decoded", 256).alias("decoded_sha256"),
     )
