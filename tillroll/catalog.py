@@ -56,6 +56,8 @@ JOBS = {
     "supplier_rank_movement": jobs.supplier_rank_movement,
     "new_and_discontinued_items": jobs.new_and_discontinued_items,
     "supplier_item_migration": jobs.supplier_item_migration,
+    "item_assortment_turnover": jobs.item_assortment_turnover,
+    "transfer_buildup_by_item": jobs.transfer_buildup_by_item,
     "supplier_churn_by_year": jobs.supplier_churn_by_year,
     "profile_raw_sales": jobs.profile_raw_sales,
     "preview_rows": jobs.preview_rows,

@@ -249,6 +249,16 @@ def supplier_churn_by_year(spark: SparkSession, root: str) -> DataFrame:
     return analytics.supplier_churn_by_year(cleaned_history(spark, root))
 
 
+def item_assortment_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: the share of sales from items not sold in the same month a year earlier."""
+    return analytics.item_assortment_turnover(cleaned_history(spark, root))
+
+
+def transfer_buildup_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose transfers to stores exceed their retail sales for months on end."""
+    return analytics.transfer_buildup_by_item(quality.history_current_view(tables.sales_history(spark, root)))
+
+
 # Profiling of the landed table.
 
 

@@ -484,6 +484,50 @@ def supplier_churn_by_year(sales: DataFrame) -> DataFrame:
     )
 
 
+def item_assortment_turnover(sales: DataFrame) -> DataFrame:
+    """Per month: how much is sold of items that had no row in the same month a year earlier.
+
+    Months whose counterpart a year earlier has no rows at all give NULL, not 100 percent.
+    """
+    items = sales.groupBy(S.ITEM_CODE, S.YEAR, S.MONTH).agg(_exact_total().alias("_x"))
+    same_month = Window.partitionBy(S.ITEM_CODE, S.MONTH).orderBy(S.YEAR)
+    is_new = F.coalesce(F.lag(S.YEAR).over(same_month) != c(S.YEAR) - 1, F.lit(True))
+    months = items.withColumn("_new", is_new).groupBy(S.YEAR, S.MONTH).agg(
+        F.count(F.lit(1)).alias("Items"),
+        rounded(F.sum("_x")).alias("Monthly_Sales"),
+        F.count_if("_new").alias("_new_items"),
+        F.coalesce(rounded(F.sum(F.when(c("_new"), c("_x")))), F.lit(0.0)).alias("_new_sales"),
+    )
+    comparable = F.lag(S.YEAR).over(Window.partitionBy(S.MONTH).orderBy(S.YEAR)) == c(S.YEAR) - 1
+    return months.withColumn("_comparable", comparable).select(
+        S.YEAR, S.MONTH, "Items", "Monthly_Sales",
+        F.when(c("_comparable"), c("_new_items")).alias("New_Items"),
+        F.when(c("_comparable"), c("_new_sales")).alias("New_Item_Sales"),
+        F.when(c("_comparable"), F.try_divide(c("_new_sales") * 100.0, c("Monthly_Sales"))).alias("New_Share_Percent"),
+    )
+
+
+def transfer_buildup_by_item(current: DataFrame, min_months: int = 3) -> DataFrame:
+    """Runs of at least ``min_months`` calendar months in which an item's transfers exceed its retail sales.
+
+    ``current`` holds the latest version of every sales key. A month without
+    rows ends a run; runs go on across year ends.
+    """
+    monthly = _valid_months(current).groupBy(S.ITEM_CODE, _month_index(current).alias("_at")).agg(
+        money_sum(c(S.RETAIL_TRANSFERS)).alias("_in"), money_sum(c(S.RETAIL_SALES)).alias("_out"))
+    place = F.row_number().over(Window.partitionBy(S.ITEM_CODE).orderBy("_at"))
+    runs = monthly.filter(c("_in") > c("_out")).withColumn("_run", c("_at") - place).groupBy(S.ITEM_CODE, "_run").agg(
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.count(F.lit(1)).alias("Months"),
+        F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+    return runs.filter(c("Months") >= min_months).select(
+        S.ITEM_CODE,
+        F.floor(c("_first") / 12).cast("int").alias("First_Year"), (c("_first") % 12 + 1).cast("int").alias("First_Month"),
+        F.floor(c("_last") / 12).cast("int").alias("Last_Year"), (c("_last") % 12 + 1).cast("int").alias("Last_Month"),
+        "Months", rounded(c("_in")).alias("Retail_Transfers"), rounded(c("_out")).alias("Retail_Sales"),
+        rounded(c("_in") - c("_out")).alias("Excess"),
+    )
+
+
 # DuckDB statements over the view ``sales_history`` stating each view's result (test oracles).
 def _s2(x: str) -> str:
     return f"CAST(round(sum(CAST({x} AS DECIMAL(18,2))), 2) AS DOUBLE)"
