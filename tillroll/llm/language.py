@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.order import random_cell, random_place, running_sum
 from tillroll.llm.words import text_bytes
 
 UNKNOWN = "und"
@@ -104,12 +105,11 @@ def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     The sample is fixed by a hash of the ids, so it is the same in every run;
     it bounds what the Spark driver receives (one n-gram profile per document).
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")))
-        .select("doc_id", "lang", F.row_number().over(order).alias("place")).filter(F.col("place") <= per_language)
-        .select("doc_id", F.col("lang").alias("label"))
-    )
+    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id"))).select(
+        "doc_id", "lang", random_place("doc_id", seed=23).alias("place"))
+    # One language may hold most documents: cells spread its rows over many tasks.
+    ranked = running_sum(known, "lang", random_cell("place"), ["place", "doc_id"], F.lit(1), "rank")
+    sample = ranked.filter(F.col("rank") < per_language).select("doc_id", F.col("lang").alias("label"))
     texts = docs.filter(F.col("text").rlike(r"\p{L}")).select("doc_id", "text").join(sample, "doc_id")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
