@@ -75,6 +75,16 @@ def test_page_text(spark, html, text):
     assert (row.text, row.n_chars) == (text, len(text))
 
 
+def paragraphs(*texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def test_page_text_keeps_short_paragraphs_beside_long_ones():
+    long, short, said = "long " * 1999 + "long.", "short " * 49 + "short.", "said " * 23 + "said."
+    for blocks in ([long, *[short] * 10], [long[:1500].strip(), *[said] * 8, long[:1500].strip(), "The end.", "A. Writer"]):
+        assert html_text.main_text(f"<nav>menu</nav><div>{paragraphs(*blocks)}</div>") == "\n\n".join(blocks)
+
+
 def components(texts, width, percent):
     sets = {}
     for n, text in enumerate(texts):

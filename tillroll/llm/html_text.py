@@ -3,14 +3,13 @@
 Markup is stripped into lines, one per block element. Text in elements that
 never hold the article (menus, site headers, footers, sidebars, forms, adverts,
 notices, reader comments) counts as length 0. Over the remaining lengths,
-sums of a sliding window show where text surges and where it dives to
-nothing; the lines between those points are the main text.
+sums of a sliding window show where text first surges and where it last dives
+to nothing; all other lines between those two points are the main text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,8 +33,8 @@ ARTICLE_ELEMENTS = {"article", "main"}
 #: Start tags that end an open element of these kinds.
 _IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
-#: Lines in a window, and the least text in one (as a share of the fullest) that belongs to an article.
-WINDOW, SURGE = 3, 0.2
+#: Lines in a window, and the characters in one that are a surge of text, however long other paragraphs are.
+WINDOW, SURGE = 3, 80
 _WORD = re.compile("[a-z]+")
 
 
@@ -101,30 +100,37 @@ class _Lines(HTMLParser):
         return self.lines
 
 
-def surges(lengths: list[int], least: float) -> Iterator[tuple[int, int]]:
-    """Stretches from a surge to the next dive: lines whose window holds at least ``least`` characters."""
-    start = None
-    for at in range(len(lengths) + 1):
-        full = at < len(lengths) and sum(lengths[max(at - WINDOW // 2, 0):at + WINDOW // 2 + 1]) >= max(least, 1)
-        if full and start is None:
-            start = at
-        elif not full and start is not None:
-            yield start, at
-            start = None
+def main_span(lengths: list[int], surge: int) -> range:
+    """Lines from the start of the first stretch with a surge to the end of the last one.
+
+    A stretch ends where a window holds nothing. If no window holds ``surge``
+    characters, the fullest ones are the surges.
+    """
+    windows = [sum(lengths[max(at - WINDOW // 2, 0):at + WINDOW // 2 + 1]) for at in range(len(lengths))]
+    least = min(surge, max(windows, default=0))
+    if not least:
+        return range(0)
+    surges = [at for at, window in enumerate(windows) if window >= least]
+    start, end = surges[0], surges[-1]
+    while start and windows[start - 1]:
+        start -= 1
+    while end + 1 < len(windows) and windows[end + 1]:
+        end += 1
+    filled = [at for at in range(start, end + 1) if lengths[at]]
+    return range(filled[0], filled[-1] + 1)
 
 
 def main_text(html: str) -> str:
     """The article of one page: blocks in page order, joined by blank lines; '' if there is none.
 
     Where the page marks its article, any text there counts as a surge, however
-    short. Elsewhere a stretch must come near the fullest part of the page.
+    short. Between the article's first and last line only asides are left out.
     """
     lines = _Lines().of(html)
     marked = any(outside and article for _, outside, article in lines)
     lengths = [len(text) if outside and (article or not marked) else 0 for text, outside, article in lines]
-    fullest = max((sum(lengths[at:at + WINDOW]) for at in range(len(lengths))), default=0)
-    kept = [at for start, end in surges(lengths, 0 if marked else SURGE * fullest) for at in range(start, end)]
-    return "\n\n".join(lines[at][0] for at in kept if lengths[at])
+    kept = main_span(lengths, 1 if marked else SURGE)
+    return "\n\n".join(lines[at][0] for at in kept if lines[at][1])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
