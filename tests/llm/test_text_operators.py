@@ -67,6 +67,7 @@ def test_languages_of_odd_rows(spark):
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<nav>menu</nav><footer>f</footer>", ""),
     ("<nav><li>menu</nav><article><h1>T &amp; t</h1><p>one\n two<p><b>b<br>c</p><div class='ad'>buy</div><p>.</article><footer>f", "T & t\n\none two\n\nb c\n\n."),
+    ("<head><title>t</title><body><p>No end tag of the head.", "No end tag of the head."),
     ("<script>var t='<p>';</script><div>A long enough text of an article.</div><div id=comments>me too</div>", "A long enough text of an article."),
 ])
 def test_page_text(spark, html, text):
@@ -85,6 +86,17 @@ def test_page_text_keeps_short_paragraphs_beside_long_ones():
         assert html_text.main_text(f"<nav>menu</nav><div>{paragraphs(*blocks)}</div>") == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout has-sidebar"', 'div class="elementor-widget-container"', 'div class="sidebar"', 'form id="search"', "nav",
+])
+def test_page_text_survives_its_wrapper(wrapper):
+    tag, story = wrapper.split()[0], ["A title", "The story " * 20 + "ends."]
+    inner = f"<article>{paragraphs(*story)}</article>"
+    for body in [inner, f"<main>{paragraphs(*story)}</main>"] + [paragraphs(*story)] * (tag != "nav"):
+        page = f'<{wrapper}>{body}<div class="ad">buy</div></{tag}><div class="comments">{paragraphs("No! " * 99)}</div>'
+        assert html_text.main_text(page) == "\n\n".join(story)
+
+
 def components(texts, width, percent):
     sets = {}
     for n, text in enumerate(texts):

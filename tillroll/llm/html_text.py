@@ -9,7 +9,7 @@ to nothing; all other lines between those two points are the main text.
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,31 +21,48 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody tfoot thead "
              "tr ul".split())
-#: Elements and words in class, id or role that mark what is not part of an article.
-ASIDE_ELEMENTS = set("aside button dialog footer form head iframe menu nav noscript object script select style svg "
-                     "template textarea title".split())
-ASIDE_WORDS = set("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-                  "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login menu modal "
-                  "nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related "
-                  "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-HEADER_WORDS = {"header", "masthead", "topbar"}
+#: Elements whose text is never shown as part of a page's prose.
+SILENT_ELEMENTS = set("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements, and whole names in class, id or role, that mark what is not part of an article.
+ASIDE_ELEMENTS = set("aside dialog footer form menu nav".split())
+ASIDE_NAMES = set("ad ads ad-banner ad-container ad-slot advert advertisement advertising adsbygoogle alert banner "
+                  "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-consent "
+                  "cookie-notice copyright dialog footer gdpr login main-menu main-navigation menu modal nav navbar "
+                  "navigation newsletter newsletter-signup notice notices page-footer pagination popup promo promoted "
+                  "promotion related related-articles related-posts search search-form share share-buttons sharing "
+                  "sidebar signup site-footer site-navigation social social-links social-share sponsor sponsored "
+                  "subscribe toolbar widget widget-area".split())
+COMMENT_NAMES = set("comment comments comment-list comments-area comments-section disqus disqus_thread replies".split())
+HEADER_NAMES = {"header", "masthead", "page-header", "site-header", "topbar"}
 ARTICLE_ELEMENTS = {"article", "main"}
 #: Start tags that end an open element of these kinds.
-_IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
+_IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"},
+                "body": {"head"}}
 
 #: Lines in a window, and the characters in one that are a surge of text, however long other paragraphs are.
 WINDOW, SURGE = 3, 80
-_WORD = re.compile("[a-z]+")
+
+
+@dataclass
+class _Part:
+    """The page (the first part) or an element that looks like an aside, with what lies in it."""
+
+    within: int = 0
+    #: "silent", "comments", "menu" (or another element that is never a wrapper) or "named".
+    kind: str = "named"
+    size: int = 0
+    holds: set[str] = field(default_factory=set)
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page as (text, whether outside any aside, whether in an article)."""
+    """Collects the lines of a page as (text, innermost part, whether in an article)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
+        self.lines: list[tuple[str, int, bool]] = []
+        self.parts = [_Part()]
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = [("", True, False)]
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -74,16 +91,21 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, outside, article = self.open[-1]
-        said = {word for name, value in attrs if name in ("class", "id", "role") and value
-                for word in _WORD.findall(value.lower())}
-        article = article or tag in ARTICLE_ELEMENTS
-        aside = tag in ASIDE_ELEMENTS or tag not in ("html", "body", *ARTICLE_ELEMENTS) and (
-            said & ASIDE_WORDS or not article and (tag == "header" or said & HEADER_WORDS)
-            or any(name == "hidden" for name, _ in attrs))
-        if aside and outside and tag not in BLOCKS:
-            self._end_line()
-        self.open.append((tag, outside and not aside, article))
+        _, part, article = self.open[-1]
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
+        if tag in ARTICLE_ELEMENTS:
+            article = True
+            self.parts[part].holds.add(tag)
+        elif tag in SILENT_ELEMENTS or tag not in ("html", "body") and (
+                tag in ASIDE_ELEMENTS or names & (ASIDE_NAMES | COMMENT_NAMES)
+                or not article and (tag == "header" or names & HEADER_NAMES) or any(key == "hidden" for key, _ in attrs)):
+            if tag not in BLOCKS:
+                self._end_line()
+            kind = ("silent" if tag in SILENT_ELEMENTS else "comments" if names & COMMENT_NAMES
+                    else "menu" if tag in ("aside", "footer", "menu", "nav") else "named")
+            self.parts.append(_Part(part, kind))
+            part = len(self.parts) - 1
+        self.open.append((tag, part, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -93,11 +115,36 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
+    def _asides(self) -> list[bool]:
+        """Whether each part is an aside: not if it holds the page's article or most of its text.
+
+        Comments and menus are often longer than the article, so their size shows nothing.
+        """
+        parts = self.parts
+        for text, part, _ in self.lines:
+            parts[part].size += len(text)
+        outside, marked = parts[0].size, bool(parts[0].holds)
+        for part in reversed(parts[1:]):
+            if part.kind != "silent":
+                parts[part.within].holds |= part.holds
+                parts[part.within].size += part.size if part.kind != "comments" else 0
+        asides = [False]
+        for part in parts[1:]:
+            if part.kind == "named":
+                wraps = 2 * part.size > parts[0].size or "article" in part.holds and part.size > outside
+            else:
+                wraps = "article" in part.holds and not outside
+            wraps = "main" in part.holds or wraps and not marked
+            asides.append(asides[part.within] or part.kind == "silent" or not wraps)
+        return asides
+
     def of(self, html: str) -> list[tuple[str, bool, bool]]:
+        """The lines of a page as (text, whether outside any aside, whether in an article)."""
         self.feed(html)
         self.close()
         self._end_line()
-        return self.lines
+        asides = self._asides()
+        return [(text, not asides[part], article) for text, part, article in self.lines]
 
 
 def main_span(lengths: list[int], surge: int) -> range:
