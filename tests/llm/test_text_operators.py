@@ -97,6 +97,14 @@ def test_page_text_survives_its_wrapper(wrapper):
         assert html_text.main_text(page) == "\n\n".join(story)
 
 
+def test_page_text_finds_a_story_beside_a_marked_teaser():
+    story, menu = ["The story " * 20 + "goes on."] * 4, "<nav><p>a<p>b<p>c<p>d</nav>"
+    page = f"<div>{paragraphs(*story)}</div>{menu}<article>{paragraphs('Read this too')}</article>"
+    assert html_text.main_text(page) == "\n\n".join(story)
+    page = f"<p>Skip to the text</p><article>{paragraphs(*story)}</article><p>Top of page</p>"
+    assert html_text.main_text(page) == "\n\n".join(story)
+
+
 def components(texts, width, percent):
     sets = {}
     for n, text in enumerate(texts):

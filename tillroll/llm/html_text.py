@@ -4,7 +4,8 @@ Markup is stripped into lines, one per block element. Text in elements that
 never hold the article (menus, site headers, footers, sidebars, forms, adverts,
 notices, reader comments) counts as length 0. Over the remaining lengths,
 sums of a sliding window show where text first surges and where it last dives
-to nothing; all other lines between those two points are the main text.
+to nothing; all other lines between those two points are the main text. Marks
+of an article narrow these ends where text is fullest inside them.
 """
 
 from __future__ import annotations
@@ -147,13 +148,18 @@ class _Lines(HTMLParser):
         return [(text, not asides[part], article) for text, part, article in self.lines]
 
 
+def window_sums(lengths: list[int]) -> list[int]:
+    """Characters in the window around each line."""
+    return [sum(lengths[max(at - WINDOW // 2, 0):at + WINDOW // 2 + 1]) for at in range(len(lengths))]
+
+
 def main_span(lengths: list[int], surge: int) -> range:
     """Lines from the start of the first stretch with a surge to the end of the last one.
 
     A stretch ends where a window holds nothing. If no window holds ``surge``
     characters, the fullest ones are the surges.
     """
-    windows = [sum(lengths[max(at - WINDOW // 2, 0):at + WINDOW // 2 + 1]) for at in range(len(lengths))]
+    windows = window_sums(lengths)
     least = min(surge, max(windows, default=0))
     if not least:
         return range(0)
@@ -170,13 +176,17 @@ def main_span(lengths: list[int], surge: int) -> range:
 def main_text(html: str) -> str:
     """The article of one page: blocks in page order, joined by blank lines; '' if there is none.
 
-    Where the page marks its article, any text there counts as a surge, however
-    short. Between the article's first and last line only asides are left out.
+    Marked articles give the ends only if they hold the fullest window and at
+    least half of the text; else they are teasers or quotes beside the article,
+    and all text counts. Between the ends only asides are left out.
     """
     lines = _Lines().of(html)
-    marked = any(outside and article for _, outside, article in lines)
-    lengths = [len(text) if outside and (article or not marked) else 0 for text, outside, article in lines]
-    kept = main_span(lengths, 1 if marked else SURGE)
+    marked = [len(text) if outside and article else 0 for text, outside, article in lines]
+    others = [len(text) if outside and not article else 0 for text, outside, article in lines]
+    if sum(marked) >= sum(others) and max(window_sums(marked), default=0) >= max(window_sums(others), default=0):
+        kept = main_span(marked, 1)
+    else:
+        kept = main_span([a + b for a, b in zip(marked, others)], SURGE)
     return "\n\n".join(lines[at][0] for at in kept if lines[at][1])
 
 
