@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from tillroll import jobs
 from tillroll.operators import quality
 from tillroll.plans import feed
 
@@ -93,6 +95,32 @@ def test_upsert_merge_latest_version_and_rerun(spark, made_up):
     assert rows_of(feed.upsert_merge(feed.drop_versions(loaded), target).collect()) == before
 
 
+def test_merge_takes_rows_that_appear_later_with_an_older_stamp(spark, made_up):
+    lines, files = made_up
+    root = tempfile.mkdtemp(prefix="landed-")
+    lines.write.parquet(f"{root}/sales_feed_lines.parquet")
+    files.write.parquet(f"{root}/feed_files.parquet")
+    # Made-up landed rows: the second write is the older one.
+    for month, day in ((11, 20), (10, 5)):
+        row = (2024, month, "Birch", "B1", "Tea", "FOOD", 9.0, 0.0, 9.0, dt.datetime(2024, 12, day), "h.csv")
+        spark.createDataFrame(
+            [row],
+            "year int, month int, supplier string, item_code string, item_description string, item_type string, "
+            "retail_sales double, retail_transfers double, warehouse_sales double, loaded_at timestamp, source_file string",
+        ).write.mode("append").parquet(f"{root}/sales_history.parquet")
+        merged = {(r["YEAR"], r["MONTH"]) for r in jobs.sales_upsert_merge(spark, root).collect()}
+        assert (2024, month) in merged
+    assert merged == {(2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2)}
+
+
+def test_merge_after_a_first_write_that_left_no_files(spark, made_up):
+    lines, files = made_up
+    target = tempfile.mkdtemp(prefix="merge-")
+    os.makedirs(f"{target}/table/.spark-staging-stopped")
+    loaded = feed.incremental_load(lines, files, tempfile.mkdtemp(prefix="load-"))
+    assert feed.upsert_merge(feed.drop_versions(loaded), target).count() == 3
+
+
 def test_corrections_audit(spark, made_up):
     lines, files = made_up
     # A made-up landed row restated by a.csv.

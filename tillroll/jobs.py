@@ -449,10 +449,13 @@ def feed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The landed history merged with loaded drop rows, latest version per sales key."""
+    """The landed history merged with loaded drop rows, latest version per sales key.
+
+    Every run merges the whole history: rows may appear later than their
+    ``loaded_at`` says, and a run that stopped may have left months out.
+    """
     target = workspace.state_folder(spark, "sales_upsert_merge", root)
-    landed = feed.not_yet_merged(tables.sales_history(spark, root), target)
-    feed.upsert_merge(feed.history_versions(landed), target)
+    feed.upsert_merge(feed.history_versions(tables.sales_history(spark, root)), target)
     return feed.upsert_merge(feed.drop_versions(_loaded(spark, root)), target)
 
 

@@ -229,20 +229,6 @@ def latest_versions(versions: DataFrame, clustered: bool = False) -> DataFrame:
     return latest
 
 
-def not_yet_merged(history: DataFrame, target: str) -> DataFrame:
-    """History rows that the merged table at ``target`` may still lack.
-
-    Rows land in the order of ``loaded_at``, so only those from the latest merged
-    landing time on are new; merging one again changes nothing.
-    """
-    path = f"{target}/table"
-    if not _exists(history.sparkSession, path):
-        return history
-    merged = history.sparkSession.read.parquet(path).filter(c("_KIND") == _HISTORY)
-    latest = merged.agg(F.max("VERSION_AT")).first()[0]
-    return history if latest is None else history.filter(c("loaded_at") >= F.lit(latest))
-
-
 MERGED_COLUMNS = MERGE_KEY + (
     S.ITEM_DESCRIPTION, S.ITEM_TYPE, *S.MEASURE_COLUMNS, "VERSION_AT", "ORIGIN",
 )
@@ -260,7 +246,8 @@ def upsert_merge(incoming: DataFrame, target: str) -> DataFrame:
     months = incoming.select(S.YEAR, S.MONTH).distinct()
     path = f"{target}/table"
     if _exists(spark, path):
-        current = spark.read.parquet(path).join(months, [S.YEAR, S.MONTH], "left_semi")
+        # A first write that stopped early may have left a folder without files, so the schema is given.
+        current = spark.read.schema(incoming.schema).parquet(path).join(months, [S.YEAR, S.MONTH], "left_semi")
         # The merge reads the table it overwrites, so its result is checkpointed first.
         merged = latest_versions(current.unionByName(incoming), clustered=True).checkpoint()
     else:
