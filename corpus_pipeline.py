@@ -15,8 +15,14 @@ from tillroll.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` set to it; texts without a letter go."""
-    found = language.predict(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNKNOWN)
+    """Documents with ``lang`` set to the language of their text; texts without a letter go.
+
+    Where no labelled document teaches a language, ``lang`` stays as it is.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(language.has_letter(F.col("text")))
+    found = language.predict(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

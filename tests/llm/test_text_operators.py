@@ -9,6 +9,7 @@ import re
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tillroll.llm import bpe, html_text, language, licences, minhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, lang_pred string, token_ids string, label int"
@@ -64,6 +65,13 @@ def test_languages_of_odd_rows(spark):
     assert {row.lang_pred for row in language.language_report(documents(spark, ODD)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    docs = documents(spark, ODD)
+    kept = corpus_pipeline.identified_language(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == [3, 4, 5, 6, 7, 8, 9]
+    assert {row.lang for row in kept} == {None}
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<nav>menu</nav><footer>f</footer>", ""),
     ("<nav><li>menu</nav><article><h1>T &amp; t</h1><p>one\n two<p><b>b<br>c</p><div class='ad'>buy</div><p>.</article><footer>f", "T & t\n\none two\n\nb c\n\n."),

@@ -99,6 +99,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from at most ``per_language`` labelled documents of each language outside the held-out third.
 
@@ -146,7 +151,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
              pa.array(np.concatenate(unclear) if unclear else [], pa.bool_())],
             names=["lang_pred", "lang_score", "lang_ambiguous"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(F.col("text"))
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_ambiguous": F.lit(True)})
     found = docs.withColumn("_found", identify(F.coalesce("text", F.lit(""))))
