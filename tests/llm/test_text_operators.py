@@ -50,6 +50,19 @@ def test_licence_places_equal_a_word_by_word_search(spark):
     assert (labels[12], labels[13], labels[14]) == ("cc-by-nc", "mit", "")
 
 
+def test_licence_notices_and_their_spans(spark):
+    full = dict(licences.standard_notices()[len(licences.NOTICES):])
+    notices = {
+        "cc-by": "Licensed under CC BY 4.0", "cc-by-nc": "Licensed under CC BY-NC 4.0", "cc-by-nc-sa": "Licensed under CC BY-NC-SA 4.0",
+        "isc": full["isc"], "unlicense": full["unlicense"], "cc0": full["cc0"], "mit": full["mit"], "bsd": full["bsd"],
+    }
+    docs = documents(spark, [f"Some words first. {text} And some after." for text in notices.values()])
+    assert [row.labels for row in licences.licence_report(docs).orderBy("doc_id").collect()] == list(notices)
+    twice = documents(spark, ["one two Licensed under CC BY 4.0 three. Licensed under CC BY 4.0"])
+    spans = [(c.first, c.last, c.share) for c in licences.scan_documents(twice).first().covered if c.label == "cc-by" and c.share == 1]
+    assert spans == [(2, 7, 1.0), (9, 14, 1.0)]
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.language_report(docs).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id").filter("lang IS NOT NULL").collect()

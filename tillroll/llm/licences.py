@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +47,41 @@ NOTICES = [
             "that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+            "this work"),
+    ("cc0", "This work is dedicated to the public domain under CC0 1.0 Universal"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
 ]
 
+#: Full texts beside this module, by file name, and where the conditions start in those often quoted from there on.
+FULL_TEXTS = {"apache": "apache", "bsd": "bsd", "cc0": "cc0", "gpl-2": "gpl", "gpl-3": "gpl", "isc": "isc", "lgpl-2": "lgpl",
+              "lgpl-3": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense"}
+_CONDITIONS = {"bsd": "Redistributions of source code", "mit": "The above copyright notice"}
+
 #: Shortest run of template words worth chaining, and the share of a template that names its licence.
 MIN_RUN, MIN_COVER = 4, 0.7
 
 
+@cache
+def standard_notices() -> list[tuple[str, str]]:
+    """``NOTICES``, the full licence texts, and the conditions with the disclaimer of the short ones."""
+    notices = list(NOTICES)
+    for name, label in FULL_TEXTS.items():
+        text = files("tillroll.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8")
+        notices.append((label, text))
+        if name in _CONDITIONS:
+            notices.append((label, text[text.index(_CONDITIONS[name]):]))
+    return notices
+
+
 @dataclass
 class _State:
     length: int = 0
@@ -161,8 +190,8 @@ class Scanner:
         for start, end in zip(edges[::2], edges[1::2]):
             yield int(start), codes[start:end + 1].tolist()
 
-    def scan(self, words: np.ndarray) -> tuple[list[tuple[int, int, int]], dict[int, float]]:
-        """Phrase places (phrase, first word, length) and the covered share of each notice met."""
+    def scan(self, words: np.ndarray) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int, float]]]:
+        """Phrase places (phrase, first word, length) and spans (notice, first and last word, covered share)."""
         places: list[tuple[int, int, int]] = []
         matches: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for start, codes in self.runs(words) if len(words) > 1 else ():
@@ -175,34 +204,46 @@ class Scanner:
                     for notice, end in self.automaton.states[state].ends.items():
                         if notice >= self.n_phrases:
                             matches[notice].append((start + at + 1, end, length))
-        return places, {notice: self._cover(notice, found) for notice, found in matches.items()}
+        return places, [(notice, *span) for notice, found in matches.items() for span in self._spans(notice, found)]
+
+    def _spans(self, notice: int, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
+        """First word, last word and covered share of chains of runs in the notice's order, near each other in the text.
 
-    def _cover(self, notice: int, matches: list[tuple[int, int, int]]) -> float:
-        """Best share of a notice covered by one chain of runs in its own order, near each other in the text."""
-        size, best, chain, last_end, last_at = self.lengths[notice], 0, 0, 0, 0
+        A run that steps back in the notice starts a new chain only if it is longer
+        than what the chain covers: shorter ones are phrases that the notice repeats.
+        """
+        size, chains = self.lengths[notice], []
+        chain, last_end, last_at = 0, 0, 0
         for at, end, length in matches:
-            if end <= last_end or at - length - last_at > size:
+            near = at - length - last_at <= size
+            if chain and near and end <= last_end and length < chain and chain < MIN_COVER * size:
+                continue
+            if not chain or not near or end <= last_end:
                 chain, last_end = 0, 0
+                chains.append((at - length, at - 1, 0.0))
             chain += min(length, end - last_end)
             last_end, last_at = end, at
-            best = max(best, chain)
-        return best / size
+            chains[-1] = (chains[-1][0], at - 1, chain / size)
+        return [c for c in chains if c[2] >= MIN_COVER] or [max(chains, key=lambda c: c[2])]
 
 
 def scan_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-                   notices: list[tuple[str, str]] = NOTICES, text: str = "text") -> DataFrame:
+                   notices: list[tuple[str, str]] | None = None, text: str = "text") -> DataFrame:
     """Licences named or quoted in each document, one row per row of ``docs``.
 
     Returns doc_id, n_words, places (label, first word and length of every
-    phrase), and covered (label and covered share of every notice met). Words
+    phrase), and covered (label, first and last word and covered share of every
+    span of a notice; of a notice never covered to ``MIN_COVER``, the best one).
+    ``notices`` are the ``standard_notices`` unless given. Words
     are runs of letters, digits and non-ASCII characters, A-Z in lower case. A
     NULL or empty text has no words and empty lists.
     """
     schema = ("doc_id long, n_words long, places array<struct<label string, first long, words int>>, "
-              "covered array<struct<label string, share double>>")
+              "covered array<struct<label string, first long, last long, share double>>")
     kinds = [pa.int64(), pa.int64(),
              pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("words", pa.int32())])),
-             pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64())]))]
+             pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("share", pa.float64())]))]
+    notices = standard_notices() if notices is None else notices
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(phrases, notices)
@@ -210,10 +251,10 @@ def scan_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES,
             sizes, places, covered = [], [], []
             for data in text_bytes(batch["text"]):
                 words = word_hashes(data, LETTERED)
-                found, shares = scanner.scan(words)
+                found, spans = scanner.scan(words)
                 sizes.append(len(words))
                 places.append([{"label": scanner.labels[p], "first": f, "words": n} for p, f, n in found])
-                covered.append([{"label": scanner.labels[n], "share": s} for n, s in shares.items()])
+                covered.append([{"label": scanner.labels[n], "first": f, "last": e, "share": s} for n, f, e, s in spans])
             columns = [batch["doc_id"], sizes, places, covered]
             yield pa.RecordBatch.from_arrays(
                 [column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
@@ -226,12 +267,16 @@ def licence_report(docs: DataFrame) -> DataFrame:
     """Per document: counts and places of licence phrases, and all licences found.
 
     ``base_labels`` come from phrases alone, ``labels`` add licences whose
-    notice is covered to at least ``MIN_COVER``. ``score`` is 1 where a phrase
+    notice is covered to at least ``MIN_COVER``, unless that span is a part of a
+    longer one of another licence (many share their disclaimer). ``score`` is 1 where a phrase
     stands, else the best covered share (0 without any).
     """
     found = scan_documents(docs)
     base = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
-    noticed = F.transform(F.filter("covered", lambda c: c["share"] >= MIN_COVER), lambda c: c["label"])
+    spans = F.filter("covered", lambda c: c["share"] >= MIN_COVER)
+    noticed = F.transform(F.filter(spans, lambda c: ~F.exists(spans, lambda o: (
+        (o["label"] != c["label"]) & (o["first"] <= c["first"]) & (o["last"] >= c["last"])
+        & (o["last"] - o["first"] > c["last"] - c["first"])))), lambda c: c["label"])
     firsts = F.transform("places", lambda p: p["first"])
     share = F.coalesce(F.array_max(F.transform("covered", lambda c: c["share"])), F.lit(0.0))
     return found.select(
