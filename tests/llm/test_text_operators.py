@@ -8,6 +8,7 @@ import re
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillroll.llm import bpe, html_text, language, licences, minhash
@@ -69,6 +70,16 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert sum(row.lang == row.lang_pred for row in found) >= 0.97 * len(found) > 0
 
 
+def test_repeated_ids_are_learned_from_once(spark, monkeypatch):
+    learned = []
+    fit = language.LanguageModel.fit
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda profiles, labels: learned.extend(labels) or fit(profiles, labels))
+    rows = [(n % 4, f"text number {n}", ("de", "en")[n % 2]) for n in range(80)]
+    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=5)
+    taught = spark.range(4).filter(~language.held_out(F.col("id"))).count()
+    assert len(learned) == taught > 0
+
+
 def test_languages_of_odd_rows(spark):
     texts = ODD + ["der die das und", "the and of that"] * 20
     found = language.language_report(documents(spark, texts, [None] * 10 + ["de", "en"] * 20)).collect()

@@ -109,13 +109,15 @@ def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
 
     The sample is fixed by a hash of the ids, so it is the same in every run;
     it bounds what the Spark driver receives (one n-gram profile per document).
+    Of rows that repeat both doc_id and lang, one text is learned from.
     """
-    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id"))).select(
-        "doc_id", "lang", random_place("doc_id", seed=23).alias("place"))
+    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")))
+    known = known.select("doc_id", "lang").distinct().withColumn("place", random_place("doc_id", seed=23))
     # One language may hold most documents: cells spread its rows over many tasks.
     ranked = running_sum(known, "lang", random_cell("place"), ["place", "doc_id"], F.lit(1), "rank")
     sample = ranked.filter(F.col("rank") < per_language).select("doc_id", F.col("lang").alias("label"))
-    texts = docs.filter(F.col("text").rlike(r"\p{L}")).select("doc_id", "text").join(sample, "doc_id")
+    lettered = docs.filter(has_letter(F.col("text"))).select("doc_id", F.col("lang").alias("label"), "text")
+    texts = lettered.join(sample, ["doc_id", "label"])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +125,8 @@ def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["label"], pa.array(profiles, pa.binary())],
                                              names=["doc_id", "label", "profile"])
 
-    rows = texts.mapInArrow(profile, "doc_id long, label string, profile binary").collect()
+    profiled = texts.mapInArrow(profile, "doc_id long, label string, profile binary")
+    rows = profiled.groupBy("doc_id", "label").agg(F.min("profile").alias("profile")).collect()
     rows.sort(key=lambda row: (row.doc_id, row.label, bytes(row.profile)))
     profiles = np.array([np.frombuffer(row.profile, np.float32) for row in rows], np.float32).reshape(-1, _WIDTH)
     return LanguageModel.fit(profiles, [row.label for row in rows])
