@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, html_text, language, licences, minhash, mixing, nearest, sharding, vectors
+from tillroll.llm import bpe, html_text, language, licences, minhash, mixing, nearest, perplexity, sharding, vectors
 from tillroll.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_pages(read_table(spark, root, "pages"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics of every document and whether its language's rules keep it."""
+    return perplexity.quality_report(read_table(spark, root, "documents"))

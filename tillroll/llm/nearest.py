@@ -52,7 +52,7 @@ class Tree:
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
 
-def _products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+def inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Exact inner products of whole numbers; beyond double precision by Python integers, cut to 64 bits."""
     largest = np.abs(queries).max(initial=0) * np.abs(points).max(initial=0) * max(points.shape[1], 1)
     if largest < 2**53:
@@ -80,7 +80,7 @@ def search(tree: Tree, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, ba
         leaf = order[active, visit]
         for at in np.unique(leaf):
             asking, members = active[leaf == at], tree.leaves[at]
-            scores = _products(queries[asking], tree.points[members])
+            scores = inner_products(queries[asking], tree.points[members])
             scores[own[asking][:, None] == ids[members][None, :]] = _NONE
             all_scores = np.hstack([best[asking], scores])
             all_ids = np.hstack([best_ids[asking], np.broadcast_to(ids[members], scores.shape)])

@@ -13,16 +13,19 @@ _POWERS = np.cumprod(np.r_[np.uint64(1), np.full((1 << 12) - 1, _STEP)], dtype=n
 _PIECE = 1 << 20
 
 
-def byte_codes(separators: bytes) -> np.ndarray:
-    """A random code per byte value: 0 for separators, equal for ``A-Z`` and ``a-z``."""
+def byte_codes(separators: bytes, fold: bool = True) -> np.ndarray:
+    """A random code per byte value: 0 for separators, equal for ``A-Z`` and ``a-z`` unless ``fold`` is false."""
     codes = np.random.default_rng(1729).integers(1, 1 << 63, 256, dtype=np.uint64)
-    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    if fold:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     codes[list(separators)] = 0
     return codes
 
 
 #: Words are runs of anything but ASCII white space.
 SPACED = byte_codes(b"\t\n\v\f\r ")
+#: The same words, told apart by case.
+CASED = byte_codes(b"\t\n\v\f\r ", fold=False)
 #: Words are runs of ASCII letters, digits and everything beyond ASCII.
 LETTERED = byte_codes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -56,16 +59,18 @@ def _hashes(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return sums ^ (sums >> np.uint64(31))
 
 
-def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one run."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    runs = np.zeros(len(words) - width + 1, np.uint64)
+def word_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words, in order."""
+    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for place in range(width):
         runs = (runs ^ words[place:len(runs) + place]) * _STEP
         runs ^= runs >> np.uint64(32)
-    return np.unique(runs)
+    return runs
+
+
+def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one run."""
+    return np.unique(word_runs(words, min(width, len(words)))) if len(words) else words
 
 
 def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
