@@ -132,13 +132,10 @@ def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     return LanguageModel.fit(profiles, [row.label for row in rows])
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_ambiguous`` from the text alone.
+def identifier(model: LanguageModel):
+    """A function of a text column: struct of language, score (0 to 1) and ambiguous. The model must know a language."""
 
-    A NULL text, or one without a letter, is ``und`` with score 0, as is every
-    text if the model knows no language. Whole texts are read.
-    """
-    @F.arrow_udf("struct<lang_pred string, lang_score double, lang_ambiguous boolean>")
+    @F.arrow_udf("struct<language string, score double, ambiguous boolean>")
     def identify(texts: pa.Array) -> pa.Array:
         best, scores, unclear = [], [], []
         for start in range(0, len(texts), 512):
@@ -152,16 +149,26 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(
             [pa.array(best, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64()),
              pa.array(np.concatenate(unclear) if unclear else [], pa.bool_())],
-            names=["lang_pred", "lang_score", "lang_ambiguous"])
+            names=["language", "score", "ambiguous"])
 
-    lettered = has_letter(F.col("text"))
+    return identify
+
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_ambiguous`` from the text alone.
+
+    Columns of these names are replaced. A NULL text, or one without a letter, is
+    ``und`` with score 0, as is every text if the model knows no language. Whole
+    texts are read.
+    """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_ambiguous": F.lit(True)})
-    found = docs.withColumn("_found", identify(F.coalesce("text", F.lit(""))))
+    lettered = has_letter(F.col("text"))
+    found = docs.withColumn("_found", identifier(model)(F.coalesce("text", F.lit(""))))
     return found.withColumns({
-        "lang_pred": F.when(lettered, F.col("_found.lang_pred")).otherwise(UNKNOWN),
-        "lang_score": F.when(lettered, F.col("_found.lang_score")).otherwise(0.0),
-        "lang_ambiguous": F.when(lettered, F.col("_found.lang_ambiguous")).otherwise(True),
+        "lang_pred": F.when(lettered, F.col("_found.language")).otherwise(UNKNOWN),
+        "lang_score": F.when(lettered, F.col("_found.score")).otherwise(0.0),
+        "lang_ambiguous": F.when(lettered, F.col("_found.ambiguous")).otherwise(True),
     }).drop("_found")
 
 

@@ -4,9 +4,8 @@ Slot s of the schedule draws the fraction of s times the golden ratio; the
 interval of the cumulative target shares it falls into names the slot's source.
 Such points fill all intervals evenly, so every stretch of the mixture has
 nearly the target shares. The n-th slot of a source takes the n-th block of
-equally many words of that source, whose documents lie in shuffled order, over
-and over as often as its target asks for. The last block of a source ends
-exactly at its target.
+equally many words of that source, whose documents lie in shuffled order and
+repeat as long as slots ask for more, up to three times.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from tillroll.operators.ordering import prefix_sums
 from tillroll.plans.workspace import checkpoint_root
 
 GOLDEN = 0.6180339887498949
-BLOCK_WORDS, SLOT_CELL, MOST_REPEATS = 1024, 1 << 16, 3
+SLOT_CELL, MOST_REPEATS = 1 << 16, 3
+#: Words of a block at most; smaller inputs have shorter blocks, so that they too fill about LEAST_SLOTS slots.
+BLOCK_WORDS, LEAST_SLOTS = 1024, 1 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -53,31 +54,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                          ((F.col("through") - F.col("target")) / whole).alias("low"), (F.col("through") / whole).alias("high"))
 
 
-def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The order in which blocks are taken: slot, number (of the source) and block (0, 1, ... per source).
+def schedule(targets: DataFrame, slots: int) -> DataFrame:
+    """Which source each slot draws from, and the how-manieth of that source it is: slot, number and block (from 0).
 
-    Slots meet the sources through a grid over the cumulative shares. The points may
-    give a source a few blocks more or less than its target needs: surplus slots
-    fall away, missing ones follow at the end.
+    Slots meet the sources through a grid over the cumulative shares.
     """
-    spark = targets.sparkSession
-    words, sources = targets.agg(F.sum(F.round("target")), F.count("*")).first()
-    slots, grid = int(-(-(words or 0) // block_words)), 4 * max(sources, 1)
-    needed = F.ceil(F.round("target") / block_words).cast("long").alias("needed")
+    grid = 4 * max(targets.count(), 1)
     ends = F.sequence(F.floor(F.col("low") * grid), F.least(F.floor(F.col("high") * grid), F.lit(grid - 1)))
-    intervals = targets.filter("target > 0").select("number", "low", "high", needed, F.explode(ends).alias("square"))
-    points = spark.range(slots).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1).alias("point"))
+    intervals = targets.filter("target > 0").select("number", "low", "high", F.explode(ends).alias("square"))
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1).alias("point"))
     drawn = (
         points.withColumn("square", F.floor(F.col("point") * grid)).join(intervals, "square")
-        .filter("point >= low AND point < high").select("slot", "number", "needed")
+        .filter("point >= low AND point < high").select("slot", "number")
     )
-    ranked = running_sum(drawn, "number", F.floor(F.col("slot") / SLOT_CELL), ["slot"], F.lit(1), "block")
-    had = drawn.groupBy("number").agg(F.count("*").alias("had"))
-    short = targets.filter("target > 0").select("number", needed).join(had, "number", "left").withColumn(
-        "had", F.coalesce("had", F.lit(0))).filter("had < needed")
-    late = short.select((F.lit(slots) + F.monotonically_increasing_id()).alias("slot"), "number",
-                        F.explode(F.sequence("had", F.col("needed") - 1)).alias("block"))
-    return ranked.filter("block < needed").select("slot", "number", "block").union(late)
+    return running_sum(drawn, "number", F.floor(F.col("slot") / SLOT_CELL), ["slot"], F.lit(1), "block").select("slot", "number", "block")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -86,7 +76,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("fingerprint"))
 
 
-def mixture(sized: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mixture(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents placed in their sources, and the pieces of them that the mixture takes.
 
     ``sized`` comes from ``sized_documents`` and should be stored. Returns
@@ -98,20 +88,26 @@ def mixture(sized: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes).checkpoint()
-    known = sized.join(targets.select(F.col("source").alias("_source"), "number", "source_size", "target"),
-                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    words = targets.agg(F.sum("source_size")).first()[0] or 0
+    block_words = min(BLOCK_WORDS, words // LEAST_SLOTS + 1)
+    order = schedule(targets, -(-words // block_words)).checkpoint()
+    # What a source gives is what its slots ask for, but no document more than MOST_REPEATS times.
+    given = order.groupBy("number").agg(F.count("*").alias("slots"))
+    wanted = F.least(F.coalesce("slots", F.lit(0)) * block_words, MOST_REPEATS * F.col("source_size"))
+    sources = targets.join(given, "number", "left").select(
+        F.col("source").alias("_source"), "number", "source_size", "target", wanted.alias("wanted"))
+    known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     shuffled = known.withColumn("place", random_place("doc_id", "fingerprint", seed=11))
     placed = running_sum(shuffled, "number", random_cell("place"), ["place", "doc_id", "size"], F.col("size"), "start")
-    wanted = F.round("target").cast("long")
-    rounds = F.sequence(F.lit(0).cast("long"), F.floor((wanted - 1) / F.col("source_size")))
-    passes = placed.filter((F.col("size") > 0) & (wanted > 0)).select(
-        "number", "start", "size", wanted.alias("wanted"), "source_size", F.explode(rounds).alias("round"))
+    rounds = F.sequence(F.lit(0).cast("long"), F.floor((F.col("wanted") - 1) / F.col("source_size")))
+    passes = placed.filter("size > 0 AND wanted > 0").select(
+        "number", "start", "size", "wanted", "source_size", F.explode(rounds).alias("round"))
     begin = F.col("round") * F.col("source_size") + F.col("start")
     laid = passes.select("number", "start", begin.alias("begin"), F.least(begin + F.col("size"), "wanted").alias("end"))
     blocks = F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))
     cut = laid.filter("end > begin").select("*", F.explode(blocks).alias("block"))
     first, last = F.greatest(F.col("begin"), F.col("block") * block_words), F.least(F.col("end"), (F.col("block") + 1) * block_words)
-    pieces = cut.join(schedule(targets, block_words), ["number", "block"]).select(
+    pieces = cut.join(order, ["number", "block"]).select(
         "slot", "number", "start", (first - F.col("begin")).alias("first_word"), (last - first).alias("n_words"))
     return placed, pieces
 
@@ -129,18 +125,22 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mixture takes them: whole rows, repeated or left out, with all their columns.
+    """``docs`` as the mixture takes them: whole rows in the order of their slots, repeated or left out.
 
-    A document is taken as often as its first word is. Rows equal in doc_id,
-    source and text count as often as each is taken. Documents without words go.
+    A document is taken as often as its first word is, each time at the slot of
+    that word. Rows equal in doc_id, source and text share their places.
+    Documents without words go. All columns stay as they are.
     """
     checkpoint_root(docs.sparkSession)
     placed, pieces = mixture(sized_documents(docs).checkpoint())
     keys = ["doc_id", "source", "fingerprint"]
-    copies = pieces.filter("first_word = 0").groupBy("number", "start").agg(F.count("*").alias("copies"))
-    taken = placed.filter("size > 0").join(copies, ["number", "start"]).groupBy(*keys).agg(F.max("copies").alias("_copies"))
-    taken = taken.select(*[F.col(key).alias(f"_{key}") for key in keys], "_copies")
-    same = (F.xxhash64("text") == F.col("_fingerprint")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (
-        F.col("source").eqNullSafe(F.col("_source")))
-    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*[repeated[name] for name in docs.columns])
+    slots = pieces.filter("first_word = 0").groupBy("number", "start").agg(F.collect_list("slot").alias("slots"))
+    # Of rows that are equal throughout, every one takes the places of the one that is taken most often.
+    longest = F.max(F.struct(F.size("slots"), F.sort_array("slots").alias("slots")))
+    taken = placed.filter("size > 0").join(slots, ["number", "start"]).groupBy(*keys).agg(longest.alias("_taken"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("mark"))  # a caller's names can't clash
+    same = (F.col("mark") == F.col("fingerprint")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (
+        F.col("row.source").eqNullSafe(F.col("source")))
+    drawn = rows.join(taken, same).select("row", F.explode("_taken.slots").alias("slot"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return drawn.repartitionByRange(parts, "slot").sortWithinPartitions("slot").select("row.*")
