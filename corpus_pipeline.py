@@ -20,10 +20,10 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Where no labelled document teaches a language, ``lang`` stays as it is.
     """
     model = language.train(docs)
+    lettered = docs.filter(language.has_letter(F.col("text")))
     if not model.languages:
-        return docs.filter(language.has_letter(F.col("text")))
-    found = language.predict(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+        return lettered
+    return lettered.withColumn("lang", language.identifier(model)("text")["language"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as the source mixture takes them: some repeated, some left out."""
+    """Documents in the order in which the source mixture takes them: some repeated, some left out."""
     return mixing.mix_documents(docs)
 
 
