@@ -82,8 +82,8 @@ def test_upsert_merge_latest_version_and_rerun(spark, made_up):
     )
     target = tempfile.mkdtemp(prefix="merge-")
     loaded = feed.incremental_load(lines, files, tempfile.mkdtemp(prefix="load-"))
-    feed.upsert_merge(feed.history_versions(history), target)
-    merged = feed.upsert_merge(feed.drop_versions(loaded), target)
+    feed.upsert_merge(feed.history_versions(history), target, "history")
+    merged = feed.upsert_merge(feed.drop_versions(loaded), target, "drops")
     got = {(r["YEAR"], r["MONTH"], r["SUPPLIER"], r["ITEM_CODE"]): (r["RETAIL_SALES"], r["ORIGIN"]) for r in merged.collect()}
     assert got == {
         (2025, 1, "ACME", "A1"): (10.0, "a.csv"),
@@ -92,7 +92,7 @@ def test_upsert_merge_latest_version_and_rerun(spark, made_up):
         (2025, 2, "ACME", "A1"): (7.0, "c.csv"),
     }
     before = rows_of(merged.collect())
-    assert rows_of(feed.upsert_merge(feed.drop_versions(loaded), target).collect()) == before
+    assert rows_of(feed.upsert_merge(feed.drop_versions(loaded), target, "drops").collect()) == before
 
 
 def test_merge_takes_rows_that_appear_later_with_an_older_stamp(spark, made_up):
@@ -118,7 +118,7 @@ def test_merge_after_a_first_write_that_left_no_files(spark, made_up):
     target = tempfile.mkdtemp(prefix="merge-")
     os.makedirs(f"{target}/table/.spark-staging-stopped")
     loaded = feed.incremental_load(lines, files, tempfile.mkdtemp(prefix="load-"))
-    assert feed.upsert_merge(feed.drop_versions(loaded), target).count() == 3
+    assert feed.upsert_merge(feed.drop_versions(loaded), target, "drops").count() == 3
 
 
 def test_corrections_audit(spark, made_up):

@@ -91,6 +91,15 @@ JOBS = {
     "late_arrival_by_supplier": jobs.late_arrival_by_supplier,
     "feed_incremental_load": jobs.feed_incremental_load,
     "sales_upsert_merge": jobs.sales_upsert_merge,
+    "month_close_run": jobs.month_close_run,
+    "conformed_sales_mart": jobs.conformed_sales_mart,
+    "stream_sales_changes": jobs.stream_sales_changes,
+    "item_master_history": jobs.item_master_history,
+    "item_demand_forecast": jobs.item_demand_forecast,
+    "sales_completeness_curve": jobs.sales_completeness_curve,
+    "extract_volume_check": jobs.extract_volume_check,
+    "sales_growth_bridge": jobs.sales_growth_bridge,
+    "item_cohort_survival": jobs.item_cohort_survival,
     "drop_corrections_audit": jobs.drop_corrections_audit,
     "stream_monthly_totals": jobs.stream_monthly_totals,
     "stream_supplier_running_totals": jobs.stream_supplier_running_totals,

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, approx, cleaning, models, profiling, quality, reports
-from tillroll.plans import feed, pipeline, workspace
+from tillroll.operators import analytics, approx, cleaning, demand, items, landing, models, profiling, quality, reports
+from tillroll.plans import close, feed, pipeline, workspace
+from tillroll.streaming import changes
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.core import table_stream
 from tillroll.sources import csv_files, drop_files, tables
@@ -435,6 +436,39 @@ def late_arrival_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_by_supplier(tables.sales_history(spark, root))
 
 
+def sales_completeness_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's final sales was known 30 to 365 days after the month ended."""
+    return landing.sales_completeness_curve(tables.sales_history(spark, root))
+
+
+def extract_volume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed extracts with far fewer or far more rows than the ones before them."""
+    return landing.extract_volume_check(tables.sales_history(spark, root))
+
+
+# Items over time.
+
+
+def item_master_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of every item's description, type and supplier."""
+    return items.item_master_history(tables.sales_history(spark, root))
+
+
+def sales_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's change in total sales by new, lost, growing and shrinking items."""
+    return items.sales_growth_bridge(cleaned_history(spark, root))
+
+
+def item_cohort_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Of the items launched in each year, how many still sell in each later year, and how much."""
+    return items.item_cohort_survival(cleaned_history(spark, root))
+
+
+def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Retail sales of every current item for the next three months, with a backtest."""
+    return demand.item_demand_forecast(history_current_view(spark, root))
+
+
 # Drop-file loading, merging and auditing.
 
 
@@ -451,12 +485,23 @@ def feed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 def sales_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """The landed history merged with loaded drop rows, latest version per sales key.
 
-    Every run merges the whole history: rows may appear later than their
-    ``loaded_at`` says, and a run that stopped may have left months out.
+    Only months whose landed or dropped rows changed since the last run are merged again.
     """
     target = workspace.state_folder(spark, "sales_upsert_merge", root)
-    feed.upsert_merge(feed.history_versions(tables.sales_history(spark, root)), target)
-    return feed.upsert_merge(feed.drop_versions(_loaded(spark, root)), target)
+    feed.upsert_merge(feed.history_versions(tables.sales_history(spark, root)), target, "history")
+    return feed.upsert_merge(feed.drop_versions(_loaded(spark, root)), target, "drops")
+
+
+def month_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the received drop files and publish monthly totals: which months are new, restated or unchanged."""
+    target = workspace.state_folder(spark, "month_close_run", root)
+    totals = close.month_changes(history_current_view(spark, root), sales_upsert_merge(spark, root))
+    return pipeline.write_table(totals, f"{target}/monthly_totals")
+
+
+def conformed_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The merged sales as a fact table with item, supplier and month dimensions, one spelling per item."""
+    return close.build_mart(sales_upsert_merge(spark, root), workspace.state_folder(spark, "conformed_sales_mart", root))
 
 
 def drop_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -485,6 +530,11 @@ def stream_daily_load_volume(spark: SparkSession, root: str) -> DataFrame:
     return streams.daily_load_volume(streams.stream_history(spark, root), work)
 
 
+def stream_sales_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts and updates of the current sales figures as landed rows stream in."""
+    return changes.sales_changes(streams.stream_history(spark, root), workspace.state_folder(spark, "stream_sales_changes", root))
+
+
 def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Drop files loaded exactly once as their arrival records stream in."""
     work = workspace.state_folder(spark, "stream_drop_file_ingest", root)

@@ -234,31 +234,52 @@ MERGED_COLUMNS = MERGE_KEY + (
 )
 
 
-def upsert_merge(incoming: DataFrame, target: str) -> DataFrame:
+_MERGED_SCHEMA = "YEAR int, MONTH int, n long, mark decimal(38,0)"
+
+
+def upsert_merge(incoming: DataFrame, target: str, source: str) -> DataFrame:
     """Merge versions into the table at ``target`` so each key keeps its latest version.
 
-    The table is partitioned by (YEAR, MONTH); only months present in
-    ``incoming`` are read, merged and rewritten (dynamic partition overwrite),
-    the rest of the table is untouched. Merging the same versions again
-    changes nothing.
+    The table is partitioned by (YEAR, MONTH). Under ``target/merged/source`` it
+    is recorded how many rows, and with which sum of hashes, ``incoming`` had for
+    each month when that was last merged. Months that still have the same rows
+    are skipped; all others are read, merged and rewritten, whatever the stamps
+    of their new rows. The record follows the write, so a run that stopped is
+    made good by the next one. Merging the same versions again changes nothing.
     """
     spark = incoming.sparkSession
-    months = incoming.select(S.YEAR, S.MONTH).distinct()
-    path = f"{target}/table"
-    if _exists(spark, path):
+    path, record = f"{target}/table", f"{target}/merged/{source}"
+    marks = incoming.groupBy(S.YEAR, S.MONTH).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias("mark"))
+    written = _exists(spark, path)
+    if written:
+        done = _read_or_empty(spark, record, _MERGED_SCHEMA)
+        marks = marks.join(done, [S.YEAR, S.MONTH, "n", "mark"], "left_anti")
+    new = marks.checkpoint()
+    if written and new.isEmpty():
+        return read_merged(spark, target)
+    months = new.select(S.YEAR, S.MONTH)
+    changed = incoming.join(months, [S.YEAR, S.MONTH], "left_semi")
+    if written:
         # A first write that stopped early may have left a folder without files, so the schema is given.
         current = spark.read.schema(incoming.schema).parquet(path).join(months, [S.YEAR, S.MONTH], "left_semi")
         # The merge reads the table it overwrites, so its result is checkpointed first.
-        merged = latest_versions(current.unionByName(incoming), clustered=True).checkpoint()
+        merged = latest_versions(current.unionByName(changed), clustered=True).checkpoint()
     else:
-        merged = latest_versions(incoming, clustered=True)
+        merged = latest_versions(changed, clustered=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(S.YEAR, S.MONTH)
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    new.write.mode("append").parquet(record)
+    return read_merged(spark, target)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged table, columns in their documented order."""
+    return spark.read.parquet(f"{target}/table").select(*MERGED_COLUMNS)
 
 
 def corrections_audit(current: DataFrame, loaded: DataFrame) -> DataFrame:
