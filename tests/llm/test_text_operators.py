@@ -129,6 +129,29 @@ def test_page_text_survives_its_wrapper(wrapper):
         assert html_text.main_text(page) == "\n\n".join(story)
 
 
+@pytest.mark.parametrize("beside", [
+    '<article class="comment">{}</article>', '<article class="ad">{}</article>', '<div class="comment-body">{}</div>',
+    '<div class="user-comments">{}</div>', '<div class="newsletter-box">{}</div>'])
+def test_page_text_leaves_out_comments_and_adverts_by_name(beside):
+    story, other = ["Headline", "A long first paragraph. " * 9, "A second one. " * 9], paragraphs("Not part of it. " * 5, "Nor this.")
+    expected = "\n\n".join(block.strip() for block in story)
+    inside = f"<article><h1>{story[0]}</h1>{paragraphs(*story[1:])}{beside.format(other)}</article>"
+    outside = f"<main><h1>{story[0]}</h1>{paragraphs(*story[1:])}</main>{beside.format(other)}"
+    within = f"<main><h1>{story[0]}</h1>{paragraphs(*story[1:])}{beside.format(other)}</main>"
+    assert [html_text.main_text(page) for page in (inside, outside, within)] == [expected] * 3
+    wrapped = f'<div class="post comments-open has-ads"><h1>{story[0]}</h1>{paragraphs(*story[1:])}</div>'
+    assert html_text.main_text(wrapped) == expected
+
+
+def test_page_text_without_marks_starts_at_its_headline_and_ends_before_the_copyright():
+    story = ["Headline", "A long first paragraph. " * 9, "Short.", "A last one. " * 9]
+    page = f"<div>My Site</div><h1>{story[0]}</h1>{paragraphs(*story[1:])}<div>© 2024 My Site</div>"
+    assert html_text.main_text(page) == "\n\n".join(block.strip() for block in story)
+    shared = "<ul class='share'>" + "<li>x</li>" * 5 + "</ul>"
+    page = f"<article><h1>{story[0]}</h1><nav>{shared}</nav>{paragraphs(*story[1:])}</article>"
+    assert html_text.main_text(page) == "\n\n".join(block.strip() for block in story)
+
+
 def test_page_text_finds_a_story_beside_a_marked_teaser():
     story, menu = ["The story " * 20 + "goes on."] * 4, "<nav><p>a<p>b<p>c<p>d</nav>"
     page = f"<div>{paragraphs(*story)}</div>{menu}<article>{paragraphs('Read this too')}</article>"

@@ -4,12 +4,13 @@ Markup is stripped into lines, one per block element. Text in elements that
 never hold the article (menus, site headers, footers, sidebars, forms, adverts,
 notices, reader comments) counts as length 0. Over the remaining lengths,
 sums of a sliding window show where text first surges and where it last dives
-to nothing; all other lines between those two points are the main text. Marks
-of an article narrow these ends where text is fullest inside them.
+to nothing; all other lines between those two points are the main text. Where
+text is fullest inside the marks of an article, only marked lines have a length.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,12 +35,19 @@ ASIDE_NAMES = set("ad ads ad-banner ad-container ad-slot advert advertisement ad
                   "sidebar signup site-footer site-navigation social social-links social-share sponsor sponsored "
                   "subscribe toolbar widget widget-area".split())
 COMMENT_NAMES = set("comment comments comment-list comments-area comments-section disqus disqus_thread replies".split())
+#: Parts of longer names that mark comments and adverts (user-comments, newsletter-box), unless the name tells
+#: of a page's state or layout (comments-open, has-ads), as wrappers' names do.
+COMMENT_PARTS = {"comment", "comments"}
+ADVERT_PARTS = set("ad ads advert adverts advertisement newsletter promo sponsored".split())
+STATE_PARTS = set("closed count disabled enabled free has no off on open template with without".split())
 HEADER_NAMES = {"header", "masthead", "page-header", "site-header", "topbar"}
 ARTICLE_ELEMENTS = {"article", "main"}
 #: Start tags that end an open element of these kinds.
 _IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"},
                 "body": {"head"}}
 
+#: How a line at the end of a page without marks gives itself away.
+_RIGHTS = re.compile(r"©|\(c\) |copyright\b|.{0,80}\ball rights reserved", re.IGNORECASE)
 #: Lines in a window, and the characters in one that are a surge of text, however long other paragraphs are.
 WINDOW, SURGE = 3, 80
 
@@ -55,6 +63,14 @@ class _Part:
     holds: set[str] = field(default_factory=set)
 
 
+def _tells(names: set[str], whole: set[str], parts: set[str]) -> bool:
+    """Whether one of an element's names is in ``whole`` or has a part in ``parts``."""
+    if names & whole:
+        return True
+    split = [set(re.split("[-_]+", name)) for name in names]
+    return any(own & parts and not own & STATE_PARTS for own in split)
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page as (text, innermost part, whether in an article)."""
 
@@ -63,6 +79,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, bool]] = []
         self.parts = [_Part()]
         self.text: list[str] = []
+        #: Place of the first main heading among the lines.
+        self.headline: int | None = None
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
 
     def _end_line(self) -> None:
@@ -94,15 +112,19 @@ class _Lines(HTMLParser):
             return
         _, part, article = self.open[-1]
         names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
-        if tag in ARTICLE_ELEMENTS:
+        comments = _tells(names, COMMENT_NAMES, COMMENT_PARTS)
+        named = comments or _tells(names, ASIDE_NAMES, ADVERT_PARTS)
+        if tag == "h1" and self.headline is None:
+            self.headline = len(self.lines)
+        if tag == "main" or tag == "article" and not named:
             article = True
             self.parts[part].holds.add(tag)
         elif tag in SILENT_ELEMENTS or tag not in ("html", "body") and (
-                tag in ASIDE_ELEMENTS or names & (ASIDE_NAMES | COMMENT_NAMES)
+                tag in ASIDE_ELEMENTS or named
                 or not article and (tag == "header" or names & HEADER_NAMES) or any(key == "hidden" for key, _ in attrs)):
             if tag not in BLOCKS:
                 self._end_line()
-            kind = ("silent" if tag in SILENT_ELEMENTS else "comments" if names & COMMENT_NAMES
+            kind = ("silent" if tag in SILENT_ELEMENTS else "comments" if comments
                     else "menu" if tag in ("aside", "footer", "menu", "nav") else "named")
             self.parts.append(_Part(part, kind))
             part = len(self.parts) - 1
@@ -178,16 +200,24 @@ def main_text(html: str) -> str:
 
     Marked articles give the ends only if they hold the fullest window and at
     least half of the text; else they are teasers or quotes beside the article,
-    and all text counts. Between the ends only asides are left out.
+    and all text counts. Between the ends only asides are left out. The text
+    starts no later than at its headline. Without marks it starts there if only
+    short lines come before, such as the site's name, and doesn't end with a
+    copyright line.
     """
-    lines = _Lines().of(html)
+    page = _Lines()
+    lines = page.of(html)
     marked = [len(text) if outside and article else 0 for text, outside, article in lines]
     others = [len(text) if outside and not article else 0 for text, outside, article in lines]
-    if sum(marked) >= sum(others) and max(window_sums(marked), default=0) >= max(window_sums(others), default=0):
-        kept = main_span(marked, 1)
-    else:
-        kept = main_span([a + b for a, b in zip(marked, others)], SURGE)
-    return "\n\n".join(lines[at][0] for at in kept if lines[at][1])
+    whole = sum(marked) < sum(others) or max(window_sums(marked), default=0) < max(window_sums(others), default=0)
+    lengths = [a + b for a, b in zip(marked, others)] if whole else marked
+    kept = main_span(lengths, SURGE)
+    start, end, head = kept.start, kept.stop, page.headline
+    if kept and head is not None and head < end and lengths[head] and (head < start or whole and max(lengths[start:head], default=0) < SURGE):
+        start = head
+    while whole and end > start and (not lengths[end - 1] or _RIGHTS.match(lines[end - 1][0])):
+        end -= 1
+    return "\n\n".join(lines[at][0] for at in range(start, end) if lines[at][1])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
