@@ -115,6 +115,32 @@ def test_near_vectors_equal_all_cosines(spark):
         assert all(row.kept == (row.vec_id == row.component_id) for row in found.values())
 
 
+def test_equal_vectors_are_one_class(spark):
+    """Thousands of copies of one vector, two near ones and the same vector under other labels."""
+    base, near = [1.0, 2.0, -1.0, 0.5], [1.0, 2.01, -1.0, 0.5]
+    rows = [(n, base, 1) for n in range(10, 4010)] + [(5, near, 1), (6, near, 1), (7, [-1.0, 0.0, 3.0, 1.0], 1), (8, base, 2), (9, base, 3), (4, base, 3)]
+    found = {row.vec_id: tuple(row[1:]) for row in vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), vectors.Closeness(block=100)).collect()}
+    assert len(found) == len(rows)
+    assert all(found[n] == (4001, 5, n == 5) for n in [5, 6, *range(10, 4010)])
+    assert (found[7], found[8], found[9], found[4]) == ((0, 7, True), (0, 8, True), (1, 4, False), (1, 4, True))
+
+
+def test_components_equal_brute_force(spark):
+    """Chains of vectors, each close to the next."""
+    rng = np.random.default_rng(12)
+    steps = np.cumsum(0.03 * rng.standard_normal((200, 8)), axis=0) + rng.standard_normal((4, 8))[np.arange(200) // 50]
+    ids = rng.permutation(200).tolist()
+    units = steps / np.linalg.norm(steps, axis=1, keepdims=True)
+    linked, least = units @ units.T >= 0.98, dict(enumerate(ids))
+    for _ in ids:
+        least = {n: min(least[m] for m in np.flatnonzero(linked[n])) for n in least}
+    table = spark.createDataFrame([(ids[n], steps[n].tolist(), 1) for n in range(200)], "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: (row.n_links, row.component_id) for row in vectors.near_vectors(table, vectors.Closeness(tables=40)).collect()}
+    assert found == {ids[n]: (int(linked[n].sum()) - 1, least[n]) for n in range(200)}
+    assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
 def test_top_matches_equal_a_full_search(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 100)
     monkeypatch.setattr(nearest, "QUERY_ROWS", 10)
