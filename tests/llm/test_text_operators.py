@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -70,14 +72,17 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert sum(row.lang == row.lang_pred for row in found) >= 0.97 * len(found) > 0
 
 
-def test_repeated_ids_are_learned_from_once(spark, monkeypatch):
-    learned = []
-    fit = language.LanguageModel.fit
-    monkeypatch.setattr(language.LanguageModel, "fit", lambda profiles, labels: learned.extend(labels) or fit(profiles, labels))
-    rows = [(n % 4, f"text number {n}", ("de", "en")[n % 2]) for n in range(80)]
-    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=5)
-    taught = spark.range(4).filter(~language.held_out(F.col("id"))).count()
-    assert len(learned) == taught > 0
+def test_a_hundred_languages(spark):
+    """Made-up languages, each with a dozen syllables of its own."""
+    rng = np.random.default_rng(6)
+    syllables = ["".join(pair) for pair in itertools.product("bcdfghjklmnprstvwz", "aeiouäöü")]
+    tongues = {f"l{n:02d}": rng.choice(syllables, 12, replace=False) for n in range(100)}
+    texts = [(" ".join("".join(rng.choice(own, 2)) for _ in range(120)), name) for name, own in tongues.items() for _ in range(12)]
+    docs = documents(spark, [text for text, _ in texts], [name for _, name in texts])
+    found = language.language_report(docs).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert sum(row.lang == row.lang_pred for row in found) >= 0.95 * len(found) > 0
+    assert len(language.train(docs).languages) == 100
+    assert sorted(map(str, language.language_report(docs).collect())) == sorted(map(str, language.language_report(docs.repartition(9)).collect()))
 
 
 def test_languages_of_odd_rows(spark):

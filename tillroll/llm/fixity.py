@@ -99,9 +99,13 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
             here = F.shiftright("place", bits) == F.col("_parent")
             mine, copy = (side.join(parents, (side["file"] == parents["file"]) & here, "left_semi") for side in (mine, copy))
         bad = _unequal(mine, copy).checkpoint()
-    names = ours.select("file", F.col("offset").alias("place"), "page_id").join(
-        theirs.select("file", F.col("offset").alias("place"), F.col("page_id").alias("_copy")), ["file", "place"], "full")
+    places = bad.select("file", "place")
+
+    def names(side: DataFrame, name: str) -> DataFrame:
+        """Page ids of the damaged places only."""
+        return side.select("file", F.col("offset").alias("place"), F.col("page_id").alias(name)).join(places, ["file", "place"], "left_semi")
+
     status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    return bad.join(names, ["file", "place"]).select(
+    return bad.join(names(ours, "page_id"), ["file", "place"], "left").join(names(theirs, "_copy"), ["file", "place"], "left").select(
         F.coalesce("page_id", "_copy").alias("page_id"), "file", F.col("place").alias("offset"), status.alias("status"),
         "expected", "found")

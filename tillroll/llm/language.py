@@ -4,7 +4,9 @@ Every language has a codeword. One binary classifier per bit, over hashed
 letter n-grams of the whole text, says which half of the languages a text
 belongs to; the language whose codeword fits the answers with the least
 weighted loss wins, so single wrong bits are outvoted. Texts whose two best
-languages fit about equally well are flagged as ambiguous.
+languages fit about equally well are flagged as ambiguous. The classifiers
+follow from sums of n-gram shares per language, which Spark adds up over all
+labelled texts.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.order import random_cell, random_place, running_sum
 from tillroll.llm.words import text_bytes
 
 UNKNOWN = "und"
 _WIDTH = 1 << 12
 _PIECE = 1 << 20
+#: Shares are summed as whole multiples of 1 / _UNIT, so that sums don't depend on their order.
+_UNIT = 1 << 20
 #: Below this distance between the best and the second score a text is ambiguous.
 _CLEAR = 0.1
 
@@ -60,35 +63,42 @@ def codewords(n: int) -> np.ndarray:
     if n <= 6:
         splits = np.arange(1, 2 ** max(n - 1, 0))
         return np.array([1 - 2 * (splits >> place & 1) for place in range(n)]).reshape(n, len(splits))
-    return np.random.default_rng(31).choice([-1, 1], (n, int(np.ceil(12 * np.log2(n)))))
+    codes = np.random.default_rng(31).choice([-1, 1], (n, int(np.ceil(12 * np.log2(n)))))
+    return codes[:, np.abs(codes.sum(axis=0)) < n]
 
 
 @dataclass
 class LanguageModel:
-    """Languages, their codewords, one linear classifier per bit and the weight of its answer."""
+    """Languages, their codewords, one linear classifier per bit (weights and offset) and the weight of its answer."""
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
+    offsets: np.ndarray
     trust: np.ndarray
 
     @classmethod
-    def fit(cls, profiles: np.ndarray, labels: list[str], ridge: float = 0.05) -> LanguageModel:
-        """Ridge-regularised classifiers; a bit is trusted by how well it separates the sample."""
-        languages = sorted(set(labels))
+    def fit(cls, languages: list[str], means: np.ndarray, squares: np.ndarray) -> LanguageModel:
+        """Linear discriminants between the mean profiles of both sides of each bit.
+
+        ``means`` and ``squares`` hold each language's mean n-gram shares and
+        their mean squares. Answers are about -1 and 1 in the middle of the
+        sides; a bit is trusted by how far these lie apart beside the spread.
+        """
         codes = codewords(len(languages))
-        targets = codes[[languages.index(label) for label in labels]] if labels else np.empty((0, 0))
-        share = 1 / np.bincount([languages.index(label) for label in labels])[[languages.index(x) for x in labels]] if labels else np.empty(0)
-        scaled = profiles * np.sqrt(share * len(labels) / max(len(languages), 1))[:, None]
-        wanted = targets * np.sqrt(share * len(labels) / max(len(languages), 1))[:, None]
-        gram = scaled @ scaled.T + ridge * np.eye(len(labels))
-        weights = scaled.T @ np.linalg.solve(gram, wanted) if labels else np.empty((_WIDTH, 0))
-        right = ((profiles @ weights) * targets > 0).mean(axis=0) if labels else np.empty(0)
-        return cls(languages, codes, weights.astype(np.float32), np.maximum(right - 0.5, 0.01))
+        spread = (squares - means**2).clip(0).mean(axis=0) + 1e-4 if languages else np.ones(_WIDTH)
+        weights, offsets, trust = np.zeros((_WIDTH, codes.shape[1]), np.float32), np.zeros(codes.shape[1]), np.ones(codes.shape[1])
+        for bit, sides in enumerate(codes.T):
+            up, down = means[sides > 0].mean(axis=0), means[sides < 0].mean(axis=0)
+            direction = (up - down) / spread
+            reach = max(direction @ (up - down) / 2, 1e-9)
+            weights[:, bit], offsets[bit] = direction / reach, -(direction @ (up + down) / 2) / reach
+            trust[bit] = np.sqrt(reach) / (1 + np.sqrt(reach))
+        return cls(languages, codes, weights, offsets, trust)
 
     def scores(self, profiles: np.ndarray) -> np.ndarray:
         """Share of belief in each language, by the trusted logistic losses against its codeword."""
-        answers = profiles @ self.weights
+        answers = profiles @ self.weights + self.offsets
         losses = np.logaddexp(0, -4 * answers[:, None, :] * self.codes[None]) @ (2 * self.trust)
         belief = np.exp(losses.min(axis=1, keepdims=True) - losses)
         return belief / belief.sum(axis=1, keepdims=True)
@@ -104,32 +114,33 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Learn from at most ``per_language`` labelled documents of each language outside the held-out third.
+def train(docs: DataFrame) -> LanguageModel:
+    """Learn from all texts with a ``lang`` outside the held-out third.
 
-    The sample is fixed by a hash of the ids, so it is the same in every run;
-    it bounds what the Spark driver receives (one n-gram profile per document).
-    Of rows that repeat both doc_id and lang, one text is learned from.
+    Each task sums the n-gram profiles of its texts by language; the Spark driver
+    receives one sum per language and n-gram slot, whatever the number of texts.
     """
-    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")))
-    known = known.select("doc_id", "lang").distinct().withColumn("place", random_place("doc_id", seed=23))
-    # One language may hold most documents: cells spread its rows over many tasks.
-    ranked = running_sum(known, "lang", random_cell("place"), ["place", "doc_id"], F.lit(1), "rank")
-    sample = ranked.filter(F.col("rank") < per_language).select("doc_id", F.col("lang").alias("label"))
-    lettered = docs.filter(has_letter(F.col("text"))).select("doc_id", F.col("lang").alias("label"), "text")
-    texts = lettered.join(sample, ["doc_id", "label"])
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")) & has_letter(F.col("text")))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            profiles = [ngram_profile(text).tobytes() for text in text_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["label"], pa.array(profiles, pa.binary())],
-                                             names=["doc_id", "label", "profile"])
-
-    profiled = texts.mapInArrow(profile, "doc_id long, label string, profile binary")
-    rows = profiled.groupBy("doc_id", "label").agg(F.min("profile").alias("profile")).collect()
-    rows.sort(key=lambda row: (row.doc_id, row.label, bytes(row.profile)))
-    profiles = np.array([np.frombuffer(row.profile, np.float32) for row in rows], np.float32).reshape(-1, _WIDTH)
-    return LanguageModel.fit(profiles, [row.label for row in rows])
+            for label, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
+                profile = ngram_profile(text)
+                held = sums.setdefault(label, np.zeros((3, _WIDTH), np.int64))
+                held += np.stack([np.ones(_WIDTH), np.rint(profile * _UNIT), np.rint(profile**2 * _UNIT)]).astype(np.int64)
+        for label, held in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([label] * _WIDTH), pa.array(np.arange(_WIDTH, dtype=np.int32)), *map(pa.array, held)],
+                                             names=["lang", "slot", "n", "share", "square"])
+
+    parts = known.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(add, "lang string, slot int, n long, share long, square long")
+    rows = parts.groupBy("lang", "slot").agg(*[F.sum(name).alias(name) for name in ("n", "share", "square")]).toArrow()
+    languages = sorted(set(rows["lang"].to_pylist()))
+    place = {language: n for n, language in enumerate(languages)}
+    means, squares = np.zeros((2, len(languages), _WIDTH))
+    at = (np.array([place[language] for language in rows["lang"].to_pylist()], int), rows["slot"].to_numpy().astype(int))
+    means[at], squares[at] = (rows[name].to_numpy() / rows["n"].to_numpy() / _UNIT for name in ("share", "square"))
+    return LanguageModel.fit(languages, means, squares)
 
 
 def identifier(model: LanguageModel):
