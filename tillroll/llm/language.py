@@ -41,6 +41,12 @@ def _letter_codes() -> np.ndarray:
 _CODES = _letter_codes()
 
 
+def _lettered(text: np.ndarray) -> bool:
+    """Whether UTF-8 bytes hold a letter of any script; most texts show one in their first bytes."""
+    start = _CODES[text[:256]]
+    return bool(((start > 0) & (start < 27)).any()) or any(map(str.isalpha, text.tobytes().decode("utf-8", "replace")))
+
+
 def ngram_profile(text: np.ndarray) -> np.ndarray:
     """Square roots of the shares of hashed 1-, 2- and 3-grams within and around words (length 1)."""
     counts = np.zeros(_WIDTH)
@@ -120,12 +126,14 @@ def train(docs: DataFrame) -> LanguageModel:
     Each task sums the n-gram profiles of its texts by language; the Spark driver
     receives one sum per language and n-gram slot, whatever the number of texts.
     """
-    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")) & has_letter(F.col("text")))
+    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").filter(~held_out(F.col("doc_id")))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for label, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
+                if not _lettered(text):
+                    continue
                 profile = ngram_profile(text)
                 held = sums.setdefault(label, np.zeros((3, _WIDTH), np.int64))
                 held += np.stack([np.ones(_WIDTH), np.rint(profile * _UNIT), np.rint(profile**2 * _UNIT)]).astype(np.int64)
@@ -144,22 +152,25 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def identifier(model: LanguageModel):
-    """A function of a text column: struct of language, score (0 to 1) and ambiguous. The model must know a language."""
+    """A function of a text column: struct of language, score (0 to 1) and ambiguous, all NULL for texts without a letter.
+
+    The model must know a language.
+    """
 
     @F.arrow_udf("struct<language string, score double, ambiguous boolean>")
     def identify(texts: pa.Array) -> pa.Array:
         best, scores, unclear = [], [], []
-        for start in range(0, len(texts), 512):
-            part = texts.slice(start, 512)
-            belief = model.scores(np.array([ngram_profile(text) for text in text_bytes(part)]))
-            top = belief.argmax(axis=1)
+        for start in range(0, len(texts), 128):
+            part = list(text_bytes(texts.slice(start, 128)))
+            belief = model.scores(np.array([ngram_profile(text) for text in part]))
             ranked = np.sort(np.c_[np.zeros(len(belief)), belief], axis=1)
-            best += [model.languages[i] for i in top]
-            scores.append(ranked[:, -1])
-            unclear.append(ranked[:, -1] - ranked[:, -2] < _CLEAR)
+            for text, top, score, second in zip(part, belief.argmax(axis=1), ranked[:, -1], ranked[:, -2]):
+                known = _lettered(text)
+                best.append(model.languages[top] if known else None)
+                scores.append(score if known else None)
+                unclear.append(bool(score - second < _CLEAR) if known else None)
         return pa.StructArray.from_arrays(
-            [pa.array(best, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64()),
-             pa.array(np.concatenate(unclear) if unclear else [], pa.bool_())],
+            [pa.array(best, pa.string()), pa.array(scores, pa.float64()), pa.array(unclear, pa.bool_())],
             names=["language", "score", "ambiguous"])
 
     return identify
@@ -174,12 +185,11 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_ambiguous": F.lit(True)})
-    lettered = has_letter(F.col("text"))
     found = docs.withColumn("_found", identifier(model)(F.coalesce("text", F.lit(""))))
     return found.withColumns({
-        "lang_pred": F.when(lettered, F.col("_found.language")).otherwise(UNKNOWN),
-        "lang_score": F.when(lettered, F.col("_found.score")).otherwise(0.0),
-        "lang_ambiguous": F.when(lettered, F.col("_found.ambiguous")).otherwise(True),
+        "lang_pred": F.coalesce("_found.language", F.lit(UNKNOWN)),
+        "lang_score": F.coalesce("_found.score", F.lit(0.0)),
+        "lang_ambiguous": F.coalesce("_found.ambiguous", F.lit(True)),
     }).drop("_found")
 
 
