@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from statistics import median
 
 import pytest
@@ -113,6 +113,34 @@ def test_completeness_and_volumes(spark, data_root, folder):
     assert rows_of(jobs.extract_volume_check(spark, root).collect()) == rows_of(expected)
 
 
+@FOLDERS
+def test_restatements_and_price_steps(spark, data_root, folder):
+    root, keys = f"{data_root}/{folder}", defaultdict(list)
+    for row in landed(spark, root):
+        measures = [exact(value) for value in (row.retail_sales, row.retail_transfers, row.warehouse_sales)]
+        keys[key(row)].append((row.loaded_at, measures[0] + measures[2], measures))
+    suppliers = defaultdict(list)
+    for (_, _, supplier, _), rows in keys.items():
+        first, last = min(at for at, *_ in rows), max(at for at, *_ in rows)
+        change = max(t for at, t, _ in rows if at == last) - max(t for at, t, _ in rows if at == first)
+        suppliers[supplier].append((len({tuple(m) for *_, m in rows}) > 1, change))
+    expected = [(name, len(rows), sum(r for r, _ in rows), 100 * sum(r for r, _ in rows) / len(rows),
+                 float(sum(change for _, change in rows)), float(sum(abs(change) for _, change in rows))) for name, rows in suppliers.items()]
+    assert rows_of(jobs.restatement_rate_by_supplier(spark, root).collect()) == rows_of(expected)
+    months = defaultdict(list)
+    for row in jobs.cleaned_history(spark, root).collect():
+        if 1 <= row.MONTH <= 12:
+            months[row.ITEM_CODE, row.YEAR * 12 + row.MONTH - 1].append(exact(row.TOTAL_SALES))
+    mean = {place: float((sum(values) / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for place, values in months.items()}
+    expected = []
+    for (item, at), now in mean.items():
+        old = mean.get((item, at - 1))
+        up = old is not None and old > 0
+        expected.append((item, at // 12, at % 12 + 1, len(months[item, at]), now, old, 100 * (now - old) / old if up else None,
+                         up and (now >= 2 * old or now <= old / 2)))
+    assert rows_of(jobs.item_price_proxy_trend(spark, root).collect()) == rows_of(expected)
+
+
 @FOLDERS
 def test_demand_forecast(spark, data_root, folder):
     root, series = f"{data_root}/{folder}", defaultdict(lambda: defaultdict(Decimal))

@@ -100,6 +100,8 @@ JOBS = {
     "extract_volume_check": jobs.extract_volume_check,
     "sales_growth_bridge": jobs.sales_growth_bridge,
     "item_cohort_survival": jobs.item_cohort_survival,
+    "restatement_rate_by_supplier": jobs.restatement_rate_by_supplier,
+    "item_price_proxy_trend": jobs.item_price_proxy_trend,
     "drop_corrections_audit": jobs.drop_corrections_audit,
     "stream_monthly_totals": jobs.stream_monthly_totals,
     "stream_supplier_running_totals": jobs.stream_supplier_running_totals,

@@ -436,6 +436,11 @@ def late_arrival_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_by_supplier(tables.sales_history(spark, root))
 
 
+def restatement_rate_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: how many landed figures were restated later, and by how much."""
+    return quality.restatement_rate_by_supplier(tables.sales_history(spark, root))
+
+
 def sales_completeness_curve(spark: SparkSession, root: str) -> DataFrame:
     """How much of each month's final sales was known 30 to 365 days after the month ended."""
     return landing.sales_completeness_curve(tables.sales_history(spark, root))
@@ -464,6 +469,11 @@ def item_cohort_survival(spark: SparkSession, root: str) -> DataFrame:
     return items.item_cohort_survival(cleaned_history(spark, root))
 
 
+def item_price_proxy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and month: sales per row as a stand-in for price, steps flagged."""
+    return items.item_price_proxy_trend(cleaned_history(spark, root))
+
+
 def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Retail sales of every current item for the next three months, with a backtest."""
     return demand.item_demand_forecast(history_current_view(spark, root))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import zero_if_missing
+from tillroll.functions.money import cents, from_cents, rounded, zero_if_missing
 from tillroll.functions.text import name_key, trimmed, trimmed_upper
 
 c = F.col
@@ -133,6 +133,25 @@ def restated_keys(history: DataFrame) -> DataFrame:
     )
 
 
+def restatement_rate_by_supplier(history: DataFrame) -> DataFrame:
+    """Per supplier key: its sales keys, those restated with other measures, and the money this moved.
+
+    A key's first and current totals are those of its earliest and latest landing;
+    among rows that landed at one instant the greatest total counts.
+    """
+    filled = {m: zero_if_missing(c(m)) for m in MEASURES}
+    total = cents(filled["retail_sales"]) + cents(filled["warehouse_sales"])
+    at = F.unix_micros("loaded_at")
+    keys = _keyed(history).withColumn("_total", total).groupBy("year", "month", "_supplier_key", "_item_key").agg(
+        F.count_distinct(*filled.values()).alias("versions"),
+        F.max(F.struct((-at).alias("at"), c("_total").alias("total")))["total"].alias("first"),
+        F.max(F.struct(at.alias("at"), c("_total").alias("total")))["total"].alias("current"))
+    change, restated = c("current") - c("first"), F.count_if(c("versions") > 1)
+    return keys.groupBy(c("_supplier_key").alias("SUPPLIER_KEY")).agg(
+        F.count(F.lit(1)).alias("Keys"), restated.alias("Restated_Keys"), (100 * restated / F.count(F.lit(1))).alias("Restated_Percent"),
+        rounded(from_cents(F.sum(change))).alias("Net_Change"), rounded(from_cents(F.sum(F.abs(change)))).alias("Absolute_Change"))
+
+
 def measure_anomaly_counts(history: DataFrame) -> DataFrame:
     """Per measure and year: rows, NULLs, NaNs, negatives and zeros (one scan, then unpivot)."""
     def counts(m: str) -> list[Column]:
