@@ -20,10 +20,11 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Where no labelled document teaches a language, ``lang`` stays as it is.
     """
     model = language.train(docs)
-    lettered = docs.filter(language.has_letter(F.col("text")))
     if not model.languages:
-        return lettered
-    return lettered.withColumn("lang", language.identifier(model)("text")["language"])
+        return docs.filter(language.has_letter(F.col("text")))
+    # Marked as non-deterministic, or the filter would be moved below and each text be read twice.
+    identify = language.identifier(model).asNondeterministic()
+    return docs.withColumn("lang", identify(F.coalesce("text", F.lit("")))["language"]).filter("lang IS NOT NULL")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
