@@ -154,3 +154,24 @@ def test_top_matches_equal_a_full_search(spark, monkeypatch):
     for query in (n for n in rows if n % 10 == 0):
         scores = sorted((-int(rows[query] @ v), n) for n, v in rows.items() if n != query and len(v) == len(rows[query]))
         assert found[query] == [(n, -s) for s, n in scores[:5]]
+
+
+def test_queries_skip_cells_out_of_reach(spark, monkeypatch):
+    """Vectors in tight bunches, one of them of equal vectors only: a query skips most shards and misses nothing."""
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 50)
+    rng = np.random.default_rng(5)
+    bunches = np.repeat(np.eye(8), 100, axis=0) + 0.01 * rng.standard_normal((800, 8))
+    bunches[:100] = bunches[0]
+    table = spark.createDataFrame(list(enumerate(bunches.tolist())), "vec_id long, embedding array<double>").withColumn("length", F.lit(8))
+    placed, directory = nearest._placed(table, 8, 800)
+    assert placed.count() == 800 and placed.groupBy("shard").count().agg(F.max("count")).first()[0] <= 100
+    whole = np.floor(256 * bunches)
+    visits = directory.others(whole, np.sort(whole @ whole.T, axis=1)[:, -6], np.full(800, -1))
+    assert np.mean([len(shards) for shards in visits]) < directory.shards.sum() / 2
+    found = defaultdict(list)
+    for row in nearest.top_matches(table, table.filter("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        found[row.query_id].append((row.vec_id, row.score))
+    for query in range(0, 800, 10):
+        scores = sorted((-int(whole[query] @ v), n) for n, v in enumerate(whole) if n != query)
+        assert found[query] == [(n, -s) for s, n in scores[:5]]
+    assert nearest.top_matches(table.limit(0), table).count() == nearest.top_matches(table, table.limit(0)).count() == 0
