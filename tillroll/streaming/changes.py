@@ -1,7 +1,9 @@
 """A change feed of the current sales figures, built from the landed rows as they stream in.
 
 Spark's state store keeps the current version of every sales key and the one
-before it, across batches and restarts. Each batch appends its events to a table
+before it, across batches and restarts. Keys of a month share state in slices, as
+each call to the store costs about as much as working through dozens of rows.
+Each batch appends its events to a table
 under its batch id. If rows that landed at the same instant arrive in two
 batches, the second batch appends the event anew, corrected; readers take an
 event's latest edition.
@@ -9,12 +11,14 @@ event's latest edition.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tillroll import schema as S
 from tillroll.functions.money import cents, from_cents, rounded, zero_if_missing
@@ -26,7 +30,9 @@ c = F.col
 KEY = (S.YEAR, S.MONTH, S.SUPPLIER, S.ITEM_CODE)
 #: A version's place among others of its key, greatest last: landing time, then total, retail sales and transfers.
 _VERSION = ("at", "total", "retail", "transfers", "warehouse")
-_STATE = ", ".join(f"{name} {kind}" for name, kind in zip(_VERSION, ("long", *["double"] * 4)))
+_KEPT = StructType([StructField("at", LongType())] + [StructField(name, DoubleType()) for name in _VERSION[1:]])
+_FIGURE = StructType([StructField("supplier", StringType()), StructField("item", StringType()), StructField("now", _KEPT), StructField("old", _KEPT)])
+_STATE = StructType([StructField("figures", ArrayType(_FIGURE))])
 _EVENT = (
     "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, at long, CHANGE string, "
     "RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double, Prev_Retail double, Prev_Warehouse double"
@@ -55,22 +61,25 @@ def events(versions: Iterator[tuple], current: tuple | None, before: tuple | Non
 
 
 class Changes(StatefulProcessor):
-    """Keeps the last two versions of a sales key and returns the events of its new rows."""
+    """Keeps the last two versions of each sales key of a month's slice and returns the events of its new rows."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = ", ".join(f"{side}_{field}" for side in ("now", "old") for field in _STATE.split(", "))
-        self.kept = handle.getValueState("versions", fields)
+        self.kept = handle.getValueState("figures", _STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        kept = self.kept.get()
-        sides = (tuple(kept[:5]), tuple(kept[5:]) if kept[5] is not None else None) if kept else (None, None)
-        new = sorted({tuple(row[name] for name in _VERSION) for row in rows})
-        found, current, before = events(new, *sides)
-        if (current, before) != sides:
-            self.kept.update((*current, *(before or (None,) * 5)))
-        for version, change, previous in found:
-            at, _, retail, transfers, warehouse = version
-            yield Row(*_FIELDS)(*key, at, change, retail, transfers, warehouse, *((previous[2], previous[4]) if previous else (None, None)))
+        landed = defaultdict(dict)
+        for row in rows:
+            version = tuple(row[name] for name in _VERSION)
+            times = landed[row[S.SUPPLIER], row[S.ITEM_CODE]]
+            times[version[0]] = max(version, times.get(version[0], version))
+        state = self.kept.get()
+        figures = {(supplier, item): (tuple(now), tuple(old) if old else None) for supplier, item, now, old in state[0]} if state else {}
+        for item, times in landed.items():
+            found, *figures[item] = events((times[at] for at in sorted(times)), *figures.get(item, (None, None)))
+            for (at, _, retail, transfers, warehouse), change, before in found:
+                previous = (before[2], before[4]) if before else (None, None)
+                yield Row(*_FIELDS)(*key[:2], *item, at, change, retail, transfers, warehouse, *previous)
+        self.kept.update(([(*item, *versions) for item, versions in figures.items()],))
 
     def close(self) -> None:
         pass
@@ -88,15 +97,18 @@ def _rocksdb(spark: SparkSession):
         spark.conf.set(name, own)
 
 
-def sales_changes(stream: DataFrame, work: str) -> DataFrame:
+def sales_changes(stream: DataFrame, work: str, slices: int = 256) -> DataFrame:
     """Inserts and updates of every sales key as landed rows stream in, in landing order.
 
     Rows lacking year, month or item code are left out. A key's rows with one
     ``loaded_at`` form one version: the greatest total, then retail sales, then
     transfers. Its first version is an 'insert', a later one an 'update' if a
     measure differs from the version before. Events are appended to
-    ``work/events``; running again resumes after the last finished batch. Returns
-    all events: the key, CHANGED_AT, CHANGE, the measures and Prev_Total.
+    ``work/events``; running again resumes after the last finished batch. A
+    month's keys are dealt to ``slices`` by hash; a slice's figures are held in
+    one task's memory, so choose more of them where a month has over some ten
+    million keys, and keep the number while ``work`` is in use. Returns all
+    events: the key, CHANGED_AT, CHANGE, the measures and Prev_Total.
     """
     spark = stream.sparkSession
     retail, transfers, warehouse = (zero_if_missing(c(m.lower())) for m in S.MEASURE_COLUMNS)
@@ -104,7 +116,8 @@ def sales_changes(stream: DataFrame, work: str) -> DataFrame:
         c("year").alias(S.YEAR), c("month").alias(S.MONTH), trimmed_upper(c("supplier")).alias(S.SUPPLIER),
         trimmed(c("item_code")).alias(S.ITEM_CODE), F.unix_micros("loaded_at").alias("at"), (retail + warehouse).alias("total"),
         retail.alias("retail"), transfers.alias("transfers"), warehouse.alias("warehouse"))
-    changes = versions.groupBy(*KEY).transformWithState(Changes(), _EVENT, "Append", "None")
+    versions = versions.withColumn("slice", F.pmod(F.xxhash64(S.SUPPLIER, S.ITEM_CODE), F.lit(slices)))
+    changes = versions.groupBy(S.YEAR, S.MONTH, "slice").transformWithState(Changes(), _EVENT, "Append", "None")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work}/events", batch_id)
