@@ -57,19 +57,22 @@ def sum2(c: Column) -> Column:
     return rounded(money_sum(c))
 
 
-def exact_mean(c: Column) -> Column:
-    """Mean of a measure rounded half away from zero to two places.
+def mean_of_cents(total: Column, n: Column) -> Column:
+    """``total`` cents over ``n`` rows, rounded half away from zero to two places (NULL for no rows).
 
-    The mean is ``cents / n``; rounding uses ``(2|cents| + n) div 2n`` in
-    integers, so no intermediate scale can move a value across a half cent.
+    Rounding uses ``(2|cents| + n) div 2n`` in integers, so no intermediate scale
+    can move a value across a half cent.
     """
-    total = F.sum(cents(c))
-    n = F.count(c)
     whole = F.call_function("div", F.abs(total) * 2 + n, n * 2)
     signed = F.when(total < 0, -whole).otherwise(whole)
     return F.when(n > 0, signed.cast("double") / 100.0)
 
 
+def exact_mean(c: Column) -> Column:
+    """Mean of a measure rounded half away from zero to two places."""
+    return mean_of_cents(F.sum(cents(c)), F.count(c))
+
+
 def percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """``round(numerator / denominator * 100, places)``; NULL for a zero divisor."""
     return F.round(F.try_divide(numerator, denominator) * 100.0, places)

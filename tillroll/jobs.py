@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analytics, approx, cleaning, demand, items, landing, models, profiling, quality, reports
-from tillroll.plans import close, feed, pipeline, workspace
+from tillroll.operators import analytics, approx, cleaning, demand, items, landing, models, profiling, quality, repair, reports
+from tillroll.plans import close, feed, pipeline, statements, workspace
 from tillroll.streaming import changes
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.core import table_stream
@@ -479,6 +479,34 @@ def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return demand.item_demand_forecast(history_current_view(spark, root))
 
 
+def item_level_shift(spark: SparkSession, root: str) -> DataFrame:
+    """The month in which each item's sales moved to a new level."""
+    return items.item_level_shift(history_current_view(spark, root))
+
+
+def item_successors(spark: SparkSession, root: str) -> DataFrame:
+    """For each discontinued item the newer one that took over, by similar description."""
+    return items.item_successors(cleaned_history(spark, root))
+
+
+def transfer_plan_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the plan of each item's transfers to stores for the next three months; returns the written plan."""
+    out = workspace.state_folder(spark, "transfer_plan_run", root)
+    return pipeline.write_table(demand.transfer_plan(history_current_view(spark, root)), f"{out}/plan")
+
+
+def sales_gap_repair_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact table with missing item codes and suppliers filled from other rows of the same item."""
+    out = workspace.state_folder(spark, "sales_gap_repair_run", root)
+    return pipeline.write_table(repair.repaired_sales(tables.sales_history(spark, root)), f"{out}/facts")
+
+
+def supplier_statement_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write every supplier's sales statement as a CSV file; returns the manifest of the files."""
+    out = workspace.state_folder(spark, "supplier_statement_run", root)
+    return statements.supplier_statements(history_current_view(spark, root), out)
+
+
 # Drop-file loading, merging and auditing.
 
 

@@ -8,7 +8,7 @@ weighs half as much. Everything about an item is computed within its row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -78,3 +78,26 @@ def item_demand_forecast(current: DataFrame, year: int = 2024, month: int = 12,
         S.ITEM_CODE, F.floor(ahead / 12).cast("int").alias(S.YEAR), (ahead % 12 + 1).cast("int").alias(S.MONTH), "SPLIT",
         F.round(F.coalesce("chance", F.lit(0.0)) * c("size") / 100, 2).alias("Forecast"),
         F.when(c("SPLIT") == "backtest", rounded(from_cents(sold))).alias("Actual"))
+
+
+def transfer_plan(current: DataFrame, year: int = 2024, month: int = 12, horizon: int = 3) -> DataFrame:
+    """Transfers to stores that every current item needs in the ``horizon`` months after (year, month).
+
+    Store stock is estimated in money: each month adds transfers less retail sales,
+    and a stock below 0 counts as 0. The forecast demand uses up the stock first;
+    Planned_Transfers is what the stock no longer covers.
+    """
+    last, at = year * 12 + month, c(S.YEAR) * 12 + c(S.MONTH)
+    moved = current.filter(c(S.MONTH).between(1, 12) & (at <= last)).groupBy(S.ITEM_CODE, at.alias("at")).agg(
+        F.sum(cents(c(S.RETAIL_TRANSFERS)) - cents(c(S.RETAIL_SALES))).alias("moved"))
+    level = F.sum("moved").over(Window.partitionBy(S.ITEM_CODE).orderBy("at"))
+    # A running sum that never falls below 0 is the plain one less its lowest point so far.
+    stock = moved.withColumn("level", level).groupBy(S.ITEM_CODE).agg(
+        (F.max_by("level", "at") - F.least(F.min("level"), F.lit(0))).alias("stock"))
+    future = item_demand_forecast(current, year, month, horizon).filter("SPLIT = 'future'")
+    asked = future.select(S.ITEM_CODE, S.YEAR, S.MONTH, F.greatest(cents(c("Forecast")), F.lit(0)).alias("demand"))
+    so_far = F.sum("demand").over(Window.partitionBy(S.ITEM_CODE).orderBy(S.YEAR, S.MONTH))
+    short = F.greatest(F.least(c("so_far") - c("stock"), c("demand")), F.lit(0))
+    return asked.join(stock, S.ITEM_CODE).withColumn("so_far", so_far).select(
+        S.ITEM_CODE, S.YEAR, S.MONTH, rounded(from_cents(c("stock"))).alias("Store_Stock"),
+        rounded(from_cents(c("demand"))).alias("Demand"), rounded(from_cents(short)).alias("Planned_Transfers"))

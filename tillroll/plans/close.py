@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import schema as S
 from tillroll.functions.money import cents, from_cents, rounded
 from tillroll.functions.text import name_key
+from tillroll.operators.items import most_frequent
 from tillroll.plans.feed import MERGE_KEY
 from tillroll.plans.pipeline import write_table
 
@@ -42,12 +43,6 @@ def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         rounded(from_cents(c("_after"))).alias("Sales_After"), "Keys_Added", "Keys_Changed")
 
 
-def most_frequent(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Per ``key`` its most frequent value that is not NULL, ties to the smallest: columns ``key`` and ``name``."""
-    counted = rows.select(key, value.alias("_value")).filter("_value IS NOT NULL").groupBy(key, "_value").agg(F.count(F.lit(1)).alias("_n"))
-    return counted.groupBy(key).agg(F.min(F.struct((-c("_n")).alias("n"), c("_value").alias("value")))["value"].alias(name))
-
-
 def dimensions(merged: DataFrame) -> dict[str, DataFrame]:
     """Item, supplier and month dimensions of the merged sales, one row per member, NULL suppliers included."""
     items = merged.select(S.ITEM_CODE).distinct()
