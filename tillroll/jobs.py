@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analytics, approx, cleaning, demand, items, landing, models, profiling, quality, repair, reports
 from tillroll.plans import close, feed, pipeline, statements, workspace
-from tillroll.streaming import changes
+from tillroll.streaming import changes, silence
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.core import table_stream
 from tillroll.sources import csv_files, drop_files, tables
@@ -573,6 +573,11 @@ def stream_sales_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.sales_changes(streams.stream_history(spark, root), workspace.state_folder(spark, "stream_sales_changes", root))
 
 
+def stream_supplier_silence(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts when a supplier's rows stop landing, and when they resume."""
+    return silence.supplier_silence(streams.stream_history(spark, root), workspace.state_folder(spark, "stream_supplier_silence", root))
+
+
 def stream_drop_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Drop files loaded exactly once as their arrival records stream in."""
     work = workspace.state_folder(spark, "stream_drop_file_ingest", root)

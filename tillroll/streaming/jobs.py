@@ -192,8 +192,9 @@ def drop_file_ingest(arrivals: DataFrame, lines: DataFrame, work: str) -> DataFr
     return feed.read_loaded(spark, target)
 
 
-def stream_history(spark: SparkSession, root: str) -> DataFrame:
-    return table_stream(spark, root, tables.SALES_HISTORY)
+def stream_history(spark: SparkSession, root: str, files: int = 1000) -> DataFrame:
+    """The landed sales history as a stream, at most ``files`` files a batch, so that a first run is no single huge batch."""
+    return table_stream(spark, root, tables.SALES_HISTORY, max_files_per_trigger=files)
 
 
 # DuckDB statements over the view ``sales_history`` stating the final results (test oracles).
