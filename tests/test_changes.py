@@ -60,3 +60,15 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path):
     assert found == rows_of(expected(history))
     assert found == rows_of(sales_changes(table_stream(spark, str(tmp_path), "sales_history"), str(tmp_path / "once")).collect())
     assert spark.read.parquet(f"{work}/events").select("batch_id").distinct().count() == 5
+
+
+def test_late_file_and_figures_outside_the_state_store(spark, tmp_path):
+    """Made-up landings: the second file holds an older version, which corrects the event of the newer one."""
+    schema = "year int, month int, supplier string, item_code string, retail_sales double, retail_transfers double, warehouse_sales double, at string"
+    table, work = tmp_path / "sales_history.parquet", str(tmp_path / "work")
+    for at, sold in (("2024-04-01", 5.0), ("2024-03-01", 3.0), ("2024-05-01", 5.0)):
+        rows = spark.createDataFrame([(2024, 2, None, "i1", sold, 0.0, 1.0, at)], schema)
+        rows.selectExpr("*", "CAST(at AS timestamp) AS loaded_at").drop("at").write.mode("append").parquet(str(table))
+        found = sales_changes(table_stream(spark, str(tmp_path), "sales_history"), work)
+    assert rows_of(found.collect()) == rows_of(expected(spark.read.parquet(str(table))))
+    assert not (tmp_path / "work" / "checkpoint" / "state").exists()

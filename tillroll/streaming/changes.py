@@ -1,130 +1,92 @@
 """A change feed of the current sales figures, built from the landed rows as they stream in.
 
-Spark's state store keeps the current version of every sales key and the one
-before it, across batches and restarts. Keys of a month share state in slices, as
-each call to the store costs about as much as working through dozens of rows.
-Each batch appends its events to a table
-under its batch id. If rows that landed at the same instant arrive in two
-batches, the second batch appends the event anew, corrected; readers take an
-event's latest edition.
+Each batch appends the versions of its sales keys to a table under its batch id,
+each with the event it stands for, if any. The versions that keys had before are
+read from that same table, so nothing is held in memory between batches. If a
+batch brings rows that change an earlier version or what came before it, it appends
+that version anew, corrected; readers take a version's latest edition.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tillroll import schema as S
 from tillroll.functions.money import cents, from_cents, rounded, zero_if_missing
 from tillroll.functions.text import trimmed, trimmed_upper
-from tillroll.streaming.core import latest_per_key, read_batches, run_to_completion, write_batch
+from tillroll.streaming.core import BATCH, read_batches, run_to_completion, write_batch
 
 c = F.col
 
 KEY = (S.YEAR, S.MONTH, S.SUPPLIER, S.ITEM_CODE)
-#: A version's place among others of its key, greatest last: landing time, then total, retail sales and transfers.
-_VERSION = ("at", "total", "retail", "transfers", "warehouse")
-_KEPT = StructType([StructField("at", LongType())] + [StructField(name, DoubleType()) for name in _VERSION[1:]])
-_FIGURE = StructType([StructField("supplier", StringType()), StructField("item", StringType()), StructField("now", _KEPT), StructField("old", _KEPT)])
-_STATE = StructType([StructField("figures", ArrayType(_FIGURE))])
+_TOLD = ("CHANGE", *S.MEASURE_COLUMNS, "Prev_Retail", "Prev_Warehouse")
 _EVENT = (
-    "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, at long, CHANGE string, "
-    "RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double, Prev_Retail double, Prev_Warehouse double"
+    "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, at long, CHANGE string, RETAIL_SALES double, "
+    "RETAIL_TRANSFERS double, WAREHOUSE_SALES double, Prev_Retail double, Prev_Warehouse double, again boolean"
+)
+_TOLD_TYPE = (
+    f"struct<{BATCH}:int,CHANGE:string,RETAIL_SALES:double,RETAIL_TRANSFERS:double,WAREHOUSE_SALES:double,"
+    "Prev_Retail:double,Prev_Warehouse:double>"
 )
-_FIELDS = [field.split()[0] for field in _EVENT.split(", ")]
 
 
-def events(versions: Iterator[tuple], current: tuple | None, before: tuple | None) -> tuple[list[tuple], tuple, tuple | None]:
-    """Events of one key's ``versions`` in order, given its current version and the one before it.
+def _version() -> Column:
+    """A version's place among others of its key and landing time, greatest last."""
+    return F.struct((c(S.RETAIL_SALES) + c(S.WAREHOUSE_SALES)).alias("total"), *S.MEASURE_COLUMNS)
+
 
-    Returns the events (version, change, version before), one per landing time,
-    and the two versions to keep. ``change`` is None where an earlier event no
-    longer holds. Rows that landed before the current version are passed over.
+def editions(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """The versions that ``landed`` rows add or correct, with their events, given the editions ``known`` so far.
+
+    CHANGE is None where a version equals the one before it. ``again`` marks an
+    edition that replaces an earlier one.
     """
-    found, known = {}, current[0] if current else None
-    for version in versions:
-        if current is None or version[0] > current[0]:
-            current, before = version, current
-        elif version[0] == current[0] and version > current:
-            current = version
-        else:
-            continue
-        change = "insert" if before is None else "update" if current[2:] != before[2:] else None
-        found[current[0]] = (current, change, before)
-    return [event for at, event in found.items() if event[1] or at == known], current, before
-
-
-class Changes(StatefulProcessor):
-    """Keeps the last two versions of each sales key of a month's slice and returns the events of its new rows."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = handle.getValueState("figures", _STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        landed = defaultdict(dict)
-        for row in rows:
-            version = tuple(row[name] for name in _VERSION)
-            times = landed[row[S.SUPPLIER], row[S.ITEM_CODE]]
-            times[version[0]] = max(version, times.get(version[0], version))
-        state = self.kept.get()
-        figures = {(supplier, item): (tuple(now), tuple(old) if old else None) for supplier, item, now, old in state[0]} if state else {}
-        for item, times in landed.items():
-            found, *figures[item] = events((times[at] for at in sorted(times)), *figures.get(item, (None, None)))
-            for (at, _, retail, transfers, warehouse), change, before in found:
-                previous = (before[2], before[4]) if before else (None, None)
-                yield Row(*_FIELDS)(*key[:2], *item, at, change, retail, transfers, warehouse, *previous)
-        self.kept.update(([(*item, *versions) for item, versions in figures.items()],))
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def _rocksdb(spark: SparkSession):
-    """Custom keyed state needs the RocksDB store; the session's own setting returns afterwards."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    own = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, own)
-
-
-def sales_changes(stream: DataFrame, work: str, slices: int = 256) -> DataFrame:
-    """Inserts and updates of every sales key as landed rows stream in, in landing order.
+    rows = landed.select(*KEY, "at", _version().alias("v"), F.lit(None).cast(_TOLD_TYPE).alias("told")).unionByName(
+        known.select(*KEY, "at", _version().alias("v"), F.struct(BATCH, *_TOLD).cast(_TOLD_TYPE).alias("told")))
+    # Dealt out by key, so that one shuffle and one sort serve both the versions and their order.
+    versions = rows.repartition(*KEY).groupBy(*KEY, "at").agg(F.max("v").alias("v"), F.max("told").alias("told"))
+    before = F.lag("v").over(Window.partitionBy(*KEY).orderBy("at"))
+    measures = [F.struct(*[c(f"{side}.{m}") for m in S.MEASURE_COLUMNS]) for side in ("v", "before")]
+    change = F.when(c("before").isNull(), "insert").when(measures[0] != measures[1], "update")
+    now = versions.withColumn("before", before).select(
+        *KEY, "at", change.alias("CHANGE"), *[c(f"v.{m}") for m in S.MEASURE_COLUMNS],
+        c(f"before.{S.RETAIL_SALES}").alias("Prev_Retail"), c(f"before.{S.WAREHOUSE_SALES}").alias("Prev_Warehouse"), "told")
+    same = F.struct(*_TOLD).eqNullSafe(F.struct(*[c(f"told.{name}") for name in _TOLD]))
+    return now.filter(c("told").isNull() | ~same).select(*KEY, "at", *_TOLD, c("told").isNotNull().alias("again"))
+
+
+def sales_changes(stream: DataFrame, work: str) -> DataFrame:
+    """Inserts and updates of every sales key as landed rows stream in.
 
     Rows lacking year, month or item code are left out. A key's rows with one
     ``loaded_at`` form one version: the greatest total, then retail sales, then
     transfers. Its first version is an 'insert', a later one an 'update' if a
     measure differs from the version before. Events are appended to
-    ``work/events``; running again resumes after the last finished batch. A
-    month's keys are dealt to ``slices`` by hash; a slice's figures are held in
-    one task's memory, so choose more of them where a month has over some ten
-    million keys, and keep the number while ``work`` is in use. Returns all
-    events: the key, CHANGED_AT, CHANGE, the measures and Prev_Total.
+    ``work/events``; running again resumes after the last finished batch. A batch
+    reads the earlier versions of its own months only. Returns all events: the key,
+    CHANGED_AT, CHANGE, the measures and Prev_Total.
     """
-    spark = stream.sparkSession
-    retail, transfers, warehouse = (zero_if_missing(c(m.lower())) for m in S.MEASURE_COLUMNS)
+    spark, folder = stream.sparkSession, f"{work}/events"
     versions = stream.filter("year IS NOT NULL AND month IS NOT NULL AND item_code IS NOT NULL").select(
         c("year").alias(S.YEAR), c("month").alias(S.MONTH), trimmed_upper(c("supplier")).alias(S.SUPPLIER),
-        trimmed(c("item_code")).alias(S.ITEM_CODE), F.unix_micros("loaded_at").alias("at"), (retail + warehouse).alias("total"),
-        retail.alias("retail"), transfers.alias("transfers"), warehouse.alias("warehouse"))
-    versions = versions.withColumn("slice", F.pmod(F.xxhash64(S.SUPPLIER, S.ITEM_CODE), F.lit(slices)))
-    changes = versions.groupBy(S.YEAR, S.MONTH, "slice").transformWithState(Changes(), _EVENT, "Append", "None")
+        trimmed(c("item_code")).alias(S.ITEM_CODE), F.unix_micros("loaded_at").alias("at"),
+        *[zero_if_missing(c(m.lower())).alias(m) for m in S.MEASURE_COLUMNS])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work}/events", batch_id)
-
-    with _rocksdb(spark):
-        run_to_completion(changes, append, f"{work}/checkpoint")
-    last = latest_per_key(read_batches(spark, f"{work}/events", _EVENT), [*KEY, "at"], _FIELDS[5:])
+        known = read_batches(spark, folder, _EVENT).filter(c(BATCH) < batch_id)
+        if batch_id:
+            known = known.join(F.broadcast(batch.select(S.YEAR, S.MONTH).distinct()), [S.YEAR, S.MONTH], "left_semi")
+        write_batch(editions(batch, known), folder, batch_id)
+
+    run_to_completion(versions, append, f"{work}/checkpoint")
+    last = read_batches(spark, folder, _EVENT)
+    corrected = last.filter("again")
+    if not corrected.isEmpty():
+        newest = corrected.groupBy(*KEY, "at").agg(F.max(BATCH).alias("newest")).select(
+            *[c(k).alias(f"_{k}") for k in (*KEY, "at")], "newest")
+        replaced = [c(k).eqNullSafe(c(f"_{k}")) for k in (*KEY, "at")] + [c(BATCH) < c("newest")]
+        last = last.join(newest, replaced, "left_anti")
     previous = rounded(from_cents(cents(c("Prev_Retail")) + cents(c("Prev_Warehouse"))))
     return last.filter("CHANGE IS NOT NULL").select(
         *KEY, F.timestamp_micros("at").alias("CHANGED_AT"), "CHANGE", *S.MEASURE_COLUMNS, previous.alias("Prev_Total"))
