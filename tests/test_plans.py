@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tillroll import jobs
-from tillroll.operators import analytics, profiling, reports
+from tillroll.operators import analytics, items, models, profiling, quality, reports
+from tillroll.plans import close, feed
 from tillroll.sources import tables
+from tillroll.streaming import jobs as streams
 
 
 def plan_of(df) -> str:
@@ -58,3 +63,11 @@ def test_month_tables_are_broadcast_at_run_time(sales):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+
+
+def exchanges(df) -> int:
+    return sum("Exchange " in line for line in plan_of(df).splitlines())
+
+
+def test_current_view_takes_one_shuffle(spark, data_root):
+    assert exchanges(jobs.history_current_view(spark, f"{data_root}/sf0.001")) == 1

@@ -11,7 +11,7 @@ distinct values (never over rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, from_cents, rounded, zero_if_missing
@@ -28,32 +28,59 @@ def _keyed(history: DataFrame) -> DataFrame:
     ).withColumns({"_supplier_key": trimmed_upper(c("supplier")), "_item_key": trimmed(c("item_code"))})
 
 
+def _by_item(history: DataFrame) -> DataFrame:
+    """``_keyed`` rows dealt out by item code, so that grouping them by sales key or by item takes no further shuffle."""
+    present = history.filter(c("year").isNotNull() & c("month").isNotNull() & c("item_code").isNotNull())
+    return _keyed(present.repartition(trimmed(c("item_code"))))
+
+
+def landed_figures(history: DataFrame) -> DataFrame:
+    """Every landed version of the sales keys' measures, without texts: the key columns, measures and LOADED_AT."""
+    return _keyed(history).select(
+        c("year").alias("YEAR"), c("month").alias("MONTH"), c("_supplier_key").alias("SUPPLIER"), c("_item_key").alias("ITEM_CODE"),
+        *[zero_if_missing(c(m)).alias(m.upper()) for m in MEASURES], c("loaded_at").alias("LOADED_AT"))
+
+
+def figure_order() -> Column:
+    """A landed version of a sales key with its measures; the greatest is the key's current one."""
+    return F.struct("LOADED_AT", (c("RETAIL_SALES") + c("WAREHOUSE_SALES")).alias("total"), *[m.upper() for m in MEASURES])
+
+
+def current_figures(history: DataFrame) -> DataFrame:
+    """The keys and measures of ``history_current_view``, for jobs that need no texts."""
+    keys = ("YEAR", "MONTH", "SUPPLIER", "ITEM_CODE")
+    latest = landed_figures(history).repartition("ITEM_CODE").groupBy(*keys).agg(F.max(figure_order()).alias("v"))
+    return latest.select(*keys, *[c(f"v.{m.upper()}").alias(m.upper()) for m in MEASURES])
+
+
 def history_current_view(history: DataFrame) -> DataFrame:
     """One row per sales key holding its latest landed version.
 
     The latest loaded_at wins; among distinct rows landed at that instant the
     greater total (retail + warehouse), then retail sales, then transfers.
-    VERSIONS counts the distinct rows seen for the key.
+    VERSIONS counts the distinct rows seen for the key. Sales keys seldom
+    repeat, so rows are shuffled once as they are, and not grouped before.
     """
-    filled = {m: zero_if_missing(c(m)) for m in MEASURES}
-    distinct_rows = _keyed(history).dropDuplicates(history.columns)
-    ranked = distinct_rows.withColumn(
-        "_version",
-        F.struct(
-            c("loaded_at"),
-            (filled["retail_sales"] + filled["warehouse_sales"]).alias("total"),
-            filled["retail_sales"].alias("r"),
-            filled["retail_transfers"].alias("t"),
-            *[filled[m].alias(m) for m in MEASURES],
-            c("item_description"),
-            c("item_type"),
-            c("supplier"),
-            c("item_code"),
-            c("source_file"),
-        ),
+    filled = {m: zero_if_missing(c(m)) + 0.0 for m in MEASURES}  # adding 0.0 turns -0.0 into 0.0
+    # Holds every column besides year and month, so that distinct versions are distinct rows.
+    version = F.struct(
+        c("loaded_at"),
+        (filled["retail_sales"] + filled["warehouse_sales"]).alias("total"),
+        *[filled[m].alias(m) for m in MEASURES],
+        c("item_description"),
+        c("item_type"),
+        c("supplier"),
+        c("item_code"),
+        c("source_file"),
+        *[c(m).alias(f"landed_{m}") for m in MEASURES],
     )
-    latest = ranked.groupBy("year", "month", "_supplier_key", "_item_key").agg(
-        F.max("_version").alias("v"), F.count(F.lit(1)).alias("VERSIONS")
+    rows = _by_item(history).select("year", "month", "_supplier_key", "_item_key", version.alias("_version"))
+    # One sort serves both: a key's last row is its latest version, and its dense rank counts the distinct ones.
+    order = Window.partitionBy("year", "month", "_supplier_key", "_item_key").orderBy("_version")
+    latest = (
+        rows.withColumns({"VERSIONS": F.dense_rank().over(order).cast("long"), "_later": F.lead(F.lit(True)).over(order)})
+        .filter(c("_later").isNull())
+        .withColumnRenamed("_version", "v")
     )
     return latest.select(
         c("year").alias("YEAR"),
