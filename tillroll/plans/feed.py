@@ -204,29 +204,20 @@ def latest_versions(versions: DataFrame, clustered: bool = False) -> DataFrame:
     """One row per merge key: the latest stamp, drops over history, later file, larger line,
     then greater total, retail sales and transfers.
 
-    ``clustered=True`` range-partitions the result (one row per key) on the
-    merge key, so each task covers a contiguous band of months (few files per
+    ``clustered=True`` range-partitions the versions on the merge key before
+    grouping them, so each task covers a contiguous band of months (few files per
     task when the result is written partitioned by month) while a month with
-    many keys is still split across tasks. Grouping itself combines map-side
-    first, so a key with very many versions costs no single task more than
-    its share.
+    many keys is still split across tasks, and rows are shuffled only once.
     """
+    if clustered:
+        parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        versions = versions.repartitionByRange(parts, *[c(k).asc_nulls_first() for k in MERGE_KEY])
     order = F.struct(
-        c("VERSION_AT").alias("_o_at"),
-        c("_KIND").alias("_o_kind"),
-        c("_FILE").alias("_o_file"),
-        c("_LINE").alias("_o_line"),
-        (c(S.RETAIL_SALES) + c(S.WAREHOUSE_SALES)).alias("_total"),
-        c(S.RETAIL_SALES).alias("_r"),
-        c(S.RETAIL_TRANSFERS).alias("_t"),
-        *[c(f) for f in _VERSION_FIELDS],
+        "VERSION_AT", "_KIND", "_FILE", "_LINE", (c(S.RETAIL_SALES) + c(S.WAREHOUSE_SALES)).alias("_total"),
+        S.RETAIL_SALES, S.RETAIL_TRANSFERS, S.ITEM_DESCRIPTION, S.ITEM_TYPE, S.WAREHOUSE_SALES, "ORIGIN",
     )
     best = versions.groupBy(*MERGE_KEY).agg(F.max(order).alias("_v"))
-    latest = best.select(*MERGE_KEY, *[c(f"_v.{f}").alias(f) for f in _VERSION_FIELDS])
-    if clustered:
-        parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        latest = latest.repartitionByRange(parts, *[c(k).asc_nulls_first() for k in MERGE_KEY])
-    return latest
+    return best.select(*MERGE_KEY, *[c(f"_v.{f}").alias(f) for f in _VERSION_FIELDS])
 
 
 MERGED_COLUMNS = MERGE_KEY + (
