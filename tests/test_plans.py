@@ -76,3 +76,13 @@ def test_current_view_takes_one_shuffle(spark, data_root):
 def test_merge_takes_one_shuffle(spark, data_root):
     history = tables.sales_history(spark, f"{data_root}/sf0.001")
     assert exchanges(feed.latest_versions(feed.history_versions(history), clustered=True)) == 1
+
+
+def test_months_change_against_the_latest_landing(spark):
+    """Made-up versions of one sales key: the later landing counts as the figure before."""
+    figures = "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double"
+    landed = [(2024, 1, None, "i", 9.0, 0.0, 0.0, 1), (2024, 1, None, "i", 5.0, 0.0, 0.0, 2)]
+    before = spark.createDataFrame(landed, f"{figures}, LOADED_AT int")
+    after = spark.createDataFrame([(2024, 1, None, "i", 5.0, 0.0, 0.0), (2024, 2, "s", "i", 1.0, 0.0, 0.0)], figures)
+    found = {row.MONTH: (row.STATUS, row.Sales_Before, row.Keys_Added) for row in close.month_changes(before, after).collect()}
+    assert found == {1: ("unchanged", 5.0, 0), 2: ("new", None, 1)}

@@ -22,21 +22,23 @@ c = F.col
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per month of ``after``: its sales before and after, and how many keys came or changed.
 
-    Both sides hold one row per sales key (YEAR, MONTH, SUPPLIER, ITEM_CODE) with
-    the three measures. STATUS is 'new' for a month without keys before,
-    'restated' if a key came or changed, else 'unchanged'.
+    ``after`` holds one row per sales key (YEAR, MONTH, SUPPLIER, ITEM_CODE) with
+    the three measures; ``before`` may hold several, the latest LOADED_AT counts.
+    STATUS is 'new' for a month without keys before, 'restated' if a key came or
+    changed, else 'unchanged'.
     """
     measures = F.struct(*[c(m) for m in S.MEASURE_COLUMNS])
-    total = cents(c(S.RETAIL_SALES)) + cents(c(S.WAREHOUSE_SALES))
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[c(k).alias(f"{name}_{k}") for k in MERGE_KEY], measures.alias(name), total.alias(f"{name}_cents"))
-
-    old, new = side(before, "old"), side(after, "new")
-    pairs = old.join(new, [c(f"old_{k}").eqNullSafe(c(f"new_{k}")) for k in MERGE_KEY], "full")
-    months = pairs.groupBy(*[F.coalesce(f"new_{k}", f"old_{k}").alias(k) for k in (S.YEAR, S.MONTH)]).agg(
-        F.count("old").alias("_old"), F.count("new").alias("_new"), F.sum("old_cents").alias("_before"), F.sum("new_cents").alias("_after"),
-        F.count_if(c("old").isNull()).alias("Keys_Added"), F.count_if(c("old") != c("new")).alias("Keys_Changed"))
+    version = figure_order()
+    old = before.select(*MERGE_KEY, version.alias("old"), F.lit(None).alias("new"))
+    new = after.select(*MERGE_KEY, F.lit(None).alias("old"), measures.alias("new"))
+    # Both sides meet by grouping, so that each is shuffled once; item codes alone spread them well enough.
+    keys = old.unionByName(new).repartition(S.ITEM_CODE).groupBy(*MERGE_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    total = {side: cents(c(f"{side}.{S.RETAIL_SALES}")) + cents(c(f"{side}.{S.WAREHOUSE_SALES}")) for side in ("old", "new")}
+    same = F.struct(*[c(f"old.{m}") for m in S.MEASURE_COLUMNS]) == c("new")
+    months = keys.groupBy(S.YEAR, S.MONTH).agg(
+        F.count("old").alias("_old"), F.count("new").alias("_new"), F.sum(total["old"]).alias("_before"), F.sum(total["new"]).alias("_after"),
+        F.count_if(c("old").isNull()).alias("Keys_Added"),
+        F.count_if(c("old").isNotNull() & (c("new").isNull() | ~same)).alias("Keys_Changed"))
     status = F.when(c("_old") == 0, "new").when(c("Keys_Added") + c("Keys_Changed") > 0, "restated").otherwise("unchanged")
     return months.filter("_new > 0").select(
         S.YEAR, S.MONTH, status.alias("STATUS"), rounded(from_cents(c("_before"))).alias("Sales_Before"),
