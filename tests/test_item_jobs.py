@@ -163,6 +163,7 @@ def lines_by_supplier(rows) -> dict:
 def check_statements(spark, current, target):
     manifest = supplier_statements(current, target).collect()
     expected = lines_by_supplier(current.collect())
+    assert "statement" not in spark.read.parquet(f"{target}/lines").columns  # file names are long and never shuffled
     assert {row.SUPPLIER for row in manifest} == set(expected) and len({row.FILE_NAME for row in manifest}) == len(manifest) == len(expected)
     for row in manifest:
         with open(f"{target}/statements/{row.FILE_NAME}", newline="", encoding="utf-8") as file:

@@ -30,15 +30,16 @@ def supplier_statements(current: DataFrame, target: str) -> DataFrame:
     items and total sales.
     """
     spark, files = current.sparkSession, f"{target}/statements"
-    lines = write_table(current.select(S.SUPPLIER, *LINE, _folder_name(c(S.SUPPLIER)).alias("statement")), f"{target}/lines")
+    lines = write_table(current.select(S.SUPPLIER, *LINE), f"{target}/lines")
+    statement = _folder_name(c(S.SUPPLIER)).alias("statement")
     # A statement is one file, so one task writes it; sorting spills to disk, whatever the supplier's size.
-    ordered = lines.drop(S.SUPPLIER).repartition("statement").sortWithinPartitions("statement", S.YEAR, S.MONTH, S.ITEM_CODE)
+    ordered = lines.repartition(S.SUPPLIER).select(*LINE, statement).sortWithinPartitions("statement", S.YEAR, S.MONTH, S.ITEM_CODE)
     ordered.write.mode("overwrite").partitionBy("statement").options(**WRITE_OPTIONS, escape='"').csv(files)
     # Only names are read here: the files' content is pruned.
     path = F.regexp_extract("path", "statement=([^/]+)/[^/]+$", 1)
     written = spark.read.format("binaryFile").load(files).select(
         path.alias("statement"), F.regexp_extract("path", "(statement=[^/]+/[^/]+)$", 1).alias("FILE_NAME"))
-    totals = lines.groupBy(S.SUPPLIER, "statement").agg(
+    totals = lines.groupBy(S.SUPPLIER).agg(
         F.count(F.lit(1)).alias("Statement_Lines"), F.count_distinct(S.ITEM_CODE).alias("Items"),
         rounded(from_cents(F.sum(cents(c(S.RETAIL_SALES)) + cents(c(S.WAREHOUSE_SALES))))).alias("Total_Sales"))
-    return totals.join(written, "statement").select(S.SUPPLIER, "FILE_NAME", "Statement_Lines", "Items", "Total_Sales")
+    return totals.withColumn("statement", statement).join(written, "statement").select(S.SUPPLIER, "FILE_NAME", "Statement_Lines", "Items", "Total_Sales")
