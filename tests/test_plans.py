@@ -78,6 +78,11 @@ def test_merge_takes_one_shuffle(spark, data_root):
     assert exchanges(feed.latest_versions(feed.history_versions(history), clustered=True)) == 1
 
 
+def test_keys_are_trimmed_without_patterns(spark, data_root):
+    history = tables.sales_history(spark, f"{data_root}/sf0.001")
+    assert "regexp_replace" not in plan_of(feed.history_versions(history))
+
+
 def test_months_change_against_the_latest_landing(spark):
     """Made-up versions of one sales key: the later landing counts as the figure before."""
     figures = "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double"
