@@ -82,6 +82,10 @@ def test_level_shift_takes_one_shuffle(spark, data_root):
     assert exchanges(jobs.item_level_shift(spark, f"{data_root}/sf0.001")) == 1
 
 
+def test_transfer_buildup_takes_one_shuffle(spark, data_root):
+    assert exchanges(jobs.transfer_buildup_by_item(spark, f"{data_root}/sf0.001")) == 1
+
+
 def test_keys_are_trimmed_without_patterns(spark, data_root):
     history = tables.sales_history(spark, f"{data_root}/sf0.001")
     assert "regexp_replace" not in plan_of(feed.history_versions(history))
