@@ -73,6 +73,10 @@ def test_current_view_takes_one_shuffle(spark, data_root):
     assert exchanges(jobs.history_current_view(spark, f"{data_root}/sf0.001")) == 1
 
 
+def test_restatements_shuffle_rows_once(spark, data_root):
+    assert exchanges(jobs.restatement_impact_by_month(spark, f"{data_root}/sf0.001")) == 2  # the second holds months only
+
+
 def test_merge_takes_one_shuffle(spark, data_root):
     history = tables.sales_history(spark, f"{data_root}/sf0.001")
     assert exchanges(feed.latest_versions(feed.history_versions(history), clustered=True)) == 1

@@ -257,7 +257,7 @@ def restatement_impact_by_month(history: DataFrame) -> DataFrame:
 
     filled = {m: zero_if_missing(c(m)) for m in MEASURES}
     total = filled["retail_sales"] + filled["warehouse_sales"]
-    rows = _keyed(history).dropDuplicates(history.columns).withColumn("_total", total)
+    rows = _by_item(history).withColumn("_total", total)
     triple = F.struct(*[filled[m].alias(m) for m in MEASURES])
     per_key = rows.groupBy("year", "month", "_supplier_key", "_item_key").agg(
         F.min(F.struct(c("loaded_at"), c("_total"), triple.alias("v"))).alias("_first"),
