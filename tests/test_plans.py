@@ -103,3 +103,11 @@ def test_months_change_against_the_latest_landing(spark):
     after = spark.createDataFrame([(2024, 1, None, "i", 5.0, 0.0, 0.0), (2024, 2, "s", "i", 1.0, 0.0, 0.0)], figures)
     found = {row.MONTH: (row.STATUS, row.Sales_Before, row.Keys_Added) for row in close.month_changes(before, after).collect()}
     assert found == {1: ("unchanged", 5.0, 0), 2: ("new", None, 1)}
+
+
+def test_month_stream_holds_no_landed_rows(spark, data_root, tmp_path, monkeypatch):
+    held, persist = [], DataFrame.persist
+    for kind in {DataFrame, type(spark.range(1))}:
+        monkeypatch.setattr(kind, "persist", lambda self, *a, f=persist if kind is DataFrame else kind.persist: held.append(self.columns) or f(self, *a))
+    streams.monthly_totals_with_late_rows(streams.stream_history(spark, f"{data_root}/sf0.001"), str(tmp_path)).collect()
+    assert held and all("ITEM_CODE" not in columns for columns in held)

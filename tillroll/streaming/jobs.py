@@ -47,7 +47,8 @@ def monthly_totals_with_late_rows(stream: DataFrame, work: str, lateness_days: i
     per month) giving ``snapshot/batch_id=b``; months whose closing time the
     stream has passed (by landing time) are emitted once to ``closed/``.
     Each batch reads only the previous snapshot, and a replayed batch
-    rebuilds the same snapshot. The returned final result is the last
+    rebuilds the same snapshot. A batch's rows are read for the late ones and
+    again for the sums, never held in memory. The returned final result is the last
     snapshot.
     """
     spark = stream.sparkSession
@@ -60,41 +61,38 @@ def monthly_totals_with_late_rows(stream: DataFrame, work: str, lateness_days: i
         return limit <= F.unix_micros(instant)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        write_batch(batch.filter(c("_late")).drop("_late"), f"{work}/late", batch_id)
+        cents = F.rint(c(S.TOTAL_SALES) * 100.0).cast("long")
+        added = batch.groupBy(S.YEAR, S.MONTH).agg(
+            F.count_if(~c("_late")).alias("on_rows"),
+            F.coalesce(F.sum(F.when(~c("_late"), cents)), F.lit(0)).alias("on_cents"),
+            F.count_if(c("_late")).alias("late_rows"),
+            F.coalesce(F.sum(F.when(c("_late"), cents)), F.lit(0)).alias("late_cents"),
+            F.lit(False).alias("closed"),
+            F.max("LOADED_AT").alias("watermark"),
+        ).persist()
+        previous = read_batch(spark, f"{work}/snapshot", batch_id - 1, _SNAPSHOT_SCHEMA)
+        merged = previous.unionByName(added).groupBy(S.YEAR, S.MONTH).agg(
+            F.sum("on_rows").alias("on_rows"),
+            F.sum("on_cents").alias("on_cents"),
+            F.sum("late_rows").alias("late_rows"),
+            F.sum("late_cents").alias("late_cents"),
+            F.max("closed").alias("was_closed"),
+        )
+        watermark = previous.unionByName(added).agg(F.max("watermark")).first()[0]
+        now_closed = closes_by(F.lit(watermark)) if watermark is not None else F.lit(False)
+        snapshot = merged.select(
+            S.YEAR, S.MONTH, "on_rows", "on_cents", "late_rows", "late_cents",
+            (c("was_closed") | now_closed).alias("closed"), F.lit(watermark).cast("timestamp").alias("watermark"),
+            c("was_closed"),
+        ).persist()
         try:
-            write_batch(batch.filter(c("_late")).drop("_late"), f"{work}/late", batch_id)
-            cents = F.rint(c(S.TOTAL_SALES) * 100.0).cast("long")
-            added = batch.groupBy(S.YEAR, S.MONTH).agg(
-                F.count_if(~c("_late")).alias("on_rows"),
-                F.coalesce(F.sum(F.when(~c("_late"), cents)), F.lit(0)).alias("on_cents"),
-                F.count_if(c("_late")).alias("late_rows"),
-                F.coalesce(F.sum(F.when(c("_late"), cents)), F.lit(0)).alias("late_cents"),
-                F.lit(False).alias("closed"),
-                F.max("LOADED_AT").alias("watermark"),
-            )
-            previous = read_batch(spark, f"{work}/snapshot", batch_id - 1, _SNAPSHOT_SCHEMA)
-            merged = previous.unionByName(added).groupBy(S.YEAR, S.MONTH).agg(
-                F.sum("on_rows").alias("on_rows"),
-                F.sum("on_cents").alias("on_cents"),
-                F.sum("late_rows").alias("late_rows"),
-                F.sum("late_cents").alias("late_cents"),
-                F.max("closed").alias("was_closed"),
-            )
-            watermark = previous.unionByName(added).agg(F.max("watermark")).first()[0]
-            now_closed = closes_by(F.lit(watermark)) if watermark is not None else F.lit(False)
-            snapshot = merged.select(
-                S.YEAR, S.MONTH, "on_rows", "on_cents", "late_rows", "late_cents",
-                (c("was_closed") | now_closed).alias("closed"), F.lit(watermark).cast("timestamp").alias("watermark"),
-                c("was_closed"),
-            ).persist()
-            try:
-                write_batch(snapshot.drop("was_closed"), f"{work}/snapshot", batch_id)
-                newly = snapshot.filter(c("closed") & ~c("was_closed"))
-                write_batch(_month_rows(newly), f"{work}/closed", batch_id)
-            finally:
-                snapshot.unpersist()
+            write_batch(snapshot.drop("was_closed"), f"{work}/snapshot", batch_id)
+            newly = snapshot.filter(c("closed") & ~c("was_closed"))
+            write_batch(_month_rows(newly), f"{work}/closed", batch_id)
         finally:
-            batch.unpersist()
+            snapshot.unpersist()
+            added.unpersist()
 
     run_to_completion(tagged, handle, f"{work}/checkpoint")
     return final_month_totals(spark, work)
