@@ -95,6 +95,10 @@ def test_keys_are_trimmed_without_patterns(spark, data_root):
     assert "regexp_replace" not in plan_of(feed.history_versions(history))
 
 
+def test_successors_compare_equal_descriptions_once(sales):
+    assert re.search(r"Aggregate\(keys?=\[words#\d+, first#", plan_of(items.item_successors(sales)))
+
+
 def test_months_change_against_the_latest_landing(spark):
     """Made-up versions of one sales key: the later landing counts as the figure before."""
     figures = "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double"

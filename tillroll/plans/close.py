@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.functions.money import cents, from_cents, rounded
-from tillroll.functions.text import name_key
 from tillroll.operators.items import most_frequent
+from tillroll.operators.quality import figure_order
 from tillroll.plans.feed import MERGE_KEY
 from tillroll.plans.pipeline import write_table
 
@@ -49,7 +49,7 @@ def dimensions(merged: DataFrame) -> dict[str, DataFrame]:
     """Item, supplier and month dimensions of the merged sales, one row per member, NULL suppliers included."""
     items = merged.select(S.ITEM_CODE).distinct()
     for name in (S.ITEM_DESCRIPTION, S.ITEM_TYPE):
-        items = items.join(most_frequent(merged, S.ITEM_CODE, name_key(c(name)), name), S.ITEM_CODE, "left")
+        items = items.join(most_frequent(merged, S.ITEM_CODE, name), S.ITEM_CODE, "left")
     months = merged.select(S.YEAR, S.MONTH).distinct()
     whole = c(S.MONTH).between(1, 12)
     return {
