@@ -90,6 +90,11 @@ def test_transfer_buildup_takes_one_shuffle(spark, data_root):
     assert exchanges(jobs.transfer_buildup_by_item(spark, f"{data_root}/sf0.001")) == 1
 
 
+def test_yearly_leaders_are_found_from_totals_alone(sales):
+    scans = [line for line in plan_of(reports.top_items_per_year(sales)).splitlines() if "FileScan parquet" in line]
+    assert any("item_description" not in line for line in scans)
+
+
 def test_keys_are_trimmed_without_patterns(spark, data_root):
     history = tables.sales_history(spark, f"{data_root}/sf0.001")
     assert "regexp_replace" not in plan_of(feed.history_versions(history))

@@ -163,13 +163,19 @@ def top_items_per_year(sales: DataFrame, k: int = 10) -> DataFrame:
 
     ``rank`` and ``dense_rank`` order by the unrounded total alone; the row
     number is added after the rank filter (so Spark keeps its per-group limit)
-    and breaks ties on the remaining columns.
+    and breaks ties on the remaining columns. Each year's k-th highest total is
+    found first, from years and totals alone, so whole rows are sorted only from
+    there on.
     """
     by_total = Window.partitionBy(S.YEAR).orderBy(c(S.TOTAL_SALES).desc())
+    leading = sales.select(S.YEAR, S.TOTAL_SALES).withColumn("_place", F.row_number().over(by_total)).filter(c("_place") <= k)
+    least = leading.groupBy(S.YEAR).agg(F.min(S.TOTAL_SALES).alias("_least"))
     others = [n for n in S.CLEAN_COLUMNS if n not in (S.YEAR, S.TOTAL_SALES)]
     numbered = Window.partitionBy(S.YEAR).orderBy(c(S.TOTAL_SALES).desc(), *_asc(*others))
     return (
         sales.select(*S.CLEAN_COLUMNS)
+        .join(F.broadcast(least), S.YEAR)
+        .filter(c(S.TOTAL_SALES) >= c("_least"))
         .withColumn("Sales_Rank", F.rank().over(by_total))
         .filter(c("Sales_Rank") <= k)
         .withColumn("Sales_Dense_Rank", F.dense_rank().over(by_total))
