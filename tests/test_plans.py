@@ -104,6 +104,14 @@ def test_successors_compare_equal_descriptions_once(sales):
     assert re.search(r"Aggregate\(keys?=\[words#\d+, first#", plan_of(items.item_successors(sales)))
 
 
+def test_equal_rows_are_found_by_hash_first(spark):
+    """Made-up rows: signs of zero, NaN and NULL make no difference between copies."""
+    rows = [(1, 0.0, None), (1, -0.0, None), (2, float("nan"), "a"), (2, float("nan"), "a"), (3, None, "a"), (3, 0.0, "a")]
+    found = quality.exact_duplicate_rows(spark.createDataFrame(rows, "year int, retail_sales double, supplier string"))
+    assert "LeftSemi" in plan_of(found)
+    assert sorted((row.year, row.Copies) for row in found.collect()) == [(1, 2), (2, 2)]
+
+
 def test_months_change_against_the_latest_landing(spark):
     """Made-up versions of one sales key: the later landing counts as the figure before."""
     figures = "YEAR int, MONTH int, SUPPLIER string, ITEM_CODE string, RETAIL_SALES double, RETAIL_TRANSFERS double, WAREHOUSE_SALES double"

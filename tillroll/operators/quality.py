@@ -134,8 +134,15 @@ def supplier_name_variants(history: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(history: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL = NULL, NaN = NaN) occurring more than once."""
-    return history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("Copies")).filter(c("Copies") > 1)
+    """Rows equal in every column (NULL = NULL, NaN = NaN) occurring more than once.
+
+    Only rows whose hash occurs more than once are grouped whole, so that tasks
+    hold hashes instead of rows.
+    """
+    hashed = history.withColumn("_hash", F.xxhash64(*history.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_hash")
+    return hashed.join(repeated, "_hash", "left_semi").groupBy(*history.columns).agg(
+        F.count(F.lit(1)).alias("Copies")).filter(c("Copies") > 1)
 
 
 def restated_keys(history: DataFrame) -> DataFrame:
