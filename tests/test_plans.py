@@ -95,6 +95,10 @@ def test_yearly_leaders_are_found_from_totals_alone(sales):
     assert any("item_description" not in line for line in scans)
 
 
+def test_medians_need_no_windows(sales):
+    assert "Window" not in plan_of(models.sales_anomaly_flags(sales))
+
+
 def test_keys_are_trimmed_without_patterns(spark, data_root):
     history = tables.sales_history(spark, f"{data_root}/sf0.001")
     assert "regexp_replace" not in plan_of(feed.history_versions(history))
