@@ -113,6 +113,25 @@ def test_merge_takes_rows_that_appear_later_with_an_older_stamp(spark, made_up):
     assert merged == {(2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2)}
 
 
+def test_history_and_drops_are_merged_in_one_pass(spark, made_up, monkeypatch):
+    lines, files = made_up
+    root = tempfile.mkdtemp(prefix="landed-")
+    lines.write.parquet(f"{root}/sales_feed_lines.parquet")
+    files.write.parquet(f"{root}/feed_files.parquet")
+    # A made-up landed row that a drop file restates, then one more of the same month.
+    passes, merge = [], feed.latest_versions
+    monkeypatch.setattr(feed, "latest_versions", lambda *args, **options: passes.append(1) or merge(*args, **options))
+    for number, item in enumerate(("A1", "A7"), 1):
+        spark.createDataFrame(
+            [(2025, 1, "Acme", item, "Kettle", "HOME", 1.0, 0.0, 1.0, dt.datetime(2025, 2, number), "h.csv")],
+            "year int, month int, supplier string, item_code string, item_description string, item_type string, "
+            "retail_sales double, retail_transfers double, warehouse_sales double, loaded_at timestamp, source_file string",
+        ).write.mode("append").parquet(f"{root}/sales_history.parquet")
+        merged = {(r["YEAR"], r["MONTH"], r["ITEM_CODE"]): r["ORIGIN"] for r in jobs.sales_upsert_merge(spark, root).collect()}
+        assert len(passes) == number
+    assert merged == {(2025, 1, "A1"): "a.csv", (2025, 1, "A7"): "h.csv", (2024, 12, "B1"): "a.csv", (2025, 2, "A1"): "c.csv"}
+
+
 def test_merge_after_a_first_write_that_left_no_files(spark, made_up):
     lines, files = made_up
     target = tempfile.mkdtemp(prefix="merge-")

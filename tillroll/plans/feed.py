@@ -19,6 +19,8 @@ line by line against the earliest file with the same fingerprint by a join on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -229,42 +231,53 @@ _MERGED_SCHEMA = "YEAR int, MONTH int, n long, mark decimal(38,0)"
 
 
 def upsert_merge(incoming: DataFrame, target: str, source: str) -> DataFrame:
-    """Merge versions into the table at ``target`` so each key keeps its latest version.
+    """``merge_sources`` for versions from one source."""
+    return merge_sources({source: incoming}, target)
+
+
+def merge_sources(sources: dict[str, DataFrame], target: str) -> DataFrame:
+    """Merge the versions of all ``sources`` into the table at ``target`` so each key keeps its latest version.
 
-    The table is partitioned by (YEAR, MONTH). Under ``target/merged/source`` it
-    is recorded how many rows, and with which sum of hashes, ``incoming`` had for
+    The table is partitioned by (YEAR, MONTH). Under ``target/merged/<source>`` it
+    is recorded how many rows, and with which sum of hashes, that source had for
     each month when that was last merged. Months that still have the same rows
-    are skipped; all others are read, merged and rewritten, whatever the stamps
-    of their new rows. The record follows the write, so a run that stopped is
-    made good by the next one. Merging the same versions again changes nothing.
+    are skipped; all others are read, merged and rewritten once for all sources,
+    whatever the stamps of their new rows. The record follows the write, so a run
+    that stopped is made good by the next one. Merging the same versions again
+    changes nothing.
     """
-    spark = incoming.sparkSession
-    path, record = f"{target}/table", f"{target}/merged/{source}"
-    marks = incoming.groupBy(S.YEAR, S.MONTH).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias("mark"))
+    spark = next(iter(sources.values())).sparkSession
+    path = f"{target}/table"
     written = _exists(spark, path)
-    if written:
-        done = _read_or_empty(spark, record, _MERGED_SCHEMA)
-        marks = marks.join(done, [S.YEAR, S.MONTH, "n", "mark"], "left_anti")
-    new = marks.checkpoint()
-    if written and new.isEmpty():
+    new = {}
+    for source, incoming in sources.items():
+        marks = incoming.groupBy(S.YEAR, S.MONTH).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias("mark"))
+        if written:
+            done = _read_or_empty(spark, f"{target}/merged/{source}", _MERGED_SCHEMA)
+            marks = marks.join(done, [S.YEAR, S.MONTH, "n", "mark"], "left_anti")
+        new[source] = marks.checkpoint()
+    if written and all(marks.isEmpty() for marks in new.values()):
         return read_merged(spark, target)
-    months = new.select(S.YEAR, S.MONTH)
-    changed = incoming.join(months, [S.YEAR, S.MONTH], "left_semi")
     if written:
+        # Months are few, so rows stay where they are until they are merged.
+        months = {source: marks.select(S.YEAR, S.MONTH) for source, marks in new.items()}
+        changed = [rows.join(F.broadcast(months[source]), [S.YEAR, S.MONTH], "left_semi") for source, rows in sources.items()]
         # A first write that stopped early may have left a folder without files, so the schema is given.
-        current = spark.read.schema(incoming.schema).parquet(path).join(months, [S.YEAR, S.MONTH], "left_semi")
+        current = spark.read.schema(changed[0].schema).parquet(path)
+        kept = current.join(F.broadcast(reduce(DataFrame.union, months.values())), [S.YEAR, S.MONTH], "left_semi")
         # The merge reads the table it overwrites, so its result is checkpointed first.
-        merged = latest_versions(current.unionByName(changed), clustered=True).checkpoint()
+        merged = latest_versions(reduce(DataFrame.unionByName, changed, kept), clustered=True).checkpoint()
     else:
-        merged = latest_versions(changed, clustered=True)
+        merged = latest_versions(reduce(DataFrame.unionByName, sources.values()), clustered=True)
     (
         merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", compression="zstd")
         .partitionBy(S.YEAR, S.MONTH)
         .parquet(path)
     )
-    new.write.mode("append").parquet(record)
+    for source, marks in new.items():
+        marks.write.mode("append").parquet(f"{target}/merged/{source}")
     return read_merged(spark, target)
 
 
