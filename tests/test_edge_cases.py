@@ -104,3 +104,17 @@ def test_ties_at_the_cut_offs(spark):
 def test_zero_grand_total_gives_null_shares(spark):
     sales = _rows(spark, [("2024", "1", "A", "I", "d", "T", "5", "0", "0"), ("2024", "1", "B", "J", "d", "T", "-5", "0", "0")])
     assert all(r["Market_Share_Percent"] is None for r in reports.supplier_market_share(sales).collect())
+
+
+def test_distinct_items_of_unusual_months(spark):
+    """Made-up rows with months below 0 and far above 12."""
+    months = [(-17, "a"), (-17, "a"), (-1, "a"), (0, "b"), (13, "a"), (15, "a"), (16, "a"), (16, "b"), (99, "b")]
+    raw = spark.createDataFrame(
+        [(2024, month, "S", item, "D", "T", 1.0, 0.0, 0.0) for month, item in months],
+        "YEAR int, MONTH int, SUPPLIER string, `ITEM CODE` string, `ITEM DESCRIPTION` string, `ITEM TYPE` string, "
+        "`RETAIL SALES` double, `RETAIL TRANSFERS` double, `WAREHOUSE SALES` double")
+    sales = cleaning.clean_sales(raw)
+    expected = [(-17, 1, 2), (-1, 1, 1), (0, 1, 1), (13, 1, 1), (15, 1, 1), (16, 2, 2), (99, 1, 1)]
+    for report in (reports.monthly_sales, reports.year_month_sales):
+        found = report(sales).select("MONTH", "Distinct_Items_Sold", "Total_Records").collect()
+        assert [tuple(row) for row in found] == expected

@@ -65,6 +65,12 @@ def test_month_tables_are_broadcast_at_run_time(sales):
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
 
 
+@pytest.mark.parametrize("report", [reports.monthly_sales, reports.year_month_sales])
+def test_items_are_not_shuffled_for_every_month(sales, report):
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_of(report(sales)))
+    assert keys and not any("MONTH#" in k and "ITEM_CODE#" in k for k in keys)
+
+
 def exchanges(df) -> int:
     return sum("Exchange " in line for line in plan_of(df).splitlines())
 

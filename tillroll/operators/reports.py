@@ -24,6 +24,7 @@ from tillroll.functions.money import exact_mean, money_sum, percent, rounded, su
 from tillroll.operators.cleaning import CLEAN_SALES_ROWS_SQL
 
 c = F.col
+_PERIODS_MARKED = 16  # years or months whose bits share one number
 
 
 def _asc(*names: str) -> list[Column]:
@@ -38,12 +39,24 @@ def _channel_sums() -> list[Column]:
     ]
 
 
-def _period_summary(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(
-        *_channel_sums(),
-        F.count_distinct(S.ITEM_CODE).alias("Distinct_Items_Sold"),
-        F.count(F.lit(1)).alias("Total_Records"),
-    )
+def _distinct_items(sales: DataFrame, period: str, *within: str) -> DataFrame:
+    """Distinct items per ``within`` and ``period``, a whole number such as a year or month.
+
+    An item marks each of its periods by one bit, so that it is shuffled once for
+    up to ``_PERIODS_MARKED`` of them and not once for each.
+    """
+    at = F.pmod(c(period), F.lit(_PERIODS_MARKED))
+    marked = sales.groupBy(S.ITEM_CODE, *within, (c(period) - at).alias("_from")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), at)).alias("_marks"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(_PERIODS_MARKED - 1)), lambda i: F.call_function("getbit", c("_marks"), i) == 1)
+    found = marked.select(S.ITEM_CODE, *within, "_from", F.explode(places).alias("_at"))
+    return found.groupBy(*within, (c("_from") + c("_at")).alias(period)).agg(F.count(S.ITEM_CODE).alias("Distinct_Items_Sold"))
+
+
+def _period_summary(sales: DataFrame, period: str, *within: str, label: tuple[str, ...] = ()) -> DataFrame:
+    sums = sales.groupBy(*label, *within, period).agg(*_channel_sums(), F.count(F.lit(1)).alias("Total_Records"))
+    return sums.join(_distinct_items(sales, period, *within), [*within, period]).select(
+        *label, *within, period, "Total_Retail_Sales", "Total_Warehouse_Sales", "Total_Sales", "Distinct_Items_Sold", "Total_Records")
 
 
 def overall_metrics(sales: DataFrame) -> DataFrame:
@@ -84,12 +97,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
 def year_month_sales(sales: DataFrame) -> DataFrame:
     """Per year and month with the unpadded label; chronological."""
-    return (
-        _period_summary(sales, S.YEAR_MONTH, S.YEAR, S.MONTH)
-        .select(S.YEAR_MONTH, S.YEAR, S.MONTH, "Total_Retail_Sales", "Total_Warehouse_Sales",
-                "Total_Sales", "Distinct_Items_Sold", "Total_Records")
-        .orderBy(S.YEAR, S.MONTH)
-    )
+    return _period_summary(sales, S.MONTH, S.YEAR, label=(S.YEAR_MONTH,)).orderBy(S.YEAR, S.MONTH)
 
 
 def top_suppliers(sales: DataFrame, k: int = 20) -> DataFrame:
