@@ -55,6 +55,11 @@ def test_csv_run_matches_reports(spark, tmp_path):
     assert [tuple(r) for r in yearly.collect()] == [(2023, 45.01, 22.99, 68.0, 4, 5), (2024, 16.0, 4.0, 20.0, 2, 3)]
 
 
+def test_tables_are_written_densely(spark, tmp_path):
+    written = pipeline.write_table(spark.range(10), str(tmp_path / "table"))
+    assert written.count() == 10 and all(".zstd." in name for name in written.inputFiles())
+
+
 def test_materialize_releases_the_cache(spark, data_root):
     sales = cleaning.clean_sales(tables.sales_history(spark, f"{data_root}/sf0.001"))
     with pipeline.materialize(sales) as (cached, rows):

@@ -39,7 +39,7 @@ def materialize(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DIS
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` as parquet and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
